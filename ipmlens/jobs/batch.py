@@ -156,3 +156,88 @@ def zone_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     out = recs.groupBy("anio").agg(rate_in(URBAN).alias("urban_rate"),
                                    rate_in(RURAL).alias("rural_rate"))
     return out.withColumn("gap", F.round(F.col("rural_rate") - F.col("urban_rate"), 2))
+
+
+BUNDLE_COLUMNS = ("report", "key1", "key2", "people", "poor", "avg_score", "rate")
+BUNDLE_SCHEMA = ("report string, key1 string, key2 string, people bigint, poor bigint, "
+                 "avg_score double, rate double")
+
+# Report name -> its one or two grouping columns, in bundle order.
+BUNDLE_REPORTS: dict[str, tuple[str, ...]] = {
+    "by_department": ("nom_departamento",),
+    "by_class": ("grupo_desc", "clasificacion_desc"),
+    "by_zone": ("zona_desc",),
+    "by_education": ("nivel_educativo",),
+    "by_activity_pension": ("actividad_economica", "cotiza_pension"),
+    "by_year": ("anio",),
+    "top_municipalities": ("nom_municipio", "nom_departamento"),
+}
+
+
+def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
+    """The seven standard reports as one long table (report, key1, key2, measures).
+
+    All seven groupings are computed by a single aggregation with grouping
+    sets: the wide records are read once, expanded per grouping set inside
+    the map stage and combined before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    names = list(BUNDLE_REPORTS)
+    keys = sorted({c for cols in BUNDLE_REPORTS.values() for c in cols})
+    rec = records.withColumn("anio", F.col("anio").cast("string"))
+    sets = [[F.col(c) for c in BUNDLE_REPORTS[n]] for n in names]
+    agg = rec.groupingSets(sets, *keys).agg(
+        F.grouping_id(*keys).alias("_gid"), *profiles.poverty_measures())
+    # Which grouping set produced a row: the columns not grouped have their bit set.
+    label = None
+    for n in names:
+        gid = sum(1 << (len(keys) - 1 - i) for i, c in enumerate(keys) if c not in BUNDLE_REPORTS[n])
+        cond = F.col("_gid") == gid
+        label = F.when(cond, F.lit(n)) if label is None else label.when(cond, F.lit(n))
+    tagged = agg.withColumn("report", label)
+    key1 = None
+    key2 = None
+    for n, cols in BUNDLE_REPORTS.items():
+        cond = F.col("report") == n
+        k1 = F.col(cols[0]).cast("string")
+        k2 = F.col(cols[1]).cast("string") if len(cols) > 1 else F.lit(None).cast("string")
+        key1 = F.when(cond, k1) if key1 is None else key1.when(cond, k1)
+        key2 = F.when(cond, k2) if key2 is None else key2.when(cond, k2)
+    flat = tagged.select("report", key1.alias("key1"), key2.alias("key2"), "people", "poor", "avg_score", "rate")
+    # Only the top groups of the municipality report are kept; the window runs
+    # over that report's groups (one row per municipality and department).
+    w = Window.partitionBy("report").orderBy(
+        F.col("avg_score").desc_nulls_last(), F.col("key1").asc_nulls_last(), F.col("key2").asc_nulls_last())
+    ranked = flat.withColumn("_rank", F.when(F.col("report") == "top_municipalities", F.row_number().over(w)))
+    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= top_k)).select(*BUNDLE_COLUMNS)
+
+
+def bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = load_star(spark, base_dir)
+    return star.left_records(
+        ["municipio", "persona", "clasificacion", "zona", "tiempo"],
+        {"municipio": ["nom_municipio", "nom_departamento"],
+         "persona": ["nivel_educativo", "actividad_economica", "cotiza_pension"],
+         "clasificacion": ["grupo_desc", "clasificacion_desc"], "zona": ["zona_desc"], "tiempo": ["anio"]})
+
+
+def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch job: seven poverty reports written as one UTF-8 JSON bundle; returns the saved rows."""
+    from ipmlens.session import work_dir
+    from ipmlens.sources.json_report import json_report_scan, json_report_sink
+
+    bundle = report_bundle(bundle_records(spark, base_dir))
+    path = f"{work_dir(spark, 'batch_report_bundle')}/bundle"
+    json_report_sink(bundle.coalesce(1), path)
+    schema = spark.createDataFrame([], BUNDLE_SCHEMA).schema
+    return json_report_scan(spark, path, schema=schema)
+
+
+def report_nest_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The zone report nested into one row of ordered records, as the JSON bundle stores it."""
+    from ipmlens.sources.json_report import nest_records
+
+    zones = poverty_by_zone(spark, base_dir)
+    return nest_records(zones, "by_zone", ["zona_desc", "people", "poor", "avg_score", "rate"],
+                        [("rate", False, True), ("zona_desc", True, True)])

@@ -51,6 +51,11 @@ DIMENSIONS: dict[str, tuple[str, tuple[str, ...]]] = {
 
 # Dimensions whose size does not grow with the registry.
 FIXED_DIMENSIONS = ("municipio", "clasificacion", "zona", "tiempo")
+
+# Checked row counts of the fixed dimensions, per (application, table folder).
+# These tables are small reference tables; counting them once per session
+# keeps the size check from adding a job to every report.
+_FIXED_ROWS_CACHE: dict[tuple[str, str], dict[str, int]] = {}
 MATCHED_DIMENSIONS = ("persona", "municipio", "clasificacion", "zona")
 
 
@@ -97,6 +102,7 @@ class Star:
     tiempo: DataFrame
     catalogue: DataFrame | None = None
     _rows: dict[str, int] | None = field(default=None, repr=False)
+    cache_key: tuple[str, str] | None = field(default=None, repr=False)
 
     def dim(self, name: str) -> DataFrame:
         df = getattr(self, name)
@@ -106,15 +112,17 @@ class Star:
 
     def fixed_dimension_rows(self) -> dict[str, int]:
         """Row counts of the fixed-size dimensions, checked once with a single job."""
+        if self._rows is None and self.cache_key is not None:
+            self._rows = _FIXED_ROWS_CACHE.get(self.cache_key)
         if self._rows is None:
-            parts = [
-                self.dim(n).select(F.lit(n).alias("dim")) for n in FIXED_DIMENSIONS
-            ]
+            parts = [self.dim(n).select(F.lit(n).alias("dim")) for n in FIXED_DIMENSIONS]
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionAll(p)
-            counts = {r["dim"]: r["n"] for r in union.groupBy("dim").agg(F.count("*").alias("n")).collect()}
-            self._rows = {n: int(counts.get(n, 0)) for n in FIXED_DIMENSIONS}
+            row = union.agg(*[F.count_if(F.col("dim") == n).alias(n) for n in FIXED_DIMENSIONS]).collect()[0]
+            self._rows = {n: int(row[n]) for n in FIXED_DIMENSIONS}
+            if self.cache_key is not None:
+                _FIXED_ROWS_CACHE[self.cache_key] = self._rows
         return self._rows
 
     def join_side(self, name: str, attrs: Iterable[str] | None = None) -> DataFrame:
@@ -164,4 +172,5 @@ def load_star(spark: SparkSession, base_dir: str, with_catalogue: bool = False)
         zona=read_table(spark, base_dir, "dim_zona"),
         tiempo=read_table(spark, base_dir, "dim_tiempo"),
         catalogue=read_table(spark, base_dir, "cat_indicadores") if with_catalogue else None,
+        cache_key=(spark.sparkContext.applicationId, base_dir.rstrip("/")),
     )

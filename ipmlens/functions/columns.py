@@ -103,7 +103,7 @@ def signed_gap_text(gap: Column | str, digits: int = 1) -> Column:
     """A gap written with ``digits`` decimals and a ``+`` sign when positive."""
     g = col_of(gap)
     body = F.format_string(f"%.{digits}f", F.when(g == 0, F.lit(0.0)).otherwise(g))
-    return F.when(g > 0, F.concat(F.lit("+"), body)).otherwise(body)
+    return F.when(g > 0, F.concat(F.lit("+"), body)).when(g.isNotNull(), body)
 
 
 def split_group_label(label: Column | str) -> tuple[Column, Column]:

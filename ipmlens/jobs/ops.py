@@ -77,14 +77,17 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_people_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct persons per municipality (HyperLogLog++, 1% relative error).
+    """Approximate distinct persons per municipality with a DataSketches HLL sketch.
 
-    The sketch is merged after the shuffle, so a municipality holding a large
-    share of the rows costs one small sketch per map task.
+    With lgConfigK 14 the relative standard error is about 0.8%; small sets
+    are held as exact coupon lists, so tiny municipalities come out exact.
+    Sketches are merged after the shuffle, so a municipality holding a large
+    share of the rows costs one sketch per map task, and they can be stored
+    and merged again for roll-ups.
     """
     fact = read_table(spark, base_dir, "fact_caracteristicas")
-    return fact.groupBy("municipio_sk").agg(
-        F.approx_count_distinct("persona_sk", 0.01).alias("people_approx"))
+    sketches = fact.groupBy("municipio_sk").agg(F.hll_sketch_agg("persona_sk", 14).alias("_sketch"))
+    return sketches.select("municipio_sk", F.hll_sketch_estimate("_sketch").cast("long").alias("people_approx"))
 
 
 def score_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,6 @@ top AS (SELECT k.etiqueta FROM cat_indicadores k JOIN t USING (codigo) ORDER BY
 SELECT count(*)::BIGINT AS records, count(*) FILTER (WHERE es_pobre_ipm = 1)::BIGINT AS poor,
   count(*) FILTER (WHERE es_pobre_ipm = 0)::BIGINT AS not_poor,
   ((2000 * sum(es_pobre_ipm)::HUGEINT + count(es_pobre_ipm)) // (2 * count(es_pobre_ipm)))::BIGINT / 10.0 AS pct_poor,
-  round(sum(ipm_score)::DECIMAL(38,10) / count(ipm_score), 2)::DOUBLE AS mean_score, count(DISTINCT nom_municipio)::BIGINT AS municipalities,
+  round(avg(ipm_score)::VARCHAR::DECIMAL(38,12), 2)::DOUBLE AS mean_score, count(DISTINCT nom_municipio)::BIGINT AS municipalities,
   count(DISTINCT cluster_kmeans)::BIGINT AS segments, (SELECT etiqueta FROM top) AS top_deprivation
 FROM m

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import (
-    age_band, capitalized, days_between, late_delivery, pct_half_up, utc_month_key,
-)
+from ipmlens.functions.columns import days_between, late_delivery, pct_half_up, utc_month_key
 from ipmlens.operators import extract, loads, prepare, quality, registry, stats
 from ipmlens.plans.star import current_records, dedupe_dimension, load_star
 from ipmlens.session import work_dir
@@ -122,10 +120,7 @@ def time_dimension_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def population_pyramid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered persons by sex (variants merged) and age band."""
-    p = read_table(spark, base_dir, "dim_persona")
-    p = p.select(capitalized("sexo").alias("sexo"), age_band("edad").alias("age_band"))
-    return p.where(F.col("sexo").isNotNull() & F.col("age_band").isNotNull()).groupBy(
-        "sexo", "age_band").agg(F.count(F.lit(1)).alias("people"))
+    return prepare.population_pyramid(read_table(spark, base_dir, "dim_persona"), "age_band")
 
 
 def variable_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ipmlens.operators import models
 from ipmlens.operators.prepare import indicator_pattern, usable_records
 from ipmlens.plans.star import bounded_broadcast, current_records
-from ipmlens.session import work_dir
+from ipmlens.session import checkpoint_root, work_dir
 from ipmlens.sources.json_report import json_report_scan, json_report_sink
 from ipmlens.sources.tables import read_table
 from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY, SCORE
@@ -39,12 +39,24 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return _usable(spark, base_dir).select(RECORD_KEY, models.is_train().alias("is_train"))
 
 
+def _patterns(spark: SparkSession, usable: DataFrame) -> DataFrame:
+    """The weighted pattern table, checkpointed to the shared checkpoint folder.
+
+    It holds at most 2**15 rows, and every K-Means iteration and every
+    follow-up aggregate reads it, so it is materialised once (reliably, not
+    on executor-local storage) instead of being recomputed from the fact.
+    """
+    checkpoint_root(spark)
+    return models.pattern_table(usable).coalesce(4).checkpoint(eager=True)
+
+
 def _segmentation(spark: SparkSession, base_dir: str, k: int = 4):
     usable = _usable(spark, base_dir)
-    stats = models.fit_standardizer(usable)
-    patterns = models.pattern_table(usable)
+    patterns = _patterns(spark, usable)
+    # Weighted pattern statistics equal the statistics over all usable records.
+    stats = models.fit_standardizer(patterns, weight="weight")
     model, assigned = models.weighted_kmeans(patterns, stats, k)
-    labelled = models.relabel_by_score(assigned, k)
+    labelled = models.relabel_by_score(assigned, k).checkpoint(eager=True)
     return usable, labelled
 
 
@@ -77,11 +89,9 @@ def weighted_kmeans_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elbow cost and silhouette for k = 2..8."""
-    usable = _usable(spark, base_dir)
-    stats = models.fit_standardizer(usable)
-    patterns = models.pattern_table(usable).cache()
+    patterns = _patterns(spark, _usable(spark, base_dir))
+    stats = models.fit_standardizer(patterns, weight="weight")
     rows = models.select_k(patterns, stats)
-    patterns.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
 
 

@@ -169,18 +169,26 @@ def extract_clean_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_build_from_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build five dimensions and a fact from the extract; report rows written per table."""
+    """Build five dimensions and a fact from the extract; report rows written per table.
+
+    The clean rows are written once and every table is built from them; the
+    dimensions are written first and their row counts decide which of them
+    the fact's key lookups may broadcast.
+    """
     clean, _ = _clean_extract(spark, base_dir)
     root = work_dir(spark, "star_build")
     clean_path = f"{root}/_clean"
     clean.write.mode("errorifexists").parquet(clean_path)
-    tables = extract.build_star(spark.read.parquet(clean_path))
-    counts = []
-    for name, df in tables.items():
-        path = f"{root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
+    clean = spark.read.parquet(clean_path)
+    written: dict[str, DataFrame] = {}
+    for name, df in extract.build_dimensions(clean).items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    rows = {name: df.count() for name, df in written.items() if name != "persona"}
+    extract.build_fact(clean, written, rows).write.mode("errorifexists").parquet(f"{root}/fact")
+    written["fact"] = spark.read.parquet(f"{root}/fact")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in written.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -71,7 +71,7 @@ def headline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.count_if(F.col(c) == 1).alias(c) for c in INDICATORS],
     )
     totals = main.unpivot([], list(INDICATORS), "codigo", "total")
-    cat = F.broadcast(star.catalogue.select("codigo", "etiqueta", "orden"))
+    cat = star.catalogue_side().select("codigo", "etiqueta", "orden")
     top = cat.join(totals, "codigo").agg(
         F.min_by("etiqueta", F.struct((-F.col("total")).alias("t"), F.col("orden").alias("o")))
         .alias("top_deprivation"))
@@ -106,7 +106,7 @@ def group_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deprived records per catalogue indicator with its label, ranked."""
     star = load_star(spark, base_dir, with_catalogue=True)
-    return indicators.indicator_totals(_matched(star), star.catalogue)
+    return indicators.indicator_totals(_matched(star), star.catalogue_side())
 
 
 def literacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of all 225 ordered indicator pairs, with labels."""
     star = load_star(spark, base_dir, with_catalogue=True)
     corr = indicators.indicator_correlation(_matched(star))
-    return indicators.label_pairs(corr, star.catalogue)
+    return indicators.label_pairs(corr, star.catalogue_side())
 
 
 def correlation_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,6 +317,7 @@ def page_of(explorer: DataFrame, page: int) -> DataFrame:
     last = explorer.agg(F.max("pages").alias("_pages"))
     wanted = last.select(F.when(F.lit(page) <= F.col("_pages"), F.lit(page)).otherwise(F.lit(1))
                          .alias("page"))
+    # ``wanted`` is a one-row aggregate.
     return explorer.join(F.broadcast(wanted), "page", "left_semi").orderBy("position")
 
 
@@ -337,7 +338,7 @@ def municipality_rate_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _indicator_profile(star: Star) -> DataFrame:
-    return indicators.indicator_profile(_matched(star, zona=["tipo"]), star.catalogue)
+    return indicators.indicator_profile(_matched(star, zona=["tipo"]), star.catalogue_side())
 
 
 def indicator_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,8 +41,11 @@ def indicator_filter(levels: DataFrame, level: str | None = None, dimension: str
 
 def indicator_labels(df: DataFrame, catalogue: DataFrame, code_col: str = "codigo",
                      label_col: str = "etiqueta") -> DataFrame:
-    """Attach the catalogue label to each indicator code (the catalogue is a small broadcast side)."""
-    labels = F.broadcast(catalogue.select(F.col("codigo").alias(code_col), F.col("etiqueta").alias(label_col)))
+    """Attach the catalogue label to each indicator code.
+
+    Pass the catalogue as a size-checked side (``Star.catalogue_side``) to have it broadcast.
+    """
+    labels = catalogue.select(F.col("codigo").alias(code_col), F.col("etiqueta").alias(label_col))
     return df.join(labels, code_col, "left")
 
 

@@ -26,7 +26,7 @@ def indicator_totals(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Records with each catalogue indicator equal to 1, ranked by total then ``orden``."""
     totals = records.agg(*[F.count_if(F.col(c) == 1).alias(c) for c in INDICATORS])
     long = totals.unpivot([], list(INDICATORS), "codigo", "total")
-    joined = F.broadcast(catalogue.select("codigo", "etiqueta", "orden")).join(long, "codigo", "left")
+    joined = catalogue.select("codigo", "etiqueta", "orden").join(long, "codigo", "left")
     joined = joined.withColumn("total", F.coalesce("total", F.lit(0)).cast("long"))
     # At most one row per catalogue entry: a window with no partition is bounded here.
     w = Window.orderBy(F.col("total").desc(), F.col("orden").asc())
@@ -64,7 +64,7 @@ def indicator_profile(records: DataFrame, catalogue: DataFrame, zone_col: str =
         pct_half_up("affected_u", "n_u", 1).alias("urban"),
         pct_half_up("affected_r", "n_r", 1).alias("rural"),
     )
-    cat = F.broadcast(catalogue.select("codigo", "etiqueta", "dimension"))
+    cat = catalogue.select("codigo", "etiqueta", "dimension")
     return cat.join(stats, "codigo", "left").select(
         "codigo", "etiqueta", "dimension", label_slug("dimension").alias("slug"),
         F.coalesce("affected", F.lit(0)).cast("long").alias("affected"),
@@ -141,15 +141,16 @@ def indicator_correlation(records: DataFrame, group_col: str | None = None,
     whose output is bounded by the number of flag patterns, not by records.
     The pair moments are then summed over those weighted patterns, one row
     per pattern and pair. Flags are 0/1, so a flag's square is the flag.
-    With ``include_mirror`` the result has both (a, b) and (b, a) and the
-    diagonal.
+    With ``include_mirror`` the result has every ordered pair, the diagonal
+    included; otherwise the pairs a < b.
     """
     keys = [group_col] if group_col else []
     flags = records.select(*keys, *[valid_flag(c).alias(c) for c in indicators])
     patterns = flags.groupBy(*keys, *indicators).agg(F.count(F.lit(1)).alias("_w"))
-    pairs = list(combinations(indicators, 2))
     if include_mirror:
-        pairs += [(a, a) for a in indicators]
+        pairs = [(a, b) for a in indicators for b in indicators]
+    else:
+        pairs = list(combinations(indicators, 2))
     cells = F.array(*[
         F.struct(F.lit(a).alias("codigo_a"), F.lit(b).alias("codigo_b"),
                  F.col(a).alias("va"), F.col(b).alias("vb"))
@@ -167,16 +168,11 @@ def indicator_correlation(records: DataFrame, group_col: str | None = None,
     full = domain.join(moments, [*keys, "codigo_a", "codigo_b"], "left")
     corr = F.round(_pearson(F.col("n"), F.col("sa"), F.col("sb"), F.col("sab"),
                             F.col("sa"), F.col("sb")), digits)
-    out = full.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
-    if include_mirror:
-        mirrored = out.where(F.col("codigo_a") != F.col("codigo_b")).select(
-            *keys, F.col("codigo_b").alias("codigo_a"), F.col("codigo_a").alias("codigo_b"), "corr")
-        out = out.unionByName(mirrored)
-    return out
+    return full.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
 
 
 def label_pairs(corr: DataFrame, catalogue: DataFrame) -> DataFrame:
-    labels = F.broadcast(catalogue.select("codigo", "etiqueta"))
+    labels = catalogue.select("codigo", "etiqueta")
     la = labels.select(F.col("codigo").alias("codigo_a"), F.col("etiqueta").alias("label_a"))
     lb = labels.select(F.col("codigo").alias("codigo_b"), F.col("etiqueta").alias("label_b"))
     return corr.join(la, "codigo_a", "left").join(lb, "codigo_b", "left").select(

@@ -90,6 +90,7 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     data = spark.read.schema(T.StructType(schema.fields + [
         T.StructField("load_day", T.DateType()), T.StructField("load_month", T.IntegerType())])) \
         .parquet(_data_path(target))
+    # The commit log has one row per applied calendar day.
     data = data.join(F.broadcast(days), "load_day", "left_semi")
     cols = [*schema.fieldNames(), "load_day"]
     return latest_per_key(data, RECORD_KEY, LOAD_TS).select(*cols)

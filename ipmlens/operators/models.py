@@ -119,6 +119,7 @@ def relabel_by_score(assigned: DataFrame, k: int) -> DataFrame:
     # One row per cluster: the numbering window runs over k rows.
     w = Window.orderBy(F.col("_mean").asc_nulls_last(), F.col("_size").desc(), F.col("_raw").asc())
     labels = per.select("_raw", (F.row_number().over(w) - 1).cast("int").alias("cluster"))
+    # ``labels`` has k rows.
     return assigned.join(F.broadcast(labels), "_raw")
 
 

@@ -67,6 +67,7 @@ def histogram(values: DataFrame, col: str, width: int, low: int, high: int, bins
     start = F.least(F.floor((x - low) / width) * width + low, F.lit(last)).cast("int")
     counts = values.where((x >= low) & (x <= high)).groupBy(start.alias("bin_start")).agg(
         F.count(F.lit(1)).alias("people"))
+    # One row per bin: the bin table is as small as the histogram itself.
     joined = F.broadcast(bins_df).join(counts, "bin_start", "left").select(
         "bin_start", F.coalesce("people", F.lit(0)).cast("long").alias("people"))
     # One row per bin, so the total over all bins is a window over a handful of rows.

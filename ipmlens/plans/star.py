@@ -113,14 +113,17 @@ class Star:
     def fixed_dimension_rows(self) -> dict[str, int]:
         """Row counts of the fixed-size dimensions, checked once with a single job."""
         if self._rows is None and self.cache_key is not None:
-            self._rows = _FIXED_ROWS_CACHE.get(self.cache_key)
+            cached = _FIXED_ROWS_CACHE.get(self.cache_key)
+            if cached is not None and (self.catalogue is None or "catalogue" in cached):
+                self._rows = cached
         if self._rows is None:
-            parts = [self.dim(n).select(F.lit(n).alias("dim")) for n in FIXED_DIMENSIONS]
+            names = list(FIXED_DIMENSIONS) + (["catalogue"] if self.catalogue is not None else [])
+            parts = [self.dim(n).select(F.lit(n).alias("dim")) for n in names]
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionAll(p)
-            row = union.agg(*[F.count_if(F.col("dim") == n).alias(n) for n in FIXED_DIMENSIONS]).collect()[0]
-            self._rows = {n: int(row[n]) for n in FIXED_DIMENSIONS}
+            row = union.agg(*[F.count_if(F.col("dim") == n).alias(n) for n in names]).collect()[0]
+            self._rows = {n: int(row[n]) for n in names}
             if self.cache_key is not None:
                 _FIXED_ROWS_CACHE[self.cache_key] = self._rows
         return self._rows
@@ -133,6 +136,12 @@ class Star:
             side = bounded_broadcast(side, self.fixed_dimension_rows()[name])
         return side
 
+    def catalogue_side(self) -> DataFrame:
+        """The indicator catalogue, broadcast after its row count is checked."""
+        if self.catalogue is None:
+            raise ValueError("the star was loaded without the indicator catalogue")
+        return bounded_broadcast(self.catalogue, self.fixed_dimension_rows()["catalogue"])
+
     def records(self) -> DataFrame:
         return current_records(self.fact)
 

@@ -46,12 +46,22 @@ def fact_incremental_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Check every delivery; write clean rows and quarantined failures; return the failures."""
+    """Check every delivery; write clean rows and quarantined failures; return the failures.
+
+    The checks run once: the deliveries are written in one job into two
+    folders, ``status=clean`` (the clean table) and ``status=quarantine``
+    (failing deliveries with their reasons), and the failure list is read
+    back from the quarantine folder.
+    """
     star = load_star(spark, base_dir)
-    failures, clean = quality.fact_failures(star)
+    checked = quality.checked_fact(star)
     root = work_dir(spark, "fact_validation_quarantine")
-    clean.write.mode("errorifexists").parquet(f"{root}/clean")
-    return _write_and_read(spark, failures, f"{root}/quarantine")
+    status = F.when(F.size("_reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(
+        f"{root}/deliveries")
+    # Partition pruning reads only the quarantine folder (empty when nothing failed).
+    quarantine = spark.read.parquet(f"{root}/deliveries").where(F.col("status") == "quarantine")
+    return quality.failure_rows(quarantine)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

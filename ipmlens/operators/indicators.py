@@ -156,19 +156,17 @@ def indicator_correlation(records: DataFrame, group_col: str | None = None,
                  F.col(a).alias("va"), F.col(b).alias("vb"))
         for a, b in pairs
     ])
-    long = patterns.select(*keys, "_w", F.inline(cells)).where(
-        F.col("va").isNotNull() & F.col("vb").isNotNull())
-    w = F.col("_w")
+    # Every pattern row emits every pair, so each pair of each group is present
+    # even when no row has both flags valid (its moments are then null).
+    long = patterns.select(*keys, "_w", F.inline(cells))
+    both = F.col("va").isNotNull() & F.col("vb").isNotNull()
+    w = F.when(both, F.col("_w"))
     moments = long.groupBy(*keys, "codigo_a", "codigo_b").agg(
         F.sum(w).alias("n"), F.sum(w * F.col("va")).alias("sa"),
         F.sum(w * F.col("vb")).alias("sb"), F.sum(w * F.col("va") * F.col("vb")).alias("sab"))
-    # Pairs with no row where both flags are valid still get a (null) correlation.
-    domain = patterns.select(*keys).distinct().select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(a).alias("codigo_a"), F.lit(b).alias("codigo_b")) for a, b in pairs])))
-    full = domain.join(moments, [*keys, "codigo_a", "codigo_b"], "left")
     corr = F.round(_pearson(F.col("n"), F.col("sa"), F.col("sb"), F.col("sab"),
                             F.col("sa"), F.col("sb")), digits)
-    return full.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
+    return moments.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
 
 
 def label_pairs(corr: DataFrame, catalogue: DataFrame) -> DataFrame:

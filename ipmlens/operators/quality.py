@@ -92,12 +92,10 @@ def quality_report(star: Star) -> DataFrame:
     return out
 
 
-def fact_failures(star: Star) -> tuple[DataFrame, DataFrame]:
-    """Check every fact delivery; return (failures, clean rows).
+def checked_fact(star: Star) -> DataFrame:
+    """Every fact delivery with ``_reasons``: the array of (reason, column_name) it fails.
 
-    Failures have one row per failing delivery and reason (identical repeated
-    deliveries give one row), with the checked column. A null value never
-    fails.
+    A null value never fails. An empty array means the delivery is clean.
     """
     fact = star.fact
     checked = _with_key_presence(fact, star, FACT_FOREIGN_KEYS)
@@ -118,12 +116,21 @@ def fact_failures(star: Star) -> tuple[DataFrame, DataFrame]:
     reasons.append(F.when(F.col("fecha_carga") < F.col("fecha_encuesta"),
                           F.struct(F.lit("load_before_survey").alias("reason"),
                                    F.lit("fecha_carga").alias("column_name"))))
-    with_reasons = checked.select(*fact.columns, F.filter(F.array(*reasons), lambda r: r.isNotNull())
-                                  .alias("_reasons"))
-    failures = with_reasons.select("persona_fact_sk", "fecha_carga", F.inline("_reasons")).dropDuplicates(
+    return checked.select(*fact.columns, F.filter(F.array(*reasons), lambda r: r.isNotNull())
+                          .alias("_reasons"))
+
+
+def failure_rows(checked: DataFrame) -> DataFrame:
+    """One row per failing delivery and reason; identical repeated deliveries give one row."""
+    return checked.where(F.size("_reasons") > 0).select(
+        "persona_fact_sk", "fecha_carga", F.inline("_reasons")).dropDuplicates(
         ["persona_fact_sk", "fecha_carga", "reason"])
-    clean = with_reasons.where(F.size("_reasons") == 0).drop("_reasons")
-    return failures, clean
 
 
-__all__ = ["quality_report", "fact_failures", "DIMENSIONS"]
+def fact_failures(star: Star) -> tuple[DataFrame, DataFrame]:
+    """(failures, clean rows) of the fact deliveries."""
+    checked = checked_fact(star)
+    return failure_rows(checked), checked.where(F.size("_reasons") == 0).drop("_reasons")
+
+
+__all__ = ["quality_report", "checked_fact", "failure_rows", "fact_failures", "DIMENSIONS"]

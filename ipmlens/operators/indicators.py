@@ -9,7 +9,6 @@ exploded fifteen-fold.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,37 +135,47 @@ def indicator_correlation(records: DataFrame, group_col: str | None = None,
                           include_mirror: bool = True) -> DataFrame:
     """Pearson correlation of every indicator pair over rows where both flags are valid.
 
-    Two steps. The records are first counted per distinct combination of
-    (valid or null) flags: a plain hash aggregate with map-side combining,
-    whose output is bounded by the number of flag patterns, not by records.
-    The pair moments are then summed over those weighted patterns, one row
-    per pattern and pair. Flags are 0/1, so a flag's square is the flag.
-    With ``include_mirror`` the result has every ordered pair, the diagonal
-    included; otherwise the pairs a < b.
+    Three steps, all plain DataFrame operations:
+
+    1. Count records per distinct combination of (valid or null) flags: a
+       hash aggregate with map-side combining whose output is bounded by the
+       number of flag patterns, not by the number of records.
+    2. Reshape each pattern into its indicator pairs with two ``unpivot``
+       steps (code-generated expands, no per-row arrays) and sum the
+       weighted moments n, sum a, sum b, sum ab per pair. Flags are 0/1, so
+       a flag's square is the flag.
+    3. Turn the moments into correlations; with ``include_mirror`` each
+       (a, b) row is also written as (b, a), and the diagonal is included.
     """
     keys = [group_col] if group_col else []
-    flags = records.select(*keys, *[valid_flag(c).alias(c) for c in indicators])
-    patterns = flags.groupBy(*keys, *indicators).agg(F.count(F.lit(1)).alias("_w"))
-    if include_mirror:
-        pairs = [(a, b) for a in indicators for b in indicators]
-    else:
-        pairs = list(combinations(indicators, 2))
-    cells = F.array(*[
-        F.struct(F.lit(a).alias("codigo_a"), F.lit(b).alias("codigo_b"),
-                 F.col(a).alias("va"), F.col(b).alias("vb"))
-        for a, b in pairs
-    ])
-    # Every pattern row emits every pair, so each pair of each group is present
+    inds = list(indicators)
+    flags = records.select(*keys, *[valid_flag(c).alias(c) for c in inds])
+    patterns = flags.groupBy(*keys, *inds).agg(F.count(F.lit(1)).alias("_w"))
+    second = [f"_b_{c}" for c in inds]
+    firsts = patterns.select(*keys, "_w", *[F.col(c).alias(b) for c, b in zip(inds, second)], *inds)
+    by_a = firsts.unpivot([*keys, "_w", *second], inds, "codigo_a", "va")
+    by_pair = by_a.unpivot([*keys, "_w", "codigo_a", "va"], second, "_b", "vb")
+    position = F.create_map(*[x for i, c in enumerate(inds) for x in (F.lit(c), F.lit(i))])
+    code_b = F.substring(F.col("_b"), 4, 1 << 20)
+    pos_a, pos_b = position[F.col("codigo_a")], position[code_b]
+    keep = pos_a <= pos_b if include_mirror else pos_a < pos_b
+    pairs = by_pair.where(keep).select(*keys, "_w", "codigo_a", code_b.alias("codigo_b"), "va", "vb")
+    # Every pattern emits every pair, so each pair of each group is present
     # even when no row has both flags valid (its moments are then null).
-    long = patterns.select(*keys, "_w", F.inline(cells))
-    both = F.col("va").isNotNull() & F.col("vb").isNotNull()
-    w = F.when(both, F.col("_w"))
-    moments = long.groupBy(*keys, "codigo_a", "codigo_b").agg(
+    w = F.when(F.col("va").isNotNull() & F.col("vb").isNotNull(), F.col("_w"))
+    moments = pairs.groupBy(*keys, "codigo_a", "codigo_b").agg(
         F.sum(w).alias("n"), F.sum(w * F.col("va")).alias("sa"),
         F.sum(w * F.col("vb")).alias("sb"), F.sum(w * F.col("va") * F.col("vb")).alias("sab"))
     corr = F.round(_pearson(F.col("n"), F.col("sa"), F.col("sb"), F.col("sab"),
                             F.col("sa"), F.col("sb")), digits)
-    return moments.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
+    out = moments.select(*keys, "codigo_a", "codigo_b", corr.alias("corr"))
+    if not include_mirror:
+        return out
+    both_ways = F.array(
+        F.struct(F.col("codigo_a").alias("a"), F.col("codigo_b").alias("b")),
+        F.struct(F.col("codigo_b").alias("a"), F.col("codigo_a").alias("b")))
+    mirrored = out.select(*keys, "corr", F.explode(F.array_distinct(both_ways)).alias("_p"))
+    return mirrored.select(*keys, F.col("_p.a").alias("codigo_a"), F.col("_p.b").alias("codigo_b"), "corr")
 
 
 def label_pairs(corr: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reports over the fifteen-indicator block.
 
-Each report aggregates the wide block in a single pass (one aggregate
-expression per indicator, or per indicator pair), then reshapes the small
-result to long form with ``unpivot`` / ``inline``. The record set is never
-exploded fifteen-fold.
+Every report first counts records per distinct flag pattern (a small,
+map-side combined aggregate), then reshapes only that pattern table to long
+form with ``unpivot``. The record set is never exploded fifteen-fold, and no
+report needs one aggregate expression per indicator or indicator pair.
 """
 
 from __future__ import annotations
@@ -21,10 +21,29 @@ def _number(code: str) -> int:
     return int(code[1:])
 
 
+def flag_counts(records: DataFrame, keys: Sequence[str] = (),
+                indicators: Sequence[str] = INDICATORS) -> DataFrame:
+    """Per key values and indicator: records with the flag equal to 1 (``ones``) and
+    records with a valid 0/1 flag (``valid``).
+
+    Records are first counted per distinct flag pattern (and key values), a
+    hash aggregate combined on each map task, so only the small pattern table
+    is reshaped to long form: the record set is never exploded fifteen-fold.
+    """
+    keys = list(keys)
+    inds = list(indicators)
+    flags = records.select(*keys, *[valid_flag(c).alias(c) for c in inds])
+    patterns = flags.groupBy(*keys, *inds).agg(F.count(F.lit(1)).alias("_w"))
+    long = patterns.unpivot([*keys, "_w"], inds, "codigo", "v")
+    return long.groupBy(*keys, "codigo").agg(
+        F.coalesce(F.sum(F.when(F.col("v") == 1, F.col("_w"))), F.lit(0)).cast("long").alias("ones"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("valid"),
+    )
+
+
 def indicator_totals(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Records with each catalogue indicator equal to 1, ranked by total then ``orden``."""
-    totals = records.agg(*[F.count_if(F.col(c) == 1).alias(c) for c in INDICATORS])
-    long = totals.unpivot([], list(INDICATORS), "codigo", "total")
+    long = flag_counts(records).select("codigo", F.col("ones").alias("total"))
     joined = catalogue.select("codigo", "etiqueta", "orden").join(long, "codigo", "left")
     joined = joined.withColumn("total", F.coalesce("total", F.lit(0)).cast("long"))
     # At most one row per catalogue entry: a window with no partition is bounded here.
@@ -33,30 +52,19 @@ def indicator_totals(records: DataFrame, catalogue: DataFrame) -> DataFrame:
         "codigo", "etiqueta", "total", "rank")
 
 
-def _zone_prevalence_aggs(zone_col: str, indicators: Sequence[str]) -> list[Column]:
-    aggs = []
-    for c in indicators:
-        v = valid_flag(c)
-        aggs.append(F.count_if(v == 1).alias(f"{c}__affected"))
-        aggs.append(F.count(v).alias(f"{c}__n"))
-        for kind, tag in ((URBAN, "u"), (RURAL, "r")):
-            inside = F.col(zone_col) == kind
-            aggs.append(F.count_if(inside & (v == 1)).alias(f"{c}__affected_{tag}"))
-            aggs.append(F.count_if(inside & v.isNotNull()).alias(f"{c}__n_{tag}"))
-    return aggs
-
-
 def indicator_profile(records: DataFrame, catalogue: DataFrame, zone_col: str = "tipo",
                       indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Per catalogue indicator: people affected and overall, urban and rural prevalence (1 dp)."""
-    wide = records.agg(*_zone_prevalence_aggs(zone_col, indicators))
-    parts = ["affected", "n", "affected_u", "n_u", "affected_r", "n_r"]
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("codigo"), *[F.col(f"{c}__{p}").alias(p) for p in parts])
-        for c in indicators
-    ])
-    long = wide.select(F.inline(rows))
-    stats = long.select(
+    cells = flag_counts(records, [zone_col], indicators)
+
+    def within(kind: str, col: str):
+        return F.sum(F.when(F.col(zone_col) == kind, F.col(col)).otherwise(F.lit(0)))
+
+    stats = cells.groupBy("codigo").agg(
+        F.sum("ones").alias("affected"), F.sum("valid").alias("n"),
+        within(URBAN, "ones").alias("affected_u"), within(URBAN, "valid").alias("n_u"),
+        within(RURAL, "ones").alias("affected_r"), within(RURAL, "valid").alias("n_r"),
+    ).select(
         "codigo",
         F.col("affected").cast("long").alias("affected"),
         pct_half_up("affected", "n", 1).alias("prevalence"),
@@ -97,26 +105,16 @@ def indicator_zone_gap(profile: DataFrame) -> DataFrame:
 def indicator_by_group(records: DataFrame, group_col: str = "grupo_desc",
                        indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Prevalence (%, 1 dp) of each indicator within each group, long form."""
-    aggs = []
-    for c in indicators:
-        v = valid_flag(c)
-        aggs += [F.sum(v).alias(f"{c}__s"), F.count(v).alias(f"{c}__n")]
-    wide = records.groupBy(group_col).agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("codigo"), F.col(f"{c}__s").alias("s"), F.col(f"{c}__n").alias("n"))
-        for c in indicators
-    ])
-    return wide.select(group_col, F.inline(rows)).select(
-        "codigo", group_col, pct_half_up("s", "n", 1).alias("prevalence"))
+    cells = flag_counts(records, [group_col], indicators)
+    return cells.select("codigo", group_col, pct_half_up("ones", "valid", 1).alias("prevalence"))
 
 
 def segment_indicator_means(records: DataFrame, segment_col: str, digits: int = 3,
                             indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Mean of each valid flag per segment, long form (radar chart input)."""
-    wide = records.where(F.col(segment_col).isNotNull()).groupBy(segment_col).agg(
-        *[F.avg(valid_flag(c)).alias(c) for c in indicators])
-    long = wide.unpivot([segment_col], list(indicators), "codigo", "mean")
-    return long.select(segment_col, "codigo", F.round("mean", digits).alias("mean"))
+    cells = flag_counts(records.where(F.col(segment_col).isNotNull()), [segment_col], indicators)
+    mean = F.when(F.col("valid") > 0, F.col("ones") / F.col("valid"))
+    return cells.select(segment_col, "codigo", F.round(mean, digits).alias("mean"))
 
 
 def _pearson(n: Column, sa: Column, sb: Column, sab: Column, saa: Column, sbb: Column) -> Column:

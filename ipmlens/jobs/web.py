@@ -14,7 +14,7 @@ from ipmlens.functions.columns import (
     split_group_label, valid_flag,
 )
 from ipmlens.functions.text import normalised_answer
-from ipmlens.operators import crosstabs, indicators, profiles, stats
+from ipmlens.operators import crosstabs, explore, indicators, profiles, stats
 from ipmlens.plans.star import Star, bounded_broadcast, load_star
 from ipmlens.spec import (
     EDUCATION_INDICATORS, GROUP_A, HOUSING_INDICATORS, INDICATORS, PLACEHOLDER_MUNICIPALITY, RURAL,
@@ -132,8 +132,7 @@ def segment_score_values(spark: SparkSession, base_dir: str, group: str = GROUP_
     """The non-null scores of one official group (the box plot's input)."""
     star = load_star(spark, base_dir)
     m = _matched(star, clasificacion=["grupo_desc"])
-    return m.where((F.col("grupo_desc") == group) & F.col("ipm_score").isNotNull()).select(
-        "persona_fact_sk", "ipm_score")
+    return explore.segment_values(m, "grupo_desc", group, "ipm_score", id_col="persona_fact_sk")
 
 
 def score_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,8 +225,8 @@ def zone_group_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_municipalities_coded(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten coded municipalities with the highest mean score; the placeholder goes first."""
     star = load_star(spark, base_dir)
-    m = _matched(star, municipio=["nom_municipio", "nom_departamento"])
-    m = m.where(F.lower(F.trim("nom_municipio")) != PLACEHOLDER_MUNICIPALITY.lower())
+    m = explore.exclude_placeholder(_matched(star, municipio=["nom_municipio", "nom_departamento"]),
+                                    "nom_municipio", PLACEHOLDER_MUNICIPALITY)
     prof = profiles.poverty_profile(m, ["nom_municipio", "nom_departamento"], rate_form=profiles.MEAN)
     order = [F.col("avg_score").desc_nulls_last(), F.col("nom_municipio").asc_nulls_last(),
              F.col("nom_departamento").asc_nulls_last()]
@@ -324,8 +323,7 @@ def page_of(explorer: DataFrame, page: int) -> DataFrame:
 def municipality_name_search(spark: SparkSession, base_dir: str, q: str = "san") -> DataFrame:
     """Municipalities whose name contains ``q``, ignoring case but not accents."""
     prof = municipality_profile_of(load_star(spark, base_dir))
-    hit = F.lower(F.col("nom_municipio")).contains(q.lower()) if q else F.lit(True)
-    return prof.where(hit).select("municipio_sk", "nom_municipio")
+    return explore.name_search(prof, "nom_municipio", q).select("municipio_sk", "nom_municipio")
 
 
 def municipality_rate_band(spark: SparkSession, base_dir: str) -> DataFrame:

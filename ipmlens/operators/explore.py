@@ -77,3 +77,54 @@ def format_measure(c: Column | str, style: str, digits: int = 1) -> Column:
     else:
         raise ValueError(f"unknown format style {style!r}")
     return F.when(x.isNotNull(), text)
+
+
+def exclude_placeholder(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Drop rows whose ``col``, trimmed and ignoring case, equals ``value`` (an uncoded place)."""
+    return df.where(~F.coalesce(F.lower(F.trim(F.col(col))) == value.strip().lower(), F.lit(False)))
+
+
+def segment_values(df: DataFrame, key: str, value, measure: str, id_col: str | None = None) -> DataFrame:
+    """The non-null ``measure`` values of one segment (``key == value``)."""
+    cols = ([id_col] if id_col else []) + [measure]
+    return df.where((F.col(key) == F.lit(value)) & F.col(measure).isNotNull()).select(*cols)
+
+
+def name_search(df: DataFrame, col: str, text: str) -> DataFrame:
+    """Rows whose lower-cased ``col`` contains the lower-cased text literally; accents are not
+    folded, and an empty text keeps every row."""
+    if not text:
+        return df
+    return df.where(F.lower(F.col(col)).contains(text.lower()))
+
+
+def rate_band_filter(df: DataFrame, col: str, band: str | None) -> DataFrame:
+    """Rows in one filter band of ``col`` (high > 80, medium 50..80, low < 50); None keeps all."""
+    from ipmlens.functions.columns import rate_band
+
+    if band is None:
+        return df
+    return df.where(rate_band(col) == band)
+
+
+def report_columns(report: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """A small report as one row of column lists (one array per column, rows in ``order``).
+
+    Only for aggregated reports: all of their rows end up in one row.
+    """
+    keyed = report.select(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)]).alias("_k"),
+                          F.struct(*columns).alias("_r"))
+    rows = keyed.agg(F.sort_array(F.collect_list(F.struct("_k", "_r"))).alias("_all"))
+    def field(name: str):
+        return lambda x: x["_r"][name]
+
+    return rows.select(*[F.transform("_all", field(c)).alias(c) for c in columns])
+
+
+def labelled_matrix(long: DataFrame, row_col: str, col_col: str, value_col: str,
+                    col_values: Sequence[str] | None = None) -> DataFrame:
+    """Long (row, column, value) cells as a matrix: one row per row label, one column per
+    column label (a pivot; the labels come from a small report)."""
+    grouped = long.groupBy(row_col)
+    pivoted = grouped.pivot(col_col, list(col_values)) if col_values is not None else grouped.pivot(col_col)
+    return pivoted.agg(F.first(value_col))

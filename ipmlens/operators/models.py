@@ -77,6 +77,12 @@ def is_train(key: Column | str = RECORD_KEY) -> Column:
     return (((k % F.lit(1000003)) * F.lit(7919) + F.lit(42)) % F.lit(1009)) < F.lit(807)
 
 
+def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> list[DataFrame]:
+    """Seeded random split. Unlike ``is_train`` it depends on partitioning and row order,
+    so it is only repeatable on the same input layout."""
+    return df.randomSplit(list(weights), seed)
+
+
 # ---------------------------------------------------------------- K-Means
 
 def pattern_table(usable: DataFrame, cols: Sequence[str] = INDICATORS) -> DataFrame:

@@ -73,3 +73,26 @@ def test_population_pyramid_by_education(spark):
     assert edu == {("Mujer", "Primaria"): 2}
     ages = {(r.sexo, r.age_band): r.people for r in population_pyramid(df).collect()}
     assert ages == {("Mujer", "29-59"): 2}
+
+
+def test_placeholder_search_band_and_segment_helpers(spark):
+    df = spark.createDataFrame([(1, " pendiente DIVIPOLA ", 80.0, "A"), (2, "San Gil", 50.0, "A"),
+                                (3, "SANTA VÍA", 49.9, "B"), (4, None, None, "A")],
+                               "k int, name string, rate double, g string")
+    assert [r.k for r in explore.exclude_placeholder(df, "name", "Pendiente DIVIPOLA").collect()] == [2, 3, 4]
+    assert [r.k for r in explore.name_search(df, "name", "SAN").collect()] == [2, 3]
+    assert [r.k for r in explore.name_search(df, "name", "via").collect()] == []
+    assert explore.name_search(df, "name", "").count() == 4
+    assert [r.k for r in explore.rate_band_filter(df, "rate", "medium").collect()] == [1, 2]
+    assert [r.k for r in explore.rate_band_filter(df, "rate", "low").collect()] == [3]
+    vals = explore.segment_values(df, "g", "A", "rate", id_col="k").collect()
+    assert [(r.k, r.rate) for r in vals] == [(1, 80.0), (2, 50.0)]
+
+
+def test_report_shapes(spark):
+    df = spark.createDataFrame([("B", 2), ("A", 5), ("C", 1)], "g string, n long")
+    cols = explore.report_columns(df, ["g", "n"], [F.col("g")]).first()
+    assert cols.g == ["A", "B", "C"] and cols.n == [5, 2, 1]
+    cells = spark.createDataFrame([("x", "A", 1), ("x", "B", 2), ("y", "A", 3)], "r string, c string, v long")
+    m = {r.r: (r.A, r.B) for r in explore.labelled_matrix(cells, "r", "c", "v", ["A", "B"]).collect()}
+    assert m == {"x": (1, 2), "y": (3, None)}

@@ -19,12 +19,32 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A partition counts as skewed when it is 5x the median and over 256 MB;
+    # it is then split across tasks, with the other side's partition repeated.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def cluster_conf(total_input_bytes: int, cores: int) -> dict[str, str]:
+    """Starting shuffle settings for a cluster run over ``total_input_bytes`` of input.
+
+    Shuffle partitions start at about one per 128 MB of input (at least two
+    per core) and adaptive execution coalesces the small ones; scan splits
+    stay at 128 MB so each task's input fits comfortably in executor memory.
+    """
+    partitions = max(2 * cores, total_input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "128m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ipmlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -147,10 +148,20 @@ def select_k(patterns: DataFrame, stats, ks: Sequence[int] = range(2, 9), seed:
 
 def fit_forest(train: DataFrame, cols: Sequence[str] = INDICATORS, trees: int = 50, depth: int = 8,
                seed: int = 42):
-    feats = _features(train, cols)
-    rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol=POOR_FLAG,
-                                featuresCol="features", predictionCol="prediction")
-    return rf.fit(feats.withColumn(POOR_FLAG, F.col(POOR_FLAG).cast("double")))
+    """Random forest of the poverty flag on the flags.
+
+    Tree training reads its input several times (metadata, binning, bagging),
+    so the narrow (features, label) frame is persisted for the fit and
+    released after it; a lost executor only makes Spark recompute its part.
+    """
+    feats = _features(train, cols).select(
+        "features", F.col(POOR_FLAG).cast("double").alias(POOR_FLAG)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol=POOR_FLAG,
+                                    featuresCol="features", predictionCol="prediction")
+        return rf.fit(feats)
+    finally:
+        feats.unpersist()
 
 
 def forest_predictions(model, test: DataFrame, cols: Sequence[str] = INDICATORS) -> DataFrame:

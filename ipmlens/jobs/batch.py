@@ -241,3 +241,14 @@ def report_nest_records(spark: SparkSession, base_dir: str) -> DataFrame:
     zones = poverty_by_zone(spark, base_dir)
     return nest_records(zones, "by_zone", ["zona_desc", "people", "poor", "avg_score", "rate"],
                         [("rate", False, True), ("zona_desc", True, True)])
+
+
+def poverty_by_department_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People, poor, mean score and rate per department and survey year (department trends).
+
+    Current records left-joined to place and de-duplicated time; unknown
+    places or months form null groups.
+    """
+    star = load_star(spark, base_dir)
+    recs = star.left_records(["municipio", "tiempo"], {"municipio": ["nom_departamento"], "tiempo": ["anio"]})
+    return profiles.poverty_profile(recs, ["nom_departamento", "anio"])

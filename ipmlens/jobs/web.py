@@ -435,3 +435,10 @@ def municipality_group_map(spark: SparkSession, base_dir: str) -> DataFrame:
     coords = star.join_side("municipio", ["longitud", "latitud"])
     return cells.join(coords, "municipio_sk", "left").select(
         "municipio_sk", "grupo_desc", "longitud", "latitud", "pop_rank", "people", "share")
+
+
+def indicator_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prevalence (%, 1 dp) of each indicator within each department, for deprivation maps."""
+    star = load_star(spark, base_dir)
+    m = _matched(star, municipio=["nom_departamento"])
+    return indicators.indicator_by_group(m, "nom_departamento")

@@ -101,6 +101,7 @@ class Star:
     zona: DataFrame
     tiempo: DataFrame
     catalogue: DataFrame | None = None
+    current: DataFrame | None = None
     _rows: dict[str, int] | None = field(default=None, repr=False)
     cache_key: tuple[str, str] | None = field(default=None, repr=False)
 
@@ -143,6 +144,10 @@ class Star:
         return bounded_broadcast(self.catalogue, self.fixed_dimension_rows()["catalogue"])
 
     def records(self) -> DataFrame:
+        """Current records: the materialised current fact when one was given, else the
+        latest delivery per record computed from the raw fact."""
+        if self.current is not None:
+            return self.current
         return current_records(self.fact)
 
     def left_records(self, dims: Iterable[str], attrs: dict[str, Iterable[str]] | None = None,
@@ -171,8 +176,17 @@ class Star:
         return df
 
 
-def load_star(spark: SparkSession, base_dir: str, with_catalogue: bool = False) -> Star:
-    """Load the star tables stored as ``<base_dir>/<table>.parquet``."""
+def load_star(spark: SparkSession, base_dir: str, with_catalogue: bool = False,
+              current_fact: str | None = None) -> Star:
+    """Load the star tables stored as ``<base_dir>/<table>.parquet``.
+
+    ``current_fact`` names a table already holding one current row per record
+    (as written by the deduplication job); reports then read it directly and
+    skip the per-report deduplication shuffle.
+    """
+    current = None
+    if current_fact is not None:
+        current = spark.read.schema(read_table(spark, base_dir, "fact_caracteristicas").schema).parquet(current_fact)
     return Star(
         fact=read_table(spark, base_dir, "fact_caracteristicas"),
         persona=read_table(spark, base_dir, "dim_persona"),
@@ -181,5 +195,6 @@ def load_star(spark: SparkSession, base_dir: str, with_catalogue: bool = False)
         zona=read_table(spark, base_dir, "dim_zona"),
         tiempo=read_table(spark, base_dir, "dim_tiempo"),
         catalogue=read_table(spark, base_dir, "cat_indicadores") if with_catalogue else None,
+        current=current,
         cache_key=(spark.sparkContext.applicationId, base_dir.rstrip("/")),
     )

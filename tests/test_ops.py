@@ -155,3 +155,15 @@ def test_star_build_keys_resolve(spark, sf001):
         assert d.count() == d.select(key).distinct().count()
         assert fact.where(F.col(key).isNotNull()).join(d, key, "left_anti").count() == 0
     assert fact.count() == clean.count() == tables["persona"].count()
+
+
+def test_reports_from_a_materialised_current_fact(spark, sf001):
+    from ipmlens.operators import profiles
+
+    written = ops.fact_dedupe_latest(spark, sf001)
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    raw = load_star(spark, sf001)
+    mat = load_star(spark, sf001, current_fact=path)
+    a = profiles.poverty_by_zone(raw.left_records(["zona"], {"zona": ["zona_desc"]}))
+    b = profiles.poverty_by_zone(mat.left_records(["zona"], {"zona": ["zona_desc"]}))
+    assert normalised(a.collect()) == normalised(b.collect())

@@ -49,42 +49,40 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _deadline_ms(survey: pd.Timestamp, grace_days: int) -> int:
-    start = pd.Timestamp(year=survey.year, month=survey.month, day=1)
-    nxt = start + pd.offsets.MonthBegin(1)
-    return int((nxt + pd.Timedelta(days=grace_days)).value // 1_000_000)
+_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
 
 
-def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState,
-                     grace_days: int = 60) -> Iterator[pd.DataFrame]:
+def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per record: count its latest on-time delivery once, retracting the one counted before."""
     if state.hasTimedOut:
         state.remove()
         return
     best = None
+    best_us = None
     for pdf in batches:
-        if pdf.empty:
+        if len(pdf) == 0:
             continue
-        row = pdf.loc[pdf["carga_us"].idxmax()]
-        if best is None or row["carga_us"] > best["carga_us"]:
-            best = row
+        i = int(pdf["carga_us"].to_numpy().argmax())
+        us = int(pdf["carga_us"].iat[i])
+        if best_us is None or us > best_us:
+            best, best_us = pdf.iloc[i], us
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and old[0] >= int(best["carga_us"]):
+    if old is not None and old[0] >= best_us:
         return
-    out = []
-    if old is not None:
-        out.append((old[1], old[2], -1, -old[3], -old[4]))
     poor = best["es_pobre_ipm"]
     poor_v, poor_n = (0, 0) if pd.isna(poor) else (int(poor), 1)
     zona = None if pd.isna(best["zona_sk"]) else int(best["zona_sk"])
     month = int(best["month"])
-    out.append((month, zona, 1, poor_v, poor_n))
+    rows = {"month": [month], "zona_sk": [zona], "people": [1], "poor": [poor_v], "poor_n": [poor_n]}
+    if old is not None:
+        for col, value in zip(_DELTA_COLUMNS, (old[1], old[2], -1, -old[3], -old[4])):
+            rows[col].insert(0, value)
     deadline = int(best["deadline_ms"])
-    state.update((int(best["carga_us"]), month, zona, poor_v, poor_n, deadline))
+    state.update((best_us, month, zona, poor_v, poor_n, deadline))
     state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields]).astype(
-        {"month": "Int32", "zona_sk": "Int32", "people": "int64", "poor": "int64", "poor_n": "int64"})
+    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
 
 
 def start_monthly_poverty(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,

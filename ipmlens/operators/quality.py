@@ -50,8 +50,32 @@ def _long(frame: DataFrame, table: str, specs: list[tuple[str, str, str]]) -> Da
     return frame.select(F.inline(rows))
 
 
+def _table_counts(df: DataFrame) -> list[Column]:
+    """Rows, distinct values of the first column and distinct rows, as aggregates."""
+    first = df.columns[0]
+    return [
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.col(first)).alias("_keys"),
+        F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_distinct_rows"),
+    ]
+
+
+def _table_specs(table: str, first: str) -> list[tuple[str, str, str]]:
+    return [(first, "duplicate_key", "duplicate_key"), ("*", "repeated_row", "repeated_row")]
+
+
+def _with_repeats(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("duplicate_key", F.col("_rows") - F.col("_keys")).withColumn(
+        "repeated_row", F.col("_rows") - F.col("_distinct_rows"))
+
+
 def quality_report(star: Star) -> DataFrame:
-    """Null, range, orphan, duplicate-key and repeated-row counts over the raw tables."""
+    """Null, range, orphan, duplicate-key and repeated-row counts over the raw tables.
+
+    Each table is read once: its null and range counts, row count, distinct
+    first-column values and distinct rows come from a single aggregate (the
+    distinct counts share one expand-and-aggregate plan).
+    """
     parts: list[DataFrame] = []
     fact = star.fact
     fact_checked = _with_key_presence(fact, star, FACT_FOREIGN_KEYS)
@@ -67,25 +91,24 @@ def quality_report(star: Star) -> DataFrame:
     for key in FACT_FOREIGN_KEYS:
         aggs.append(F.count_if(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()).alias(f"orphan__{key}"))
         specs.append((key, "orphan", f"orphan__{key}"))
-    parts.append(_long(fact_checked.agg(*aggs), "fact_caracteristicas", specs))
+    fact_summary = _with_repeats(fact_checked.agg(*aggs, *_table_counts(fact)))
+    parts.append(_long(fact_summary, "fact_caracteristicas",
+                       specs + _table_specs("fact_caracteristicas", fact.columns[0])))
 
     persona = star.persona
     p_aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in persona.columns]
     p_specs = [(c, "null", f"null__{c}") for c in persona.columns]
     p_aggs.append(F.count_if(_outside("edad", 0, 120)).alias("range__edad"))
     p_specs.append(("edad", "range", "range__edad"))
-    parts.append(_long(persona.agg(*p_aggs), "dim_persona", p_specs))
+    persona_summary = _with_repeats(persona.agg(*p_aggs, *_table_counts(persona)))
+    parts.append(_long(persona_summary, "dim_persona", p_specs + _table_specs("dim_persona", persona.columns[0])))
 
     for table, attr in SIX_TABLES.items():
+        if attr in ("fact", "persona"):
+            continue
         df = getattr(star, attr)
-        first = df.columns[0]
-        rows = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(first)).alias("keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        dup = rows.select((F.col("rows") - F.col("keys")).alias("duplicate_key"), "rows")
-        parts.append(_long(dup, table, [(first, "duplicate_key", "duplicate_key")]))
-        rep = rows.select("rows").unionByName(distinct_rows.select(F.col("distinct_rows").alias("rows")))
-        rep = rep.agg((F.max("rows") - F.min("rows")).alias("repeated_row"))
-        parts.append(_long(rep, table, [("*", "repeated_row", "repeated_row")]))
+        summary = _with_repeats(df.agg(*_table_counts(df)))
+        parts.append(_long(summary, table, _table_specs(table, df.columns[0])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

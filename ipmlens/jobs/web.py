@@ -259,9 +259,10 @@ def top_activities_by_poor(spark: SparkSession, base_dir: str, k: int = 8) -> Da
 def municipality_profile_of(star: Star) -> DataFrame:
     """Per municipality: people, poor, rate (1 dp), mean score, main zone and majority group.
 
-    The records are aggregated once, by municipality, zone and group; the
-    totals, the main zone and the majority group all come from that small
-    aggregate.
+    The records are aggregated once, into cells by municipality, zone and
+    group. Zone and group totals are window sums over those few cells per
+    municipality, and one final aggregate per municipality picks the totals,
+    the main zone and the majority group, so the record pipeline runs once.
     """
     m = _matched(star, clasificacion=["grupo_desc"], zona=["zona_desc"])
     cells = m.groupBy("municipio_sk", "zona_desc", "grupo_desc").agg(
@@ -270,18 +271,19 @@ def municipality_profile_of(star: Star) -> DataFrame:
         F.sum("ipm_score").alias("score_sum"),
         F.count("ipm_score").alias("score_n"),
     )
+    cells = cells.withColumn("_zone_n", F.sum("n").over(Window.partitionBy("municipio_sk", "zona_desc"))) \
+        .withColumn("_group_n", F.sum("n").over(Window.partitionBy("municipio_sk", "grupo_desc")))
+    # Ties go to the smaller label in byte order.
     totals = cells.groupBy("municipio_sk").agg(
         F.sum("n").alias("people"), F.sum("poor").alias("poor"),
-        (F.sum("score_sum") / F.sum("score_n")).alias("_mean"))
-    zones = crosstabs.majority_value(
-        cells.groupBy("municipio_sk", "zona_desc").agg(F.sum("n").alias("n")),
-        ["municipio_sk"], "zona_desc", "n").select("municipio_sk", F.col("zona_desc").alias("main_zone"))
-    groups = crosstabs.majority_value(
-        cells.groupBy("municipio_sk", "grupo_desc").agg(F.sum("n").alias("n")),
-        ["municipio_sk"], "grupo_desc", "n").select("municipio_sk",
-                                                    F.col("grupo_desc").alias("majority_group"))
+        (F.sum("score_sum") / F.sum("score_n")).alias("_mean"),
+        F.min_by("zona_desc", F.struct((-F.col("_zone_n")).alias("k"), F.col("zona_desc").alias("v")))
+        .alias("main_zone"),
+        F.min_by("grupo_desc", F.struct((-F.col("_group_n")).alias("k"), F.col("grupo_desc").alias("v")))
+        .alias("majority_group"),
+    )
     names = star.join_side("municipio", ["nom_municipio", "nom_departamento"])
-    out = totals.join(zones, "municipio_sk").join(groups, "municipio_sk").join(names, "municipio_sk")
+    out = totals.join(names, "municipio_sk")
     return out.select(
         "municipio_sk", "nom_municipio", "nom_departamento",
         F.col("people").cast("long"), F.col("poor").cast("long"),

@@ -57,9 +57,15 @@ def poverty_by_year_matched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row of headline figures and the label of the commonest deprivation."""
+    """One row of headline figures and the label of the commonest deprivation.
+
+    A single aggregate over the records gives the figures and the fifteen
+    indicator totals; that one row is unpivoted to fifteen, labelled from the
+    catalogue, and folded back to one row, so the records are read once.
+    """
     star = load_star(spark, base_dir, with_catalogue=True)
     m = _matched(star, municipio=["nom_municipio"])
+    figures = ["records", "poor", "not_poor", "pct_poor", "mean_score", "municipalities", "segments"]
     main = m.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("es_pobre_ipm") == 1).alias("poor"),
@@ -70,14 +76,11 @@ def headline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("cluster_kmeans").alias("segments"),
         *[F.count_if(F.col(c) == 1).alias(c) for c in INDICATORS],
     )
-    totals = main.unpivot([], list(INDICATORS), "codigo", "total")
+    totals = main.unpivot(figures, list(INDICATORS), "codigo", "total")
     cat = star.catalogue_side().select("codigo", "etiqueta", "orden")
-    top = cat.join(totals, "codigo").agg(
-        F.min_by("etiqueta", F.struct((-F.col("total")).alias("t"), F.col("orden").alias("o")))
-        .alias("top_deprivation"))
-    summary = main.select("records", "poor", "not_poor", "pct_poor", "mean_score",
-                          "municipalities", "segments")
-    return crosstabs.combine_single_rows(summary, top)
+    labelled = totals.join(cat, "codigo", "left")
+    top = F.min_by("etiqueta", F.struct((-F.col("total")).alias("t"), F.col("orden").alias("o")))
+    return labelled.groupBy(*figures).agg(top.alias("top_deprivation"))
 
 
 def dataset_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +183,12 @@ def cluster_group_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     star = load_star(spark, base_dir)
     m = _matched(star, clasificacion=["grupo_desc"]).where(F.col("cluster_kmeans").isNotNull())
     m = m.withColumnRenamed("cluster_kmeans", "cluster")
-    return crosstabs.zero_filled_grid(m, "cluster", "grupo_desc")
+    # Pivot on the dimension's labels (no extra pass to find them), then keep
+    # only the groups that occur among these records.
+    grid = crosstabs.zero_filled_grid(m, "cluster", "grupo_desc", _group_labels(star))
+    # One row per segment and group: the window is bounded by the dimensions.
+    grid = grid.withColumn("_group_total", F.sum("people").over(Window.partitionBy("grupo_desc")))
+    return grid.where(F.col("_group_total") > 0).drop("_group_total")
 
 
 def cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:

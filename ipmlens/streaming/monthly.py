@@ -87,11 +87,14 @@ def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 def start_monthly_poverty(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
                           checkpoint_dir: str, grace_days: int = 60, files_per_trigger: int = 64,
-                          watermark: str = "1 day"):
+                          watermark: str = "1 day", state_partitions: int | None = None):
     """Start the two streaming queries (late side table, counted deltas); returns them.
 
     Both use ``availableNow`` triggers: they process what has landed and
     stop, and a restart with the same checkpoint continues where they stopped.
+    The state is split into ``state_partitions`` partitions (default: the
+    cluster's parallelism); the number is fixed by the checkpoint at the
+    first start.
     """
     deliveries = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
                   .parquet(source_dir))
@@ -110,9 +113,15 @@ def start_monthly_poverty(spark: SparkSession, source_dir: str, schema: T.Struct
     ).withWatermark("fecha_carga", watermark)
     deltas = on_time.groupBy("persona_fact_sk").applyInPandasWithState(
         _latest_delivery, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    counted_q = (deltas.writeStream.format("parquet").outputMode("append")
-                 .option("path", f"{out_dir}/deltas").option("checkpointLocation", f"{checkpoint_dir}/deltas")
-                 .trigger(availableNow=True).start())
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        counted_q = (deltas.writeStream.format("parquet").outputMode("append")
+                     .option("path", f"{out_dir}/deltas").option("checkpointLocation", f"{checkpoint_dir}/deltas")
+                     .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return late_q, counted_q
 
 

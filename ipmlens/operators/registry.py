@@ -26,9 +26,9 @@ def normalised_feed(feed: DataFrame) -> DataFrame:
 def last_change_per_person(feed: DataFrame) -> DataFrame:
     """Per person, the change that comes last in (fecha_novedad, novedad_id) order.
 
-    Written as a max over a struct whose first fields are the order: a
-    hash-free aggregate that combines partial maxima on each map task, so a
-    person with very many changes costs one partial row per task.
+    Written as a max over a struct whose first fields are the order: an
+    aggregate that combines partial maxima on each map task, so a person with
+    very many changes costs one partial row per task.
     """
     order = F.struct("fecha_novedad", "novedad_id", "tipo_novedad", *PERSON_ATTRS)
     last = normalised_feed(feed).groupBy("persona_sk").agg(F.max(order).alias("_c"))
@@ -63,8 +63,12 @@ def person_history(dim: DataFrame, feed: DataFrame) -> DataFrame:
 
     Version 0 is the dimension row (valid from null); each ACTUALIZACION or
     INGRESO adds the next version; every version ends at the person's next
-    change of any type. Computed with a window per person over that person's
-    changes only.
+    change of any type.
+
+    A person's changes are split into day buckets so that no window holds
+    all changes of one person: a small per-person window over the buckets
+    gives each bucket its version offset and the time of the next bucket's
+    first change, and the row-level window runs per (person, day).
     """
     changes = normalised_feed(feed).select(
         "persona_sk", F.lit(1).alias("_kind"), "tipo_novedad", "fecha_novedad", "novedad_id",
@@ -73,22 +77,33 @@ def person_history(dim: DataFrame, feed: DataFrame) -> DataFrame:
         "persona_sk", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("tipo_novedad"),
         F.lit(None).cast("timestamp").alias("fecha_novedad"),
         F.lit(None).cast("long").alias("novedad_id"), *PERSON_ATTRS)
-    events = base.unionByName(changes)
-    w = Window.partitionBy("persona_sk").orderBy(
-        F.col("_kind").asc(), F.col("fecha_novedad").asc(), F.col("novedad_id").asc())
     adds = (F.col("_kind") == 1) & F.col("tipo_novedad").isin(CHANGE_UPDATE, CHANGE_INSERT)
-    running = Window.partitionBy("persona_sk").orderBy(
-        F.col("_kind").asc(), F.col("fecha_novedad").asc(), F.col("novedad_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = events.select(
+    events = base.unionByName(changes).withColumn(
+        "_bucket", F.when(F.col("_kind") == 0, F.lit(-1)).otherwise(F.unix_date(utc_day("fecha_novedad"))))
+    events = events.withColumn("_add", F.when(adds, 1).otherwise(0))
+
+    # One row per person and day with changes (plus the dimension row's bucket).
+    buckets = events.groupBy("persona_sk", "_bucket").agg(
+        F.sum("_add").alias("_bucket_adds"), F.min("fecha_novedad").alias("_first"))
+    per_person = Window.partitionBy("persona_sk").orderBy("_bucket")
+    buckets = buckets.select(
+        "persona_sk", "_bucket",
+        F.coalesce(F.sum("_bucket_adds").over(
+            per_person.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(per_person).alias("_next_first"))
+
+    order = [F.col("_kind").asc(), F.col("fecha_novedad").asc(), F.col("novedad_id").asc()]
+    in_bucket = Window.partitionBy("persona_sk", "_bucket").orderBy(*order)
+    ev = events.join(buckets, ["persona_sk", "_bucket"]).select(
         "*",
-        F.lead("fecha_novedad").over(w).alias("valid_to"),
-        F.sum(F.when(adds, 1).otherwise(0)).over(running).alias("_adds"),
+        F.coalesce(F.lead("fecha_novedad").over(in_bucket), F.col("_next_first")).alias("valid_to"),
+        (F.col("_offset") + F.sum("_add").over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_version"),
     )
     versions = ev.where((F.col("_kind") == 0) | adds)
     return versions.select(
         "persona_sk",
-        F.col("_adds").cast("int").alias("version"),
+        F.col("_version").cast("int").alias("version"),
         *PERSON_ATTRS,
         F.col("fecha_novedad").alias("valid_from"),
         "valid_to",

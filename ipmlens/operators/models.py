@@ -222,10 +222,20 @@ def regression_metrics(pred: DataFrame, label: str, prediction: str) -> DataFram
 # ------------------------------------------------------------------ ridge
 
 def fit_ridge(train: DataFrame, zcols: Sequence[str], reg: float = 0.1, max_iter: int = 20):
-    """L2-regularised least squares of the score on z-scored flags (normal equations)."""
-    lr = LinearRegression(featuresCol="features", labelCol=SCORE, regParam=reg, elasticNetParam=0.0,
-                          maxIter=max_iter, solver="normal", standardization=True)
-    return lr.fit(_features(train, zcols).withColumn(SCORE, F.col(SCORE).cast("double")))
+    """L2-regularised least squares of the score on z-scored flags (normal equations).
+
+    The solver reads its input more than once (summary statistics, then the
+    normal equations), so the narrow (features, label) frame is persisted for
+    the fit and released after it.
+    """
+    feats = _features(train, zcols).select(
+        "features", F.col(SCORE).cast("double").alias(SCORE)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = LinearRegression(featuresCol="features", labelCol=SCORE, regParam=reg, elasticNetParam=0.0,
+                              maxIter=max_iter, solver="normal", standardization=True)
+        return lr.fit(feats)
+    finally:
+        feats.unpersist()
 
 
 def ridge_predictions(model, test: DataFrame, zcols: Sequence[str]) -> DataFrame:

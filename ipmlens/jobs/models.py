@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipmlens.operators import models
 from ipmlens.operators.prepare import indicator_pattern, usable_records
-from ipmlens.plans.star import bounded_broadcast, current_records
+from ipmlens.plans.star import bounded_broadcast, current_records, load_star
 from ipmlens.session import checkpoint_root, work_dir
 from ipmlens.sources.json_report import json_report_scan, json_report_sink
 from ipmlens.sources.tables import read_table
@@ -188,6 +188,17 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
     cost = labelled.agg(F.sum(F.col("weight") * F.col("dist2")).alias("value")).select(
         F.lit("kmeans").alias("model"), F.lit("cost").alias("metric"), F.lit(None).cast("string").alias("item"),
         "value")
+    # Fitted segments against the official groups: the pattern -> segment map
+    # (at most 2**15 rows) is broadcast to the records, then joined to the
+    # (row-checked) class dimension.
+    star = load_star(spark, base_dir)
+    mapping = bounded_broadcast(labelled.select("pattern", "cluster"), models.MAX_PATTERNS, models.MAX_PATTERNS)
+    segmented = usable.select("clasificacion_sk", indicator_pattern().alias("pattern")).join(mapping, "pattern")
+    groups = segmented.join(star.join_side("clasificacion", ["grupo_desc"]), "clasificacion_sk", "left")
+    group_rows = groups.groupBy("cluster", "grupo_desc").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+        F.lit("kmeans").alias("model"), F.lit("group_count").alias("metric"),
+        F.concat_ws("|", F.col("cluster").cast("string"), F.coalesce("grupo_desc", F.lit(""))).alias("item"),
+        "value")
     forest, test = _forest(spark, base_dir)
     pred = models.forest_predictions(forest, test).join(test.select(RECORD_KEY, POOR_FLAG), RECORD_KEY)
     cm = models.classification_metrics(pred.select(F.col(POOR_FLAG).alias("label"), "prediction"))
@@ -204,7 +215,7 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("ridge").alias("model"), F.lit("coefficient").alias("metric"), F.col("term").alias("item"),
         F.col("coef").alias("value"))
     out = km_rows
-    for part in (cost, cm_rows, imp, rm_rows, coef):
+    for part in (cost, group_rows, cm_rows, imp, rm_rows, coef):
         out = out.unionByName(part)
     return out
 

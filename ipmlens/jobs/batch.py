@@ -38,15 +38,17 @@ def poverty_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
 def poverty_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     """People, mean score and rate per education level (unmatched persons form a null group)."""
     star = load_star(spark, base_dir)
-    recs = star.left_records(["persona"], {"persona": ["nivel_educativo"]})
-    return profiles.poverty_by_education(recs)
+    persons = star.persona.select("persona_sk", "nivel_educativo")
+    return profiles.person_profile(star.records(), persons, ["nivel_educativo"],
+                                   columns=("people", "avg_score", "rate"))
 
 
 def activity_by_pension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per economic activity and pension status, missing values kept."""
     star = load_star(spark, base_dir)
-    recs = star.left_records(["persona"], {"persona": ["actividad_economica", "cotiza_pension"]})
-    return profiles.activity_by_pension(recs)
+    persons = star.persona.select("persona_sk", "actividad_economica", "cotiza_pension")
+    return profiles.person_profile(star.records(), persons, ["actividad_economica", "cotiza_pension"],
+                                   columns=("people",))
 
 
 def poverty_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,15 +68,17 @@ def top_municipalities(spark: SparkSession, base_dir: str) -> DataFrame:
 def poverty_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile per age band derived from the person's age (null band kept)."""
     star = load_star(spark, base_dir)
-    recs = star.left_records(["persona"], {"persona": ["edad"]})
-    return profiles.poverty_profile(recs.withColumn("age_band", age_band("edad")), ["age_band"])
+    persons = star.persona.select("persona_sk", age_band("edad").alias("age_band"))
+    return profiles.person_profile(star.records(), persons, ["age_band"])
 
 
 def poverty_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile per sex with spelling variants merged (null or unmatched kept as null)."""
+    from ipmlens.functions.columns import capitalized
+
     star = load_star(spark, base_dir)
-    recs = star.left_records(["persona"], {"persona": ["sexo"]})
-    return profiles.poverty_by_sex(recs)
+    persons = star.persona.select("persona_sk", capitalized("sexo").alias("sexo"))
+    return profiles.person_profile(star.records(), persons, ["sexo"])
 
 
 def derive_person_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -179,7 +179,7 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flat rows (model, metric, item, value) of the three fitted models."""
     usable, labelled = _segmentation(spark, base_dir)
     km = labelled.groupBy("cluster").agg(F.sum("weight").alias("size"),
-                                         (F.sum("score_sum") / F.sum("score_n")).alias("mean_score"))
+                                         F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("mean_score"))
     km_rows = km.select(F.lit("kmeans").alias("model"), F.lit("size").alias("metric"),
                         F.col("cluster").cast("string").alias("item"), F.col("size").cast("double").alias("value")
                         ).unionByName(km.select(F.lit("kmeans"), F.lit("mean_score"),

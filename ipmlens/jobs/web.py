@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from ipmlens.functions.columns import (
     capitalized, mean_half_up, pct_half_up, rate_band, severity_level, spanish_sort_key,
-    split_group_label, valid_flag,
+    split_group_label,
 )
 from ipmlens.functions.text import normalised_answer
 from ipmlens.operators import crosstabs, explore, indicators, profiles, stats
-from ipmlens.plans.star import Star, bounded_broadcast, load_star
+from ipmlens.plans.star import Star, load_star
 from ipmlens.spec import (
     EDUCATION_INDICATORS, GROUP_A, HOUSING_INDICATORS, INDICATORS, PLACEHOLDER_MUNICIPALITY, RURAL,
     URBAN,
@@ -284,7 +284,7 @@ def municipality_profile_of(star: Star) -> DataFrame:
     # Ties go to the smaller label in byte order.
     totals = cells.groupBy("municipio_sk").agg(
         F.sum("n").alias("people"), F.sum("poor").alias("poor"),
-        (F.sum("score_sum") / F.sum("score_n")).alias("_mean"),
+        F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("_mean"),
         F.min_by("zona_desc", F.struct((-F.col("_zone_n")).alias("k"), F.col("zona_desc").alias("v")))
         .alias("main_zone"),
         F.min_by("grupo_desc", F.struct((-F.col("_group_n")).alias("k"), F.col("grupo_desc").alias("v")))

@@ -27,9 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ipmlens.functions.columns import pct_half_up
 from ipmlens.operators.prepare import indicator_pattern
 from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY, SCORE
 
@@ -122,7 +120,7 @@ def weighted_kmeans(patterns: DataFrame, stats: dict[str, tuple[float, float]],
 def relabel_by_score(assigned: DataFrame, k: int) -> DataFrame:
     """Map raw cluster ids to 0..k-1 by ascending mean member score, ties by size descending."""
     per = assigned.groupBy("_raw").agg(
-        (F.sum("score_sum") / F.sum("score_n")).alias("_mean"), F.sum("weight").alias("_size"))
+        F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("_mean"), F.sum("weight").alias("_size"))
     # One row per cluster: the numbering window runs over k rows.
     w = Window.orderBy(F.col("_mean").asc_nulls_last(), F.col("_size").desc(), F.col("_raw").asc())
     labels = per.select("_raw", (F.row_number().over(w) - 1).cast("int").alias("cluster"))
@@ -213,9 +211,9 @@ def regression_metrics(pred: DataFrame, label: str, prediction: str) -> DataFram
         F.sum(F.col(label)).alias("sy"), F.sum(F.col(label) * F.col(label)).alias("syy"))
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     return stats.select(
-        F.round(F.sqrt(F.col("sse") / F.col("n")), 4).alias("rmse"),
-        F.round(F.lit(1.0) - F.col("sse") / sst, 4).alias("r2"),
-        F.round(F.col("sae") / F.col("n"), 4).alias("mae"),
+        F.round(F.sqrt(F.try_divide(F.col("sse"), F.col("n"))), 4).alias("rmse"),
+        F.round(F.lit(1.0) - F.try_divide(F.col("sse"), sst), 4).alias("r2"),
+        F.round(F.try_divide(F.col("sae"), F.col("n")), 4).alias("mae"),
     )
 
 
@@ -287,5 +285,4 @@ def top_share(importances: DataFrame, n: int) -> DataFrame:
 __all__ = ["fit_standardizer", "standardized", "is_train", "pattern_table", "weighted_kmeans",
            "relabel_by_score", "select_k", "fit_forest", "forest_predictions", "importances_frame",
            "classification_metrics", "regression_metrics", "fit_ridge", "ridge_predictions",
-           "coefficients_frame", "pca_fit", "pca_project", "top_share", "pct_half_up", "MAX_PATTERNS",
-           "T"]
+           "coefficients_frame", "pca_fit", "pca_project", "top_share", "random_split", "MAX_PATTERNS"]

@@ -109,3 +109,36 @@ def top_municipalities(records: DataFrame, k: int = 10) -> DataFrame:
              F.col("nom_departamento").asc_nulls_last()]
     return ranked_top(prof, order, k).select(
         "rank", "nom_municipio", "nom_departamento", "people", "avg_score", "rate")
+
+
+def person_profile(records: DataFrame, persons: DataFrame, keys: Sequence[str | Column],
+                   rate_form: str = RATIO, rate_digits: int = 2,
+                   columns: Sequence[str] = ("people", "poor", "avg_score", "rate")) -> DataFrame:
+    """``poverty_profile`` over person attributes, aggregating records per person first.
+
+    Records are summed per ``persona_sk`` (partial sums combined on each map
+    task), so the join with the person dimension moves one row per person
+    instead of one per record, and a person with very many records costs
+    one partial row per task: the join has no hot key. Records whose person
+    is missing from the dimension keep null attributes (a left join).
+    ``keys`` are expressions over the person columns.
+    """
+    per_person = records.groupBy("persona_sk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(POOR_FLAG).alias("_poor"),
+        F.count(POOR_FLAG).alias("_poor_n"),
+        F.sum(SCORE).alias("_score"),
+        F.count(SCORE).alias("_score_n"),
+    )
+    joined = per_person.join(persons, "persona_sk", "left")
+    agg = joined.groupBy(*keys).agg(
+        F.sum("_n").alias("people"),
+        F.sum("_poor").cast("long").alias("poor"),
+        F.sum("_poor_n").alias("_poor_n"),
+        F.try_divide(F.sum("_score"), F.sum("_score_n")).alias("_mean"),
+    )
+    den = F.col("people") if rate_form == RATIO else F.col("_poor_n")
+    out = agg.select("*", F.round("_mean", 2).alias("avg_score"),
+                     pct_half_up(F.col("poor"), den, rate_digits).alias("rate"))
+    names = [k if isinstance(k, str) else out.columns[i] for i, k in enumerate(keys)]
+    return out.select(*names, *columns)

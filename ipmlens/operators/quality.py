@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.plans.star import DIMENSIONS, Star, bounded_broadcast
+from ipmlens.plans.star import Star, bounded_broadcast
 from ipmlens.spec import INDICATORS
 
 FACT_FOREIGN_KEYS = ("municipio_sk", "persona_sk", "clasificacion_sk", "zona_sk", "tiempo_sk")
@@ -156,4 +156,4 @@ def fact_failures(star: Star) -> tuple[DataFrame, DataFrame]:
     return failure_rows(checked), checked.where(F.size("_reasons") == 0).drop("_reasons")
 
 
-__all__ = ["quality_report", "checked_fact", "failure_rows", "fact_failures", "DIMENSIONS"]
+__all__ = ["quality_report", "checked_fact", "failure_rows", "fact_failures"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipmlens.functions.columns import utc_day
-from ipmlens.spec import CHANGE_DELETE, CHANGE_INSERT, CHANGE_UPDATE
+from ipmlens.spec import CHANGE_INSERT, CHANGE_UPDATE
 
 PERSON_ATTRS = ("sexo", "edad", "alfabetismo", "nivel_educativo", "cotiza_pension", "actividad_economica")
 
@@ -121,4 +121,4 @@ def daily_change_counts(feed: DataFrame) -> DataFrame:
 
 
 __all__ = ["apply_changes", "person_history", "daily_change_counts", "last_change_per_person",
-           "normalised_feed", "PERSON_ATTRS", "CHANGE_DELETE"]
+           "normalised_feed", "PERSON_ATTRS"]

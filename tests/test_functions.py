@@ -24,6 +24,7 @@ def test_half_up_and_half_even_differ_at_the_half(spark):
 
 
 def test_rate_forms_differ_when_flags_are_null(spark):
+    # Made-up records.
     recs = spark.createDataFrame([("g", 1, 1.0), ("g", 0, 2.0), ("g", None, None)],
                                  "k string, es_pobre_ipm int, ipm_score double")
     ratio = profiles.poverty_profile(recs, ["k"]).first()

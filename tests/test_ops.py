@@ -16,6 +16,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def _feed(spark, rows):
+    # Made-up change-feed rows for the tests.
     cols = ("novedad_id", "persona_sk", "tipo_novedad", "sexo", "edad", "alfabetismo", "nivel_educativo",
             "cotiza_pension", "actividad_economica", "fecha_novedad", "fecha_carga")
     full = [(nid, p, t, s, e, "Sí", "Primaria", None, "Empleado", T0 + dt.timedelta(days=d),
@@ -24,6 +25,7 @@ def _feed(spark, rows):
 
 
 def _dim(spark, rows):
+    # Made-up person rows for the tests.
     return spark.createDataFrame(
         [(p, s, e, None, "Sí", "Primaria", "Cotiza", "Empleado") for p, s, e in rows], SCHEMAS["dim_persona"])
 

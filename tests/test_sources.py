@@ -13,6 +13,7 @@ from ipmlens.sources.json_report import json_report_scan, json_report_sink, nest
 
 
 def test_csv_with_bom_empty_field_and_na(spark):
+    # A made-up zone table with a byte-order mark, an empty field and the text NA.
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "dim_zona.csv"), "w", encoding="utf-8") as fh:
         fh.write("\ufeffzona_sk,zona_cod,zona_desc,tipo\n1,1,Cabecera urbana,Urbano\n2,,NA,Rural\n")
@@ -25,6 +26,7 @@ def test_csv_with_bom_empty_field_and_na(spark):
 
 
 def test_json_bundle_keeps_accents_and_nulls(spark):
+    # Made-up report rows with accents, a null and a NaN.
     df = spark.createDataFrame([("by_zone", "Centro poblado / rural", None, 3, float("nan")),
                                 ("by_zone", "Ñame – Tolú", "x", 1, 2.5)],
                                "report string, key1 string, key2 string, people long, rate double")

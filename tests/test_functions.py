@@ -70,9 +70,9 @@ def test_gap_text(spark):
 
 def test_literacy_spellings_merge(spark):
     # Made-up answers: a composed and a decomposed accent, upper case, and 'Si' without accent.
-    df = spark.createDataFrame([("Sí",), ("Sí",), (" SÍ ",), ("Si",)], "a string")
+    df = spark.createDataFrame([("S\u00ed",), ("Si\u0301",), (" S\u00cd ",), ("Si",)], "a string")
     got = [r[0] for r in df.select(normalised_answer("a")).collect()]
-    assert got == ["SÍ", "SÍ", "SÍ", "SI"]
+    assert got == ["S\u00cd", "S\u00cd", "S\u00cd", "SI"]
 
 
 def test_late_delivery_boundary(spark):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import age_band, pct_half_up, mean_half_up
+from ipmlens.functions.columns import age_band, pct_half_up
 from ipmlens.operators import profiles
 from ipmlens.plans.star import load_star
 
@@ -107,23 +107,13 @@ def kmeans_group_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per stored segment and official group, in long form (null group kept)."""
     star = load_star(spark, base_dir)
     recs = star.left_records(["clasificacion"], {"clasificacion": ["grupo_desc"]})
-    return (recs.where(F.col("cluster_kmeans").isNotNull())
-            .groupBy(F.col("cluster_kmeans").alias("cluster"), "grupo_desc")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return profiles.segment_group_counts(recs, "cluster_kmeans")
 
 
 def kmeans_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stored segment: size, mean score, share poor and means of I1..I5."""
-    from ipmlens.functions.columns import valid_flag
-
     star = load_star(spark, base_dir)
-    recs = star.records().where(F.col("cluster_kmeans").isNotNull())
-    return recs.groupBy(F.col("cluster_kmeans").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n"),
-        mean_half_up("ipm_score", 2).alias("mean_score"),
-        pct_half_up(F.sum("es_pobre_ipm"), F.count("es_pobre_ipm"), 2).alias("pct_poor"),
-        *[F.round(F.avg(valid_flag(f"I{j}")), 3).alias(f"avg_I{j}") for j in range(1, 6)],
-    )
+    return profiles.segment_profile(star.records(), "cluster_kmeans")
 
 
 def municipality_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:

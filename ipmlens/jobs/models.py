@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipmlens.operators import models
+from ipmlens.operators import models, profiles
 from ipmlens.operators.prepare import indicator_pattern, usable_records
 from ipmlens.plans.star import bounded_broadcast, current_records, load_star
 from ipmlens.session import checkpoint_root, work_dir
@@ -195,7 +195,8 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
     mapping = bounded_broadcast(labelled.select("pattern", "cluster"), models.MAX_PATTERNS, models.MAX_PATTERNS)
     segmented = usable.select("clasificacion_sk", indicator_pattern().alias("pattern")).join(mapping, "pattern")
     groups = segmented.join(star.join_side("clasificacion", ["grupo_desc"]), "clasificacion_sk", "left")
-    group_rows = groups.groupBy("cluster", "grupo_desc").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+    group_rows = profiles.segment_group_counts(groups, "cluster").withColumn(
+        "value", F.col("n").cast("double")).select(
         F.lit("kmeans").alias("model"), F.lit("group_count").alias("metric"),
         F.concat_ws("|", F.col("cluster").cast("string"), F.coalesce("grupo_desc", F.lit(""))).alias("item"),
         "value")

@@ -142,3 +142,25 @@ def person_profile(records: DataFrame, persons: DataFrame, keys: Sequence[str |
                      pct_half_up(F.col("poor"), den, rate_digits).alias("rate"))
     names = [k if isinstance(k, str) else out.columns[i] for i, k in enumerate(keys)]
     return out.select(*names, *columns)
+
+
+def segment_profile(records: DataFrame, segment_col: str, indicators: Sequence[str] = ("I1", "I2", "I3", "I4", "I5"),
+                    digits: int = 3) -> DataFrame:
+    """Per segment (stored or fitted): size, mean score, share poor (2 dp) and mean of the
+    given indicators (stray flag values ignored); null segments are left out."""
+    from ipmlens.functions.columns import valid_flag
+
+    recs = records.where(F.col(segment_col).isNotNull())
+    return recs.groupBy(F.col(segment_col).alias("cluster")).agg(
+        F.count(F.lit(1)).alias("n"),
+        mean_half_up(SCORE, 2).alias("mean_score"),
+        pct_half_up(F.sum(POOR_FLAG), F.count(POOR_FLAG), 2).alias("pct_poor"),
+        *[F.round(F.avg(valid_flag(c)), digits).alias(f"avg_{c}") for c in indicators],
+    )
+
+
+def segment_group_counts(records: DataFrame, segment_col: str, group_col: str = "grupo_desc") -> DataFrame:
+    """Records per segment and official group that occur (null group kept, null segment left out)."""
+    return (records.where(F.col(segment_col).isNotNull())
+            .groupBy(F.col(segment_col).alias("cluster"), group_col)
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -6,12 +6,16 @@ returns a lazy ``DataFrame``; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import age_band, pct_half_up
+from ipmlens.functions.columns import age_band, capitalized, pct_half_up
 from ipmlens.operators import profiles
+from ipmlens.operators.prepare import derive_person_columns as derive
 from ipmlens.plans.star import load_star
+from ipmlens.session import work_dir
+from ipmlens.sources.json_report import json_report_scan, json_report_sink, nest_records
+from ipmlens.spec import GROUP_A, GROUP_B, RURAL, URBAN
 
 
 def poverty_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +78,6 @@ def poverty_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def poverty_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile per sex with spelling variants merged (null or unmatched kept as null)."""
-    from ipmlens.functions.columns import capitalized
-
     star = load_star(spark, base_dir)
     persons = star.persona.select("persona_sk", capitalized("sexo").alias("sexo"))
     return profiles.person_profile(star.records(), persons, ["sexo"])
@@ -83,8 +85,6 @@ def poverty_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_person_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current record with its age band and a poor / not-poor label."""
-    from ipmlens.operators.prepare import derive_person_columns as derive
-
     star = load_star(spark, base_dir)
     recs = star.left_records(["persona"], {"persona": ["edad"]})
     return derive(recs).select("persona_fact_sk", "edad", "age_band", "estado_pobreza")
@@ -92,8 +92,6 @@ def derive_person_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliced_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department profile restricted to rural zones and groups A and B."""
-    from ipmlens.spec import GROUP_A, GROUP_B, RURAL
-
     star = load_star(spark, base_dir)
     recs = star.left_records(
         ["municipio", "clasificacion", "zona"],
@@ -118,8 +116,6 @@ def kmeans_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def municipality_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate per municipality and year, with the change from its previous year present."""
-    from pyspark.sql import Window
-
     star = load_star(spark, base_dir)
     recs = (star.records()
             .join(star.join_side("municipio", []), "municipio_sk", "inner")
@@ -135,8 +131,6 @@ def municipality_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Urban and rural poverty rate per year and the rural-minus-urban gap."""
-    from ipmlens.spec import RURAL, URBAN
-
     star = load_star(spark, base_dir)
     recs = (star.records()
             .join(star.join_side("zona", ["tipo"]), "zona_sk", "inner")
@@ -175,8 +169,6 @@ def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
     sets: the wide records are read once, expanded per grouping set inside
     the map stage and combined before the shuffle.
     """
-    from pyspark.sql import Window
-
     names = list(BUNDLE_REPORTS)
     keys = sorted({c for cols in BUNDLE_REPORTS.values() for c in cols})
     rec = records.withColumn("anio", F.col("anio").cast("string"))
@@ -218,9 +210,6 @@ def bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch job: seven poverty reports written as one UTF-8 JSON bundle; returns the saved rows."""
-    from ipmlens.session import work_dir
-    from ipmlens.sources.json_report import json_report_scan, json_report_sink
-
     bundle = report_bundle(bundle_records(spark, base_dir))
     path = f"{work_dir(spark, 'batch_report_bundle')}/bundle"
     json_report_sink(bundle.coalesce(1), path)
@@ -230,8 +219,6 @@ def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_nest_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The zone report nested into one row of ordered records, as the JSON bundle stores it."""
-    from ipmlens.sources.json_report import nest_records
-
     zones = poverty_by_zone(spark, base_dir)
     return nest_records(zones, "by_zone", ["zona_desc", "people", "poor", "avg_score", "rate"],
                         [("rate", False, True), ("zona_desc", True, True)])

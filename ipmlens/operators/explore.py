@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import col_of, spanish_sort_key
+from ipmlens.functions.columns import col_of, rate_band, spanish_sort_key
 
 SORT_MODES = ("rate_desc", "rate_asc", "name", "population")
 
@@ -100,8 +100,6 @@ def name_search(df: DataFrame, col: str, text: str) -> DataFrame:
 
 def rate_band_filter(df: DataFrame, col: str, band: str | None) -> DataFrame:
     """Rows in one filter band of ``col`` (high > 80, medium 50..80, low < 50); None keeps all."""
-    from ipmlens.functions.columns import rate_band
-
     if band is None:
         return df
     return df.where(rate_band(col) == band)

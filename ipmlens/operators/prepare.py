@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import age_band, valid_flag
+from ipmlens.functions.columns import age_band, capitalized, valid_flag
 from ipmlens.spec import INDICATORS, NOT_POOR_LABEL, POOR_FLAG, POOR_LABEL
 
 
@@ -23,8 +23,6 @@ def derive_person_columns(records: DataFrame, age_col: str = "edad") -> DataFram
 def population_pyramid(persons: DataFrame, by: str = "age_band") -> DataFrame:
     """Persons by normalised sex and either age band (from ``edad``) or another column
     such as ``nivel_educativo``; persons without sex or without the second value are left out."""
-    from ipmlens.functions.columns import capitalized
-
     second = age_band("edad") if by == "age_band" else F.col(by)
     p = persons.select(capitalized("sexo").alias("sexo"), second.alias(by))
     return p.where(F.col("sexo").isNotNull() & F.col(by).isNotNull()).groupBy("sexo", by).agg(

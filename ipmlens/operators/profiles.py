@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ipmlens.functions.columns import capitalized, mean_half_up, pct_half_up
+from ipmlens.functions.columns import capitalized, mean_half_up, pct_half_up, valid_flag
 from ipmlens.spec import POOR_FLAG, SCORE
 
 RATIO = "ratio"  # poor * 100 / records
@@ -148,8 +148,6 @@ def segment_profile(records: DataFrame, segment_col: str, indicators: Sequence[s
                     digits: int = 3) -> DataFrame:
     """Per segment (stored or fitted): size, mean score, share poor (2 dp) and mean of the
     given indicators (stray flag values ignored); null segments are left out."""
-    from ipmlens.functions.columns import valid_flag
-
     recs = records.where(F.col(segment_col).isNotNull())
     return recs.groupBy(F.col(segment_col).alias("cluster")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -169,3 +169,25 @@ def test_reports_from_a_materialised_current_fact(spark, sf001):
     a = profiles.poverty_by_zone(raw.left_records(["zona"], {"zona": ["zona_desc"]}))
     b = profiles.poverty_by_zone(mat.left_records(["zona"], {"zona": ["zona_desc"]}))
     assert normalised(a.collect()) == normalised(b.collect())
+
+
+def test_merge_on_read_person_state(spark):
+    from ipmlens.streaming import person_upsert
+
+    dim = _dim(spark, [(1, "Mujer", 30), (2, "Hombre", 40)])
+    first = _feed(spark, [(10, 1, "ACTUALIZACION", "Mujer", 31, 5, 1), (11, 2, "RETIRO", None, None, 4, 1)])
+    # The second batch arrives later: an older change for person 1 and an
+    # older update for the removed person 2; neither may win.
+    second = _feed(spark, [(9, 1, "ACTUALIZACION", "Mujer", 99, 3, 30), (8, 2, "ACTUALIZACION", "Hombre", 41, 2, 30),
+                           (12, 3, "INGRESO", "Mujer", 5, 6, 1)])
+    base = person_upsert._initial_state(dim)
+    step1 = person_upsert.merge_changes(base, first)
+    step2 = person_upsert.merge_changes(step1, second)
+    rows = {r.persona_sk: (r.edad, r._deleted) for r in step2.collect()}
+    assert rows == {1: (31, False), 2: (None, True), 3: (5, False)}
+    # Merging all change rows at once (as a reader does) gives the same state.
+    together = person_upsert.latest_state(base.unionByName(person_upsert.change_rows(first))
+                                          .unionByName(person_upsert.change_rows(second)))
+    assert normalised(together.collect()) == normalised(step2.collect())
+    whole = registry.apply_changes(dim, first.unionByName(second))
+    assert {r.persona_sk: r.edad for r in whole.collect()} == {1: 31, 3: 5}

@@ -12,11 +12,14 @@ a committed day is never applied again.
 
 Days are applied in order in batches of whole months, one Spark job per
 batch, so years of deliveries take a handful of jobs and the table holds one
-folder per month instead of one per day.
+folder per month instead of one per day. ``compact_target`` writes the merged
+result as a snapshot, after which reads merge only the later months.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,13 +87,60 @@ def apply_load_days(spark: SparkSession, deliveries: DataFrame, target: str,
     return applied
 
 
+_SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("path", T.StringType())])
+
+
+def _snapshot_log_path(target: str) -> str:
+    return f"{target}/_snapshots_log"
+
+
+def _last_snapshot(spark: SparkSession, target: str):
+    try:
+        log = spark.read.schema(_SNAPSHOT_LOG_SCHEMA).parquet(_snapshot_log_path(target))
+    except Exception as err:  # no snapshot written yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    rows = log.orderBy(F.col("batch").desc()).limit(1).collect()
+    return rows[0] if rows else None
+
+
+def _target_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [
+        T.StructField("load_day", T.DateType()), T.StructField("load_month", T.IntegerType())])
+
+
 def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The target after all committed days: per record the latest delivery, with its load day."""
-    days = committed_days(spark, target).select("load_day")
-    data = spark.read.schema(T.StructType(schema.fields + [
-        T.StructField("load_day", T.DateType()), T.StructField("load_month", T.IntegerType())])) \
-        .parquet(_data_path(target))
+    """The target after all committed days: per record the latest delivery, with its load day.
+
+    Reads the last compacted snapshot, if any, plus the month partitions of
+    the days committed after it.
+    """
+    log = committed_days(spark, target)
+    snapshot = _last_snapshot(spark, target)
+    if snapshot is not None:
+        log = log.where(F.col("batch") > F.lit(snapshot["batch"]))
+    days = log.select("load_day")
+    data = spark.read.schema(_target_schema(schema)).parquet(_data_path(target))
     # The commit log has one row per applied calendar day.
     data = data.join(F.broadcast(days), "load_day", "left_semi")
     cols = [*schema.fieldNames(), "load_day"]
+    if snapshot is not None:
+        base = spark.read.schema(T.StructType(schema.fields + [T.StructField("load_day", T.DateType())])) \
+            .parquet(snapshot["path"])
+        data = data.select(*cols).unionByName(base.select(*cols))
     return latest_per_key(data, RECORD_KEY, LOAD_TS).select(*cols)
+
+
+def compact_target(spark: SparkSession, target: str, schema: T.StructType) -> str:
+    """Write the current target (one row per record) as a snapshot and record it.
+
+    Later reads start from the snapshot and merge only the days committed
+    after it. Older folders are kept; nothing is deleted.
+    """
+    batch = committed_days(spark, target).agg(F.max("batch")).collect()[0][0] or 0
+    path = f"{target}/_snapshots/b{batch:08d}-{uuid.uuid4().hex[:8]}"
+    read_target(spark, target, schema).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(batch, path)], _SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(
+        _snapshot_log_path(target))
+    return path

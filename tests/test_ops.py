@@ -191,3 +191,16 @@ def test_merge_on_read_person_state(spark):
     assert normalised(together.collect()) == normalised(step2.collect())
     whole = registry.apply_changes(dim, first.unionByName(second))
     assert {r.persona_sk: r.edad for r in whole.collect()} == {1: 31, 3: 5}
+
+
+def test_incremental_load_compaction_keeps_the_result(spark, sf0001):
+    fact = read_table(spark, sf0001, "fact_caracteristicas")
+    target = work_dir(spark, "test-compaction")
+    loads.apply_load_days(spark, fact, target, months_per_batch=4, stop_after_batches=3)
+    loads.compact_target(spark, target, SCHEMAS["fact_caracteristicas"])
+    loads.apply_load_days(spark, fact, target, months_per_batch=4)
+    got = loads.read_target(spark, target, SCHEMAS["fact_caracteristicas"])
+    assert normalised(got.drop("load_day").collect()) == normalised(current_records(fact).collect())
+    loads.compact_target(spark, target, SCHEMAS["fact_caracteristicas"])
+    again = loads.read_target(spark, target, SCHEMAS["fact_caracteristicas"])
+    assert normalised(again.collect()) == normalised(got.collect())

@@ -77,8 +77,14 @@ def current_records(fact: DataFrame) -> DataFrame:
     return latest_per_key(fact, RECORD_KEY, LOAD_TS)
 
 
-def dedupe_dimension(dim: DataFrame, key: str) -> DataFrame:
-    """One row per key of a dimension whose repeated keys are identical copies."""
+def dedupe_dimension(dim: DataFrame, key: str, order_col: str | None = None) -> DataFrame:
+    """One row per key of a dimension.
+
+    With ``order_col`` the row with its greatest value wins; without it the
+    repeated keys must be identical copies, and any copy is kept.
+    """
+    if order_col is not None:
+        return latest_per_key(dim, key, order_col)
     return dim.dropDuplicates([key])
 
 

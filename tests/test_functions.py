@@ -101,3 +101,12 @@ def test_zero_filled_grid_and_majority(spark):
     counts = spark.createDataFrame([(1, "B", 3), (1, "A", 3), (2, "C", 1)], "k int, v string, n long")
     maj = {r.k: r.v for r in crosstabs.majority_value(counts, ["k"], "v", "n").collect()}
     assert maj == {1: "A", 2: "C"}
+
+
+def test_dimension_dedupe_by_explicit_order(spark):
+    from ipmlens.plans.star import dedupe_dimension
+
+    # Made-up dimension rows: key 1 appears twice with different versions.
+    df = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1), (2, "c", 1)], "k int, v string, o int")
+    assert sorted(tuple(r) for r in dedupe_dimension(df, "k", "o").collect()) == [(1, "b", 2), (2, "c", 1)]
+    assert dedupe_dimension(df.where("k = 2"), "k").count() == 1

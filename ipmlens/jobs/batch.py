@@ -199,7 +199,7 @@ def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
     return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= top_k)).select(*BUNDLE_COLUMNS)
 
 
-def bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def _bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
     star = load_star(spark, base_dir)
     return star.left_records(
         ["municipio", "persona", "clasificacion", "zona", "tiempo"],
@@ -210,7 +210,7 @@ def bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch job: seven poverty reports written as one UTF-8 JSON bundle; returns the saved rows."""
-    bundle = report_bundle(bundle_records(spark, base_dir))
+    bundle = report_bundle(_bundle_records(spark, base_dir))
     path = f"{work_dir(spark, 'batch_report_bundle')}/bundle"
     json_report_sink(bundle.coalesce(1), path)
     schema = spark.createDataFrame([], BUNDLE_SCHEMA).schema

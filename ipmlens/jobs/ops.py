@@ -212,7 +212,7 @@ WIDE_COLUMNS = ("persona_fact_sk", "persona_sk", "municipio_sk", "nom_municipio"
                 "cluster_kmeans")
 
 
-def wide_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def _wide_records(spark: SparkSession, base_dir: str) -> DataFrame:
     star = load_star(spark, base_dir)
     wide = star.left_records(
         ["municipio", "persona", "clasificacion", "zona", "tiempo"],
@@ -226,7 +226,7 @@ def wide_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def wide_table_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the joined person-record table partitioned by year (null year in its own partition)."""
-    wide = wide_records(spark, base_dir)
+    wide = _wide_records(spark, base_dir)
     path = f"{work_dir(spark, 'wide_table')}/wide"
     wide.repartition("anio").write.mode("errorifexists").partitionBy("anio").parquet(path)
     return spark.read.parquet(path).select(*WIDE_COLUMNS, *INDICATORS)

@@ -204,3 +204,17 @@ def test_incremental_load_compaction_keeps_the_result(spark, sf0001):
     loads.compact_target(spark, target, SCHEMAS["fact_caracteristicas"])
     again = loads.read_target(spark, target, SCHEMAS["fact_caracteristicas"])
     assert normalised(again.collect()) == normalised(got.collect())
+
+
+@pytest.mark.parametrize("name", ["late_arrival_report", "change_feed_daily_counts"])
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    from ipmlens.jobs.sql import reference_sql
+    from tests.compare import assert_same_rows, duckdb_over
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        rows = getattr(ops, name)(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(rows, duckdb_over(sf001).execute(reference_sql()[name]).fetchall())

@@ -42,6 +42,8 @@ def separator_table(separators: bytes) -> np.ndarray:
 
 
 _WHITE = separator_table(WHITE_SPACE)
+#: Everything in ASCII that is neither a letter nor a digit.
+PUNCTUATION = separator_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,11 +100,18 @@ def split_words(texts: pa.Array, separators: np.ndarray = _WHITE) -> Words:
     first = np.searchsorted(starts, offsets)
     if len(starts) == 0:
         return Words(np.zeros(0, np.uint64), starts, ends, first, data)
+    return Words(span_hashes(data, starts, ends), starts, ends, first, data)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span; no span may be empty."""
+    if len(starts) == 0:
+        return np.zeros(0, np.uint64)
     lengths = ends - starts
-    begins = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+    begins = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
-    values = _BYTE_VALUE[data[inside]] * powers(_BYTE_BASE, int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(values, begins)), starts, ends, first, data)
+    values = _BYTE_VALUE[data[place + np.repeat(starts, lengths)]] * powers(_BYTE_BASE, int(lengths.max()))[place]
+    return mix(np.add.reduceat(values, begins))
 
 
 def window_hashes(hashes: np.ndarray, width: int, base: int = _WORD_BASE) -> np.ndarray:

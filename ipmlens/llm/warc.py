@@ -202,7 +202,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the archives in the column ``path``, in one task per archive.
+    """Every record of the archives in the column ``path``.
+
+    Each partition's archives are read in one task; ``write_archives`` returns
+    one a partition.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest``, ``payload_bytes`` (both of the full payload) and
@@ -226,7 +229,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if rows:
                         yield _record_batch(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    return archives.select("path").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
               "payload_bytes long, payload binary")
 

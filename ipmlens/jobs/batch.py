@@ -13,8 +13,9 @@ from ipmlens.functions.columns import age_band, capitalized, pct_half_up
 from ipmlens.operators import profiles
 from ipmlens.operators.prepare import derive_person_columns as derive
 from ipmlens.plans.star import load_star
-from ipmlens.session import work_dir
+from ipmlens.session import result_dir
 from ipmlens.sources.json_report import json_report_scan, json_report_sink, nest_records
+from ipmlens.sources.versions import publish
 from ipmlens.spec import GROUP_A, GROUP_B, RURAL, URBAN
 
 
@@ -211,8 +212,8 @@ def _bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch job: seven poverty reports written as one UTF-8 JSON bundle; returns the saved rows."""
     bundle = report_bundle(_bundle_records(spark, base_dir))
-    path = f"{work_dir(spark, 'batch_report_bundle')}/bundle"
-    json_report_sink(bundle.coalesce(1), path)
+    path = publish(spark, result_dir(spark, "batch_report_bundle", base_dir),
+                   lambda path: json_report_sink(bundle.coalesce(1), path))
     schema = spark.createDataFrame([], BUNDLE_SCHEMA).schema
     return json_report_scan(spark, path, schema=schema)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ipmlens.operators import models, profiles
 from ipmlens.operators.prepare import indicator_pattern, usable_records
 from ipmlens.plans.star import bounded_broadcast, current_records, load_star
-from ipmlens.session import checkpoint_root, work_dir
+from ipmlens.session import checkpoint_root, result_dir
 from ipmlens.sources.json_report import json_report_scan, json_report_sink
 from ipmlens.sources.tables import read_table
+from ipmlens.sources.versions import current_version, publish
 from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY, SCORE
 
 ZCOLS = [f"z_{c}" for c in INDICATORS]
@@ -47,7 +48,7 @@ def _patterns(spark: SparkSession, usable: DataFrame) -> DataFrame:
     on executor-local storage) instead of being recomputed from the fact.
     """
     checkpoint_root(spark)
-    return models.pattern_table(usable).coalesce(4).checkpoint(eager=True)
+    return models.pattern_table(usable).checkpoint(eager=True).coalesce(4)
 
 
 def _segmentation(spark: SparkSession, base_dir: str, k: int = 4):
@@ -222,12 +223,16 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_results_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the three models and save their results as a JSON bundle; return the saved rows."""
-    path = f"{work_dir(spark, 'model_results')}/bundle"
-    json_report_sink(model_results(spark, base_dir).coalesce(1), path)
-    return json_report_scan(spark, path, schema=spark.createDataFrame([], MODEL_RESULT_SCHEMA).schema)
+    """Fit the three models and publish their results as a JSON bundle; return the saved rows."""
+    rows = model_results(spark, base_dir).coalesce(1)
+    publish(spark, result_dir(spark, "model_results", base_dir), lambda path: json_report_sink(rows, path))
+    return saved_results_readback(spark, base_dir)
 
 
 def saved_results_readback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the model results, then read the saved file back as flat rows for serving."""
-    return model_results_bundle(spark, base_dir)
+    """The model results last published for ``base_dir``, as flat rows for serving.
+
+    Fits nothing; ``FileNotFoundError`` when no results have been published.
+    """
+    path = current_version(spark, result_dir(spark, "model_results", base_dir))
+    return json_report_scan(spark, path, schema=spark.createDataFrame([], MODEL_RESULT_SCHEMA).schema)

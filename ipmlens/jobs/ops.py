@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ipmlens.functions.columns import days_between, late_delivery, pct_half_up, utc_month_key
 from ipmlens.operators import extract, loads, prepare, quality, registry, stats
 from ipmlens.plans.star import current_records, dedupe_dimension, load_star
-from ipmlens.session import work_dir
+from ipmlens.session import result_dir, work_dir
 from ipmlens.sources.tables import SCHEMAS, read_table
+from ipmlens.sources.versions import publish
 from ipmlens.spec import INDICATORS
 
 
@@ -41,7 +42,7 @@ def fact_dedupe_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_incremental_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load deliveries day by day into a target table (restartable) and return the target."""
     fact = read_table(spark, base_dir, "fact_caracteristicas")
-    target = work_dir(spark, "fact_incremental_append")
+    target = result_dir(spark, "fact_incremental_append", base_dir)
     loads.apply_load_days(spark, fact, target)
     return loads.read_target(spark, target, SCHEMAS["fact_caracteristicas"])
 
@@ -151,7 +152,8 @@ def person_registry_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = read_table(spark, base_dir, "dim_persona")
     feed = read_table(spark, base_dir, "novedades_persona")
     merged = registry.apply_changes(dim, feed)
-    return _write_and_read(spark, merged, f"{work_dir(spark, 'person_registry')}/dim_persona")
+    root = result_dir(spark, "person_registry", base_dir)
+    return spark.read.parquet(publish(spark, root, lambda path: merged.write.parquet(path)))
 
 
 def person_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,5 +230,6 @@ def wide_table_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the joined person-record table partitioned by year (null year in its own partition)."""
     wide = _wide_records(spark, base_dir)
     path = f"{work_dir(spark, 'wide_table')}/wide"
-    wide.repartition("anio").write.mode("errorifexists").partitionBy("anio").parquet(path)
+    # Gathers each year's rows, and splits a large year over several tasks.
+    wide.hint("rebalance", F.col("anio")).write.mode("errorifexists").partitionBy("anio").parquet(path)
     return spark.read.parquet(path).select(*WIDE_COLUMNS, *INDICATORS)

@@ -4,5 +4,7 @@ c AS (SELECT label AS c, count(*) AS actual, count(*) FILTER (WHERE prediction =
 q AS (SELECT prediction AS c, count(*) AS predicted FROM p GROUP BY prediction),
 k AS (SELECT c.actual, c.tp, coalesce(c.tp / q.predicted, 0) AS pr, c.tp / c.actual AS re FROM c LEFT JOIN q USING (c)),
 f AS (SELECT *, CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0 END AS f1 FROM k)
-SELECT round(sum(tp) / sum(actual) * 100, 2) AS accuracy, round(sum(pr * actual) / sum(actual) * 100, 2) AS precision,
-  round(sum(re * actual) / sum(actual) * 100, 2) AS recall, round(sum(f1 * actual) / sum(actual) * 100, 2) AS f1 FROM f
+SELECT ((20000 * sum(tp)::HUGEINT + sum(actual)::HUGEINT) // (2 * sum(actual)::HUGEINT))::BIGINT / 100.0 AS accuracy,
+  round(round(sum(pr * actual) / sum(actual) * 100, 10)::DECIMAL(20,10), 2)::DOUBLE AS precision,
+  ((20000 * sum(tp)::HUGEINT + sum(actual)::HUGEINT) // (2 * sum(actual)::HUGEINT))::BIGINT / 100.0 AS recall,
+  round(round(sum(f1 * actual) / sum(actual) * 100, 10)::DECIMAL(20,10), 2)::DOUBLE AS f1 FROM f

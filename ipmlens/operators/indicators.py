@@ -93,7 +93,9 @@ def indicator_zone_gap(profile: DataFrame) -> DataFrame:
     gap = gap.withColumn("abs_gap", F.abs("gap"))
     # One row per indicator, so the global maximum runs over fifteen rows.
     largest = F.max("abs_gap").over(Window.partitionBy())
-    bar = F.when(largest > 0, F.round(F.least(F.col("abs_gap") / largest * 100, F.lit(100.0)), 1))
+    # Gaps have one decimal; in tenths the division is exact.
+    tenths, most = (F.round(x * 10).cast("long") for x in (F.col("abs_gap"), largest))
+    bar = pct_half_up(tenths, most, 1)
     return gap.select(
         "codigo", "urban", "rural", "gap", "abs_gap",
         signed_gap_text("gap").alias("gap_text"),

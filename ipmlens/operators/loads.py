@@ -1,19 +1,17 @@
 """Restartable day-by-day loading of fact deliveries into a target table.
 
-The target is a Parquet table partitioned by load month, plus a commit log of
-the load days already applied. Applying a batch of days writes the deliveries
-of their months into those month partitions (dynamic partition overwrite, so
-writing the same month twice leaves the same rows) and then appends the days
-to the log. The table is read merge-on-read: per ``persona_fact_sk`` the row
-with the latest ``fecha_carga`` across all committed days, which is exactly
-what applying "replace when later" upserts day by day, in day order,
-produces. A restart reads the log and resumes at the first uncommitted day;
-a committed day is never applied again.
+Each batch writes the deliveries of its pending days to a new folder and then appends
+those days, with the folder, to the commit log. Nothing already written is
+touched, so a month may arrive in any number of extracts. The table is read merge-on-read:
+per ``persona_fact_sk`` the row with the latest ``fecha_carga`` across all
+committed days, which is exactly what applying "replace when later" upserts
+day by day produces. A restart reads the log and resumes at the first
+uncommitted day; a folder that no log row names is never read.
 
 Days are applied in order in batches of whole months, one Spark job per
-batch, so years of deliveries take a handful of jobs and the table holds one
-folder per month instead of one per day. ``compact_target`` writes the merged
-result as a snapshot, after which reads merge only the later months.
+batch, so years of deliveries take a handful of jobs. ``compact_target``
+writes the merged result as a snapshot, after which reads merge only the later
+batches.
 """
 
 from __future__ import annotations
@@ -28,11 +26,8 @@ from ipmlens.functions.columns import utc_day
 from ipmlens.plans.star import latest_per_key
 from ipmlens.spec import LOAD_TS, RECORD_KEY
 
-_LOG_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("batch", T.LongType())])
-
-
-def _data_path(target: str) -> str:
-    return f"{target}/data"
+_LOG_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("batch", T.LongType()),
+                            T.StructField("path", T.StringType())])
 
 
 def _log_path(target: str) -> str:
@@ -71,18 +66,15 @@ def apply_load_days(spark: SparkSession, deliveries: DataFrame, target: str,
         if stop_after_batches is not None and applied >= stop_after_batches:
             break
         batch_months = months[i:i + months_per_batch]
-        part = staged.where(F.col("load_month").isin(batch_months))
+        days = [d for m, d in pending if m in set(batch_months)]
+        part = staged.where(F.col("load_day").isin(days))
         # Within one day a record may be delivered twice; keep that day's latest.
         part = latest_per_key(part, [RECORD_KEY, "load_day"], LOAD_TS)
-        (part.repartition("load_month").write
-         .mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_month")
-         .parquet(_data_path(target)))
         batch_no += 1
-        days = [d for m, d in pending if m in set(batch_months)]
-        log = spark.createDataFrame([(d, batch_no) for d in days], _LOG_SCHEMA)
-        log.write.mode("append").parquet(_log_path(target))
+        path = f"{target}/data/b{batch_no:08d}-{uuid.uuid4().hex[:8]}"
+        part.drop("load_month").write.parquet(path)
+        log = spark.createDataFrame([(d, batch_no, path) for d in days], _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(_log_path(target))
         applied += 1
     return applied
 
@@ -106,29 +98,26 @@ def _last_snapshot(spark: SparkSession, target: str):
 
 
 def _target_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [
-        T.StructField("load_day", T.DateType()), T.StructField("load_month", T.IntegerType())])
+    return T.StructType(schema.fields + [T.StructField("load_day", T.DateType())])
 
 
 def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The target after all committed days: per record the latest delivery, with its load day.
 
-    Reads the last compacted snapshot, if any, plus the month partitions of
-    the days committed after it.
+    Reads the last compacted snapshot, if any, plus the batches committed after it.
     """
     log = committed_days(spark, target)
     snapshot = _last_snapshot(spark, target)
     if snapshot is not None:
         log = log.where(F.col("batch") > F.lit(snapshot["batch"]))
-    days = log.select("load_day")
-    data = spark.read.schema(_target_schema(schema)).parquet(_data_path(target))
-    # The commit log has one row per applied calendar day.
-    data = data.join(F.broadcast(days), "load_day", "left_semi")
-    cols = [*schema.fieldNames(), "load_day"]
+    # One folder per batch: a short list.
+    folders = sorted(r["path"] for r in log.select("path").distinct().collect())
     if snapshot is not None:
-        base = spark.read.schema(T.StructType(schema.fields + [T.StructField("load_day", T.DateType())])) \
-            .parquet(snapshot["path"])
-        data = data.select(*cols).unionByName(base.select(*cols))
+        folders.append(snapshot["path"])
+    cols = [*schema.fieldNames(), "load_day"]
+    if not folders:
+        return spark.createDataFrame([], _target_schema(schema)).select(*cols)
+    data = spark.read.schema(_target_schema(schema)).parquet(*folders)
     return latest_per_key(data, RECORD_KEY, LOAD_TS).select(*cols)
 
 

@@ -28,6 +28,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ipmlens.functions.columns import pct_half_up
 from ipmlens.operators.prepare import indicator_pattern
 from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY, SCORE
 
@@ -108,6 +109,8 @@ def weighted_kmeans(patterns: DataFrame, stats: dict[str, tuple[float, float]],
     feats = _features(z, zcols)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, weightCol="weight",
                    featuresCol="features", predictionCol="_raw", distanceMeasure="euclidean").fit(feats)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"K-Means did not converge in {max_iter} iterations")
     assigned = model.transform(feats)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     centre_col = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
@@ -172,9 +175,9 @@ def importances_frame(spark: SparkSession, model, cols: Sequence[str] = INDICATO
     vals = model.featureImportances.toArray().tolist()
     df = spark.createDataFrame([(c, int(c[1:]), float(v)) for c, v in zip(cols, vals)],
                                "codigo string, num int, value double")
-    w = Window.orderBy(F.col("value").desc(), F.col("num").asc())
-    return df.select("codigo", F.round(F.col("value") * 100, 2).alias("importance"),
-                     F.row_number().over(w).cast("int").alias("rank"))
+    df = df.withColumn("importance", F.round(F.col("value") * 100, 2))
+    w = Window.orderBy(F.col("importance").desc(), F.col("num").asc())
+    return df.select("codigo", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- metrics
@@ -190,17 +193,19 @@ def classification_metrics(pred: DataFrame, label: str = "label", prediction: st
     predicted = cells.groupBy(F.col(prediction).alias("c")).agg(F.sum("n").alias("predicted"))
     true = cells.where(F.col(label) == F.col(prediction)).select(F.col(label).alias("c"), F.col("n").alias("tp"))
     per = actual.join(predicted, "c", "left").join(true, "c", "left").fillna(0, ["predicted", "tp"])
-    p = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
-    r = F.col("tp") / F.col("actual")
-    f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(0.0)
-    per = per.select("actual", "tp", p.alias("p"), r.alias("r"), f1.alias("f1"))
-    total = F.sum("actual")
-    return per.agg(
-        F.round(F.sum("tp") / total * 100, 2).alias("accuracy"),
-        F.round(F.sum(F.col("p") * F.col("actual")) / total * 100, 2).alias("precision"),
-        F.round(F.sum(F.col("r") * F.col("actual")) / total * 100, 2).alias("recall"),
-        F.round(F.sum(F.col("f1") * F.col("actual")) / total * 100, 2).alias("f1"),
-    )
+    total, hits = F.sum("actual"), F.sum("tp")
+    # Weighted by support, recall is the share of right predictions.
+    right = pct_half_up(hits, total, 2)
+    precision = F.sum(F.when(F.col("predicted") > 0, F.col("tp") * F.col("actual") / F.col("predicted")))
+    f1 = F.sum(2 * F.col("tp") * F.col("actual") / (F.col("actual") + F.col("predicted")))
+
+    def percent(weighted: Column) -> Column:
+        """Half-up to 2 dp; the first rounding takes off the binary error."""
+        exact = F.round(F.coalesce(weighted, F.lit(0.0)) / total * 100, 10).cast("decimal(20,10)")
+        return F.round(exact, 2).cast("double")
+
+    return per.agg(right.alias("accuracy"), percent(precision).alias("precision"), right.alias("recall"),
+                   percent(f1).alias("f1"))
 
 
 def regression_metrics(pred: DataFrame, label: str, prediction: str) -> DataFrame:

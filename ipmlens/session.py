@@ -7,6 +7,7 @@ submit configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,6 +82,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def result_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a job's results for one source folder, the same in every run."""
+    return work_dir(spark, f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}", fresh=False)
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder below the checkpoint root for one job's tables.
 

@@ -1,138 +1,54 @@
 """Running people and poor counts per survey month and zone from a stream of fact deliveries.
 
-Pipeline (Structured Streaming):
-
-1. Deliveries arrive as Parquet files in a landing folder, in load-time order.
+1. Deliveries arrive as Parquet files in a landing folder, in any order.
 2. A delivery is late when it loads more than 60 days after the start of the
-   UTC month that follows its survey; late deliveries go to a side table
-   (a second query on the same source, with its own checkpoint).
-3. On-time deliveries are keyed by ``persona_fact_sk``. A stateful operator
-   (``applyInPandasWithState``) keeps, per record, the delivery counted so
-   far. When a later delivery of the record arrives it emits a retraction of
-   the old (month, zone) cell and an addition to the new one, so a replaced
-   delivery is no longer counted.
-4. The +/- deltas go to a Parquet file sink, whose commit log makes them
-   exactly-once across restarts; the result is the sum of deltas per cell.
-
-State size: a record can only change while its deliveries are on time, so
-its state times out (event time, watermark on ``fecha_carga``) once the
-lateness deadline of its survey month has passed; the state holds only the
-records still open for correction.
+   UTC month that follows its survey; late deliveries go to a side table.
+3. The columns needed of every other delivery are appended to a table, exactly
+   once across restarts. No state and no watermark: whether a delivery counts depends on its own dates
+   alone, never on what arrived before it.
+4. Readers merge: the latest delivery of each record counts, once, in its own
+   month and zone, so a correction that moves a survey leaves nothing behind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ipmlens.functions.columns import late_delivery, utc_month_key
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.IntegerType()),
-    T.StructField("zona_sk", T.IntegerType()),
-    T.StructField("people", T.LongType()),
-    T.StructField("poor", T.LongType()),
-    T.StructField("poor_n", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("carga_us", T.LongType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("zona_sk", T.IntegerType()),
-    T.StructField("poor", T.LongType()),
-    T.StructField("poor_n", T.LongType()),
-    T.StructField("deadline_ms", T.LongType()),
-])
-
-
-_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
-
-
-def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per record: count its latest on-time delivery once, retracting the one counted before."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    best_us = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        i = int(pdf["carga_us"].to_numpy().argmax())
-        us = int(pdf["carga_us"].iat[i])
-        if best_us is None or us > best_us:
-            best, best_us = pdf.iloc[i], us
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= best_us:
-        return
-    poor = best["es_pobre_ipm"]
-    poor_v, poor_n = (0, 0) if pd.isna(poor) else (int(poor), 1)
-    zona = None if pd.isna(best["zona_sk"]) else int(best["zona_sk"])
-    month = int(best["month"])
-    rows = {"month": [month], "zona_sk": [zona], "people": [1], "poor": [poor_v], "poor_n": [poor_n]}
-    if old is not None:
-        for col, value in zip(_DELTA_COLUMNS, (old[1], old[2], -1, -old[3], -old[4])):
-            rows[col].insert(0, value)
-    deadline = int(best["deadline_ms"])
-    state.update((best_us, month, zona, poor_v, poor_n, deadline))
-    state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
+COUNTED_SCHEMA = "persona_fact_sk long, fecha_carga timestamp, month int, zona_sk int, es_pobre_ipm int"
 
 
 def start_monthly_poverty(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
-                          checkpoint_dir: str, grace_days: int = 60, files_per_trigger: int = 64,
-                          watermark: str = "1 day", state_partitions: int | None = None):
-    """Start the two streaming queries (late side table, counted deltas); returns them.
+                          checkpoint_dir: str, grace_days: int = 60, files_per_trigger: int = 64):
+    """Start the two streaming queries (late side table, counted deliveries); returns them.
 
     Both use ``availableNow`` triggers: they process what has landed and
     stop, and a restart with the same checkpoint continues where they stopped.
-    The state is split into ``state_partitions`` partitions (default: the
-    cluster's parallelism); the number is fixed by the checkpoint at the
-    first start.
     """
     deliveries = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
                   .parquet(source_dir))
     late = late_delivery("fecha_encuesta", "fecha_carga", grace_days)
-    late_q = (deliveries.where(late).writeStream.format("parquet")
-              .option("path", f"{out_dir}/late").option("checkpointLocation", f"{checkpoint_dir}/late")
-              .trigger(availableNow=True).start())
-    next_month = F.add_months(F.trunc(F.to_date(F.date_from_unix_date(
-        F.floor(F.unix_micros("fecha_encuesta") / 86_400_000_000).cast("int"))), "MM"), 1)
-    deadline_ms = (F.unix_date(next_month).cast("long") + grace_days) * F.lit(86_400_000)
-    on_time = deliveries.where(~late).select(
-        "persona_fact_sk", "fecha_carga", "zona_sk", "es_pobre_ipm",
-        F.unix_micros("fecha_carga").alias("carga_us"),
-        utc_month_key("fecha_encuesta").cast("int").alias("month"),
-        deadline_ms.alias("deadline_ms"),
-    ).withWatermark("fecha_carga", watermark)
-    deltas = on_time.groupBy("persona_fact_sk").applyInPandasWithState(
-        _latest_delivery, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        counted_q = (deltas.writeStream.format("parquet").outputMode("append")
-                     .option("path", f"{out_dir}/deltas").option("checkpointLocation", f"{checkpoint_dir}/deltas")
-                     .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return late_q, counted_q
+    counted = deliveries.where(~late).select(
+        "persona_fact_sk", "fecha_carga", utc_month_key("fecha_encuesta").cast("int").alias("month"),
+        "zona_sk", "es_pobre_ipm")
+
+    def append(rows: DataFrame, name: str):
+        return (rows.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/{name}")
+                .option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start())
+
+    return append(deliveries.where(late), "late"), append(counted, "counted")
 
 
 def monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current people and poor per survey month and zone, from the committed deltas."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{out_dir}/deltas")
-    agg = deltas.groupBy("month", "zona_sk").agg(
-        F.sum("people").alias("people"), F.sum("poor").alias("poor"), F.sum("poor_n").alias("_n"))
-    return agg.where(F.col("people") > 0).select(
-        "month", "zona_sk", F.col("people").cast("long"),
-        F.when(F.col("_n") > 0, F.col("poor")).cast("long").alias("poor"))
+    """Current people and poor per survey month and zone, from each record's latest on-time delivery."""
+    rows = spark.read.schema(COUNTED_SCHEMA).parquet(f"{out_dir}/counted")
+    latest = rows.groupBy("persona_fact_sk").agg(
+        F.max_by(F.struct("month", "zona_sk", "es_pobre_ipm"), "fecha_carga").alias("r")).select("r.*")
+    return latest.groupBy("month", "zona_sk").agg(
+        F.count("*").alias("people"), F.sum("es_pobre_ipm").cast("long").alias("poor"))
 
 
 def late_deliveries(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:

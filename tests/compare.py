@@ -22,7 +22,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)

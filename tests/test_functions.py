@@ -110,3 +110,8 @@ def test_dimension_dedupe_by_explicit_order(spark):
     df = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1), (2, "c", 1)], "k int, v string, o int")
     assert sorted(tuple(r) for r in dedupe_dimension(df, "k", "o").collect()) == [(1, "b", 2), (2, "c", 1)]
     assert dedupe_dimension(df.where("k = 2"), "k").count() == 1
+
+
+def test_gap_bar_rounds_exact_halves_up(spark):
+    profile = spark.createDataFrame([("I1", 10.0, 10.3), ("I2", 10.0, 11.6)], "codigo string, urban double, rural double")
+    assert [r.bar for r in indicators.indicator_zone_gap(profile).orderBy("codigo").collect()] == [18.8, 100.0]

@@ -108,3 +108,21 @@ def test_forest_beats_the_majority_class(spark, sf0001):
     imps = jobs.forest_feature_importances(spark, sf0001).collect()
     assert all(r.importance >= 0 for r in imps)
     assert abs(sum(r.importance for r in imps) - 100) <= 0.1
+
+
+def test_percentages_round_exact_halves_up(spark):
+    # 23 of 160 right is 14.375 percent.
+    pred = spark.createDataFrame([(1, 1)] * 23 + [(1, 0)] * 137, "label int, prediction int")
+    row = models.classification_metrics(pred).first()
+    assert (row.accuracy, row.recall, row.precision) == (14.38, 14.38, 100.0)
+
+
+def test_equal_published_importances_rank_by_indicator(spark):
+    class Fitted:
+        class featureImportances:
+            @staticmethod
+            def toArray():
+                return np.array([0.10001, 0.10004, 0.79995])
+
+    rows = models.importances_frame(spark, Fitted, ["I1", "I2", "I3"]).orderBy("rank").collect()
+    assert [(r.codigo, r.importance) for r in rows] == [("I3", 80.0), ("I1", 10.0), ("I2", 10.0)]

@@ -75,6 +75,16 @@ def test_incremental_load_resumes_after_a_stop(spark, sf0001):
     assert [r.ok for r in days] == [True]
 
 
+def test_a_month_in_two_extracts_keeps_every_record(spark, sf0001):
+    fact = read_table(spark, sf0001, "fact_caracteristicas")
+    march = fact.where("fecha_carga >= '2023-03-01' and fecha_carga < '2023-04-01'")
+    target = work_dir(spark, "test-two-extracts")
+    for part in (march.where("fecha_carga < '2023-03-15'"), march.where("fecha_carga >= '2023-03-15'"), march):
+        loads.apply_load_days(spark, part, target)
+    got = loads.read_target(spark, target, SCHEMAS["fact_caracteristicas"])
+    assert normalised(got.drop("load_day").collect()) == normalised(current_records(march).collect())
+
+
 def test_validation_reasons_and_clean_split(spark, sf001):
     from ipmlens.operators.quality import fact_failures
 

@@ -4,12 +4,15 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ipmlens.operators import explore
 from ipmlens.operators.prepare import population_pyramid
+from ipmlens.session import work_dir
 from ipmlens.sources.csv import csv_scan
 from ipmlens.sources.json_report import json_report_scan, json_report_sink, nest_records
+from ipmlens.sources.versions import current_version, publish
 
 
 def test_csv_with_bom_empty_field_and_na(spark):
@@ -98,3 +101,19 @@ def test_report_shapes(spark):
     cells = spark.createDataFrame([("x", "A", 1), ("x", "B", 2), ("y", "A", 3)], "r string, c string, v long")
     m = {r.r: (r.A, r.B) for r in explore.labelled_matrix(cells, "r", "c", "v", ["A", "B"]).collect()}
     assert m == {"x": (1, 2), "y": (3, None)}
+
+
+def test_readers_take_the_last_published_version(spark):
+    root = work_dir(spark, "test-versions")
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, root)
+    for n in (3, 5):
+        publish(spark, root, lambda path, n=n: spark.range(n).write.parquet(path))
+        assert spark.read.parquet(current_version(spark, root)).count() == n
+
+    def broken(path):
+        raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        publish(spark, root, broken)
+    assert spark.read.parquet(current_version(spark, root)).count() == 5

@@ -41,7 +41,7 @@ ANCHOR = WINDOW - PERIOD + 1
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 
 _PACKED = "bucket int, settled boolean, keys binary, docs binary, places binary"
-_MARKS = "doc_id long, places array<int>"
+_MARKS = "home int, docs binary, places binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -116,6 +116,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 def _windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Full windows around each document's shared anchors."""
     for batch in batches:
+        batch = batch.filter(batch.column(2).is_valid())
         ids = np.asarray(batch.column(0), dtype=np.int64)
         for begin, texts in text_slices(batch.column(1)):
             words = split_words(texts)
@@ -140,8 +141,8 @@ def _windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
             yield _pack(keys, spread, ids[begin + doc], (at - words.first[doc]).astype(np.int32), buckets, True)
 
 
-def _meet(table: pa.Table, keep_first: bool) -> pa.Table:
-    """Settle the entries of one bucket and return their places by document."""
+def _meet(table: pa.Table, buckets: int, keep_first: bool) -> pa.Table:
+    """Settle the entries of one bucket and send their places home, to the bucket of their document."""
     docs, places = [], []
     keys, open_docs, open_places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for row in table.select(["settled", "keys", "docs", "places"]).to_pylist():
@@ -157,16 +158,30 @@ def _meet(table: pa.Table, keep_first: bool) -> pa.Table:
     settled, _ = _decide(np.concatenate(keys), open_docs, keep_first)
     doc = np.concatenate([*docs, open_docs[settled]])
     place = np.concatenate([*places, open_places[settled]])
+    home = (mix(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((place, doc, home))
+    homes, begins = np.unique(home[order], return_index=True)
+    parts = np.split(order, begins[1:])
+    return pa.table({
+        "home": pa.array(homes, pa.int32()),
+        "docs": pa.array([_planes(doc[part]) for part in parts if len(part)], pa.binary()),
+        "places": pa.array([_planes(place[part]) for part in parts if len(part)], pa.binary())})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """All places of the documents of one home bucket, a row per document."""
+    doc = np.concatenate([_from_planes(x, np.int64) for x in table["docs"].to_pylist()])
+    place = np.concatenate([_from_planes(x, np.int32) for x in table["places"].to_pylist()])
     order = np.argsort(doc, kind="stable")
     ids, begins = np.unique(doc[order], return_index=True)
     lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(doc)), pa.int32()), pa.array(place[order]))
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "places": lists})
 
 
-def _exchange(entries: DataFrame, keep_first: bool) -> DataFrame:
+def _exchange(entries: DataFrame, buckets: int, keep_first: bool) -> DataFrame:
     """Places per document that other documents settle."""
-    marks = entries.groupBy("bucket").applyInArrow(lambda bucket: _meet(bucket, keep_first), _MARKS)
-    return marks.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    marks = entries.groupBy("bucket").applyInArrow(lambda bucket: _meet(bucket, buckets, keep_first), _MARKS)
+    return marks.groupBy("home").applyInArrow(lambda home: _gather(home), "doc_id long, places array<int>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +234,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
-    shared = _exchange(known.mapInArrow(partial(_anchors, buckets=buckets), _PACKED), keep_first=False)
-    around = known.join(shared, "doc_id").select("doc_id", "text", "places")
-    repeated = _exchange(around.mapInArrow(partial(_windows, buckets=buckets), _PACKED), keep_first=True)
+    shared = _exchange(known.mapInArrow(partial(_anchors, buckets=buckets), _PACKED), buckets, keep_first=False)
+    # Both joins keep every document, so Spark shuffles the texts once and uses that twice.
+    around = texts.join(shared, "doc_id", "left").select("doc_id", "text", "places")
+    repeated = _exchange(around.mapInArrow(partial(_windows, buckets=buckets), _PACKED), buckets, keep_first=True)
     return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string")
 

@@ -6,6 +6,8 @@ resolve (inner joins); see ``Star.matched_records``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -304,30 +306,72 @@ def municipality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return municipality_profile_of(load_star(spark, base_dir))
 
 
-def explorer_page(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every municipality placed on numbered pages, by rate then Spanish name order.
+def _placed(profile: DataFrame, page_size: int) -> DataFrame:
+    """``profile`` with each municipality's place and page, by rate then Spanish name order.
 
     The ordering window has no partition: it runs over the municipality
     profile, one row per municipality, which the place dimension bounds.
     """
-    prof = municipality_profile_of(load_star(spark, base_dir))
     w = Window.orderBy(F.col("rate").desc_nulls_last(), spanish_sort_key("nom_municipio").asc(),
                        F.col("municipio_sk").asc())
-    pos = prof.select("municipio_sk", "nom_municipio", "rate",
-                      F.row_number().over(w).cast("long").alias("position"))
     total = F.count(F.lit(1)).over(Window.partitionBy())
-    return pos.select("municipio_sk", "nom_municipio", "rate", "position",
-                      F.ceil(F.col("position") / page_size).cast("long").alias("page"),
-                      F.ceil(total / page_size).cast("long").alias("pages"))
-
-
-def page_of(explorer: DataFrame, page: int) -> DataFrame:
-    """Rows of one explorer page; a page past the last shows page 1 instead."""
-    last = explorer.agg(F.max("pages").alias("_pages"))
-    wanted = last.select(F.when(F.lit(page) <= F.col("_pages"), F.lit(page)).otherwise(F.lit(1))
-                         .alias("page"))
-    # ``wanted`` is a one-row aggregate.
-    return explorer.join(F.broadcast(wanted), "page", "left_semi").orderBy("position")
+    return profile.withColumn("position", F.row_number().over(w).cast("long")).withColumns({
+        "page": F.ceil(F.col("position") / page_size).cast("long"),
+        "pages": F.ceil(total / page_size).cast("long")})
+
+
+def explorer_page(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every municipality placed on numbered pages, by rate then Spanish name order."""
+    return _placed(municipality_profile_of(load_star(spark, base_dir)), page_size).select(
+        "municipio_sk", "nom_municipio", "rate", "position", "page", "pages")
+
+
+def page_of(placed: DataFrame, requests: Sequence[int]) -> DataFrame:
+    """Rows of the requested pages, with ``requested``; a page past the last shows page 1 instead."""
+    asked = placed.withColumn("requested", F.explode(F.array(*(F.lit(int(n)) for n in requests))))
+    shown = F.when(F.col("requested") <= F.col("pages"), F.col("requested")).otherwise(1)
+    return asked.where(F.col("page") == shown)
+
+
+def explorer_page_select(spark: SparkSession, base_dir: str, requests: Sequence[int] = (2, 1000)) -> DataFrame:
+    """The municipalities on each requested explorer page."""
+    profile = municipality_profile_of(load_star(spark, base_dir))
+    return page_of(_placed(profile, PAGE_SIZE), requests).select(
+        "requested", "page", "pages", "position", "municipio_sk", "nom_municipio", "people", "poor", "rate",
+        "avg_score", "main_zone", "majority_group")
+
+
+def explorer_sort_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each municipality's place by lowest rate, by name and by largest population."""
+    profile = municipality_profile_of(load_star(spark, base_dir))
+    ties = [spanish_sort_key("nom_municipio").asc(), F.col("municipio_sk").asc()]
+    orders = {"by_rate_asc": [F.coalesce("rate", F.lit(0.0)).asc(), *ties], "by_name": ties,
+              "by_people": [F.col("people").desc(), *ties]}
+    return profile.select("municipio_sk", *(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias(name) for name, order in orders.items()))
+
+
+def headline_display(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The headline figures as text, ready to show."""
+    styles = {"records": "count", "poor": "count", "not_poor": "count", "pct_poor": "percent", "mean_score": "decimal"}
+    return headline_stats(spark, base_dir).select(
+        *(explore.format_measure(c, style).alias(c) for c, style in styles.items()),
+        F.col("municipalities").cast("string"), F.col("segments").cast("string"), "top_deprivation")
+
+
+def targeting_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per municipality: poor people outside the poverty groups A and B, and people in them who are not poor."""
+    star = load_star(spark, base_dir)
+    people = star.records().where(F.col("es_pobre_ipm").isin(0, 1)).join(
+        star.join_side("clasificacion", ["grupo_cod"]), "clasificacion_sk")
+    poor, targeted = F.col("es_pobre_ipm") == 1, F.col("grupo_cod").isin(1, 2)
+    counts = people.groupBy("municipio_sk").agg(
+        F.count_if(poor).alias("poor"), F.count_if(poor & ~targeted).alias("missed"),
+        F.count_if(targeted).alias("targeted"), F.count_if(targeted & ~poor).alias("leaked"))
+    return counts.join(star.join_side("municipio", ["nom_municipio", "nom_departamento"]), "municipio_sk").select(
+        "municipio_sk", "nom_municipio", "nom_departamento", "poor", "missed",
+        pct_half_up("missed", "poor").alias("missed_pct"), "targeted", "leaked",
+        pct_half_up("leaked", "targeted").alias("leaked_pct"))
 
 
 def municipality_name_search(spark: SparkSession, base_dir: str, q: str = "san") -> DataFrame:

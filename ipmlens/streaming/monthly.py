@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ipmlens.functions.columns import late_delivery, utc_month_key
+from ipmlens.functions.columns import late_delivery, pct_half_up, utc_month_key
 
 COUNTED_SCHEMA = "persona_fact_sk long, fecha_carga timestamp, month int, zona_sk int, es_pobre_ipm int"
 
@@ -51,5 +51,11 @@ def monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         F.count("*").alias("people"), F.sum("es_pobre_ipm").cast("long").alias("poor"))
 
 
+def monthly_trend(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``monthly_counts`` with the poverty rate of each month and zone."""
+    counts = monthly_counts(spark, out_dir).withColumn("poor", F.coalesce("poor", F.lit(0)).cast("long"))
+    return counts.withColumn("rate", pct_half_up("poor", "people"))
+
+
 def late_deliveries(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/late")

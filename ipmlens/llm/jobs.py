@@ -76,8 +76,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers in every document, by kind, and the words that disclose one."""
     found = pii.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in pii.PATTERNS]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in pii.PATTERNS]
+    counts = [(F.size("found") - n).cast("long").alias(f"n_{kind}") for kind, n in zip(pii.PATTERNS, counts)]
     return found.select("doc_id", "found", "terms").select(
         "doc_id", *counts, F.sha2(pii.span_text(F.col("found")), 256).alias("base_sha256"),
         pii.span_text(F.concat("found", "terms")).alias("spans"))

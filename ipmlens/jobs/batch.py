@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ipmlens.functions.columns import age_band, capitalized, pct_half_up
 from ipmlens.operators import profiles
 from ipmlens.operators.prepare import derive_person_columns as derive
-from ipmlens.plans.star import load_star
+from ipmlens.plans.star import Star, load_star
 from ipmlens.session import result_dir
 from ipmlens.sources.json_report import json_report_scan, json_report_sink, nest_records
 from ipmlens.sources.versions import publish
@@ -200,8 +200,8 @@ def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
     return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= top_k)).select(*BUNDLE_COLUMNS)
 
 
-def _bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    star = load_star(spark, base_dir)
+def bundle_records(star: Star) -> DataFrame:
+    """Current records with every attribute that the bundle's reports group by."""
     return star.left_records(
         ["municipio", "persona", "clasificacion", "zona", "tiempo"],
         {"municipio": ["nom_municipio", "nom_departamento"],
@@ -211,7 +211,7 @@ def _bundle_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch job: seven poverty reports written as one UTF-8 JSON bundle; returns the saved rows."""
-    bundle = report_bundle(_bundle_records(spark, base_dir))
+    bundle = report_bundle(bundle_records(load_star(spark, base_dir)))
     path = publish(spark, result_dir(spark, "batch_report_bundle", base_dir),
                    lambda path: json_report_sink(bundle.coalesce(1), path))
     schema = spark.createDataFrame([], BUNDLE_SCHEMA).schema

@@ -51,6 +51,11 @@ def _patterns(spark: SparkSession, usable: DataFrame) -> DataFrame:
     return models.pattern_table(usable).checkpoint(eager=True).coalesce(4)
 
 
+def usable_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag patterns of the usable records with their weights."""
+    return _patterns(spark, _usable(spark, base_dir))
+
+
 def _segmentation(spark: SparkSession, base_dir: str, k: int = 4):
     usable = _usable(spark, base_dir)
     patterns = _patterns(spark, usable)
@@ -90,7 +95,7 @@ def weighted_kmeans_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elbow cost and silhouette for k = 2..8."""
-    patterns = _patterns(spark, _usable(spark, base_dir))
+    patterns = usable_patterns(spark, base_dir)
     stats = models.fit_standardizer(patterns, weight="weight")
     rows = models.select_k(patterns, stats)
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
@@ -104,7 +109,8 @@ def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.pca_project(model, signs, explained, points, ZCOLS)
 
 
-def _forest(spark: SparkSession, base_dir: str):
+def fitted_forest(spark: SparkSession, base_dir: str):
+    """The poverty forest fitted on the training records, and the test records."""
     data = _usable(spark, base_dir).where(F.col(POOR_FLAG).isNotNull()).withColumn(
         "_train", models.is_train())
     model = models.fit_forest(data.where("_train"))
@@ -113,19 +119,19 @@ def _forest(spark: SparkSession, base_dir: str):
 
 def poverty_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-forest predictions of the poverty flag for the test records."""
-    model, test = _forest(spark, base_dir)
+    model, test = fitted_forest(spark, base_dir)
     return models.forest_predictions(model, test)
 
 
 def forest_feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each indicator in the poverty forest (%), ranked."""
-    model, _ = _forest(spark, base_dir)
+    model, _ = fitted_forest(spark, base_dir)
     return models.importances_frame(spark, model)
 
 
 def top_feature_share(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The top n forest features and their cumulative share of importance."""
-    model, _ = _forest(spark, base_dir)
+    model, _ = fitted_forest(spark, base_dir)
     return models.top_share(models.importances_frame(spark, model), n)
 
 
@@ -201,7 +207,7 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("kmeans").alias("model"), F.lit("group_count").alias("metric"),
         F.concat_ws("|", F.col("cluster").cast("string"), F.coalesce("grupo_desc", F.lit(""))).alias("item"),
         "value")
-    forest, test = _forest(spark, base_dir)
+    forest, test = fitted_forest(spark, base_dir)
     pred = models.forest_predictions(forest, test).join(test.select(RECORD_KEY, POOR_FLAG), RECORD_KEY)
     cm = models.classification_metrics(pred.select(F.col(POOR_FLAG).alias("label"), "prediction"))
     cm_rows = cm.unpivot([], ["accuracy", "precision", "recall", "f1"], "metric", "value").select(

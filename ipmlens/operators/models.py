@@ -94,7 +94,7 @@ def pattern_table(usable: DataFrame, cols: Sequence[str] = INDICATORS) -> DataFr
     ).withColumn("pattern", indicator_pattern(cols))
 
 
-def _features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+def indicator_features(df: DataFrame, cols: Sequence[str] = INDICATORS, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
@@ -106,7 +106,7 @@ def weighted_kmeans(patterns: DataFrame, stats: dict[str, tuple[float, float]],
     """
     z = patterns.select("*", *standardized(cols, stats))
     zcols = [f"z_{c}" for c in cols]
-    feats = _features(z, zcols)
+    feats = indicator_features(z, zcols)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, weightCol="weight",
                    featuresCol="features", predictionCol="_raw", distanceMeasure="euclidean").fit(feats)
     if model.summary.numIter >= max_iter:
@@ -155,7 +155,7 @@ def fit_forest(train: DataFrame, cols: Sequence[str] = INDICATORS, trees: int =
     so the narrow (features, label) frame is persisted for the fit and
     released after it; a lost executor only makes Spark recompute its part.
     """
-    feats = _features(train, cols).select(
+    feats = indicator_features(train, cols).select(
         "features", F.col(POOR_FLAG).cast("double").alias(POOR_FLAG)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol=POOR_FLAG,
@@ -166,7 +166,7 @@ def fit_forest(train: DataFrame, cols: Sequence[str] = INDICATORS, trees: int =
 
 
 def forest_predictions(model, test: DataFrame, cols: Sequence[str] = INDICATORS) -> DataFrame:
-    pred = model.transform(_features(test, cols))
+    pred = model.transform(indicator_features(test, cols))
     return pred.select(RECORD_KEY, F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -231,7 +231,7 @@ def fit_ridge(train: DataFrame, zcols: Sequence[str], reg: float = 0.1, max_iter
     normal equations), so the narrow (features, label) frame is persisted for
     the fit and released after it.
     """
-    feats = _features(train, zcols).select(
+    feats = indicator_features(train, zcols).select(
         "features", F.col(SCORE).cast("double").alias(SCORE)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LinearRegression(featuresCol="features", labelCol=SCORE, regParam=reg, elasticNetParam=0.0,
@@ -242,7 +242,7 @@ def fit_ridge(train: DataFrame, zcols: Sequence[str], reg: float = 0.1, max_iter
 
 
 def ridge_predictions(model, test: DataFrame, zcols: Sequence[str]) -> DataFrame:
-    return model.transform(_features(test, zcols)).select(RECORD_KEY, F.col("prediction").cast("double"))
+    return model.transform(indicator_features(test, zcols)).select(RECORD_KEY, F.col("prediction").cast("double"))
 
 
 def coefficients_frame(spark: SparkSession, model, cols: Sequence[str] = INDICATORS) -> DataFrame:
@@ -260,7 +260,7 @@ def coefficients_frame(spark: SparkSession, model, cols: Sequence[str] = INDICAT
 
 def pca_fit(points: DataFrame, zcols: Sequence[str], k: int = 2):
     """PCA of the z-scored points; components signed so their largest-magnitude entry is positive."""
-    model = PCA(k=k, inputCol="features", outputCol="_pc").fit(_features(points, zcols))
+    model = PCA(k=k, inputCol="features", outputCol="_pc").fit(indicator_features(points, zcols))
     pc = model.pc.toArray()
     signs = []
     for j in range(k):
@@ -271,7 +271,7 @@ def pca_fit(points: DataFrame, zcols: Sequence[str], k: int = 2):
 
 
 def pca_project(model, signs, explained, points: DataFrame, zcols: Sequence[str]) -> DataFrame:
-    proj = model.transform(_features(points, zcols)).select(RECORD_KEY, vector_to_array("_pc").alias("_p"))
+    proj = model.transform(indicator_features(points, zcols)).select(RECORD_KEY, vector_to_array("_pc").alias("_p"))
     cols = [RECORD_KEY]
     for j, s in enumerate(signs):
         cols.append((F.col("_p")[j] * F.lit(s)).alias(f"pc{j + 1}"))

@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from ipmlens.jobs import batch, models, ops, web
+from ipmlens.jobs import batch, dated_reports, insights, models, ops, scoring, web
 
-_MODULES = (batch, web, ops, models)
+_MODULES = (batch, web, ops, models, insights, dated_reports, scoring)
 
 
 def available_jobs() -> dict:
@@ -27,8 +27,9 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            signature = inspect.signature(fn)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "base_dir"] and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return dict(sorted(jobs.items()))
 

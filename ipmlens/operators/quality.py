@@ -50,35 +50,37 @@ def _long(frame: DataFrame, table: str, specs: list[tuple[str, str, str]]) -> Da
     return frame.select(F.inline(rows))
 
 
-def _table_counts(df: DataFrame) -> list[Column]:
-    """Rows, distinct values of the first column and distinct rows, as aggregates."""
-    first = df.columns[0]
-    return [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.col(first)).alias("_keys"),
-        F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_distinct_rows"),
-    ]
-
+def _repeats(df: DataFrame, table: str) -> DataFrame:
+    """Rows beyond the first with their first-column value, and rows that equal an earlier one.
 
-def _table_specs(table: str, first: str) -> list[tuple[str, str, str]]:
-    return [(first, "duplicate_key", "duplicate_key"), ("*", "repeated_row", "repeated_row")]
+    Equal rows are counted first, then keys over those counts, so whole rows are shuffled once.
+    """
+    first = df.columns[0]
+    keys = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).groupBy(first).agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
+    return _long(keys.agg((F.sum("_rows") - F.count(first)).alias("duplicate_key"),
+                          F.sum(F.col("_rows") - F.col("_variants")).alias("repeated_row")).fillna(0),
+                 table, [(first, "duplicate_key", "duplicate_key"), ("*", "repeated_row", "repeated_row")])
 
 
-def _with_repeats(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("duplicate_key", F.col("_rows") - F.col("_keys")).withColumn(
-        "repeated_row", F.col("_rows") - F.col("_distinct_rows"))
+def _person_orphans(star: Star) -> DataFrame:
+    """Records whose person is missing from the dimension, counted per person before the join."""
+    people = star.fact.where(F.col("persona_sk").isNotNull()).groupBy("persona_sk").agg(F.count("*").alias("_n"))
+    lost = people.join(star.persona.select("persona_sk"), "persona_sk", "left_anti")
+    return _long(lost.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan")), "fact_caracteristicas",
+                 [("persona_sk", "orphan", "orphan")])
 
 
 def quality_report(star: Star) -> DataFrame:
     """Null, range, orphan, duplicate-key and repeated-row counts over the raw tables.
 
-    Each table is read once: its null and range counts, row count, distinct
-    first-column values and distinct rows come from a single aggregate (the
-    distinct counts share one expand-and-aggregate plan).
+    Null and range counts need no shuffle; fixed dimensions are broadcast for the
+    orphan counts, and only counts per person meet the person dimension.
     """
     parts: list[DataFrame] = []
     fact = star.fact
-    fact_checked = _with_key_presence(fact, star, FACT_FOREIGN_KEYS)
+    fixed_keys = [key for key in FACT_FOREIGN_KEYS if key != "persona_sk"]
+    fact_checked = _with_key_presence(fact, star, fixed_keys)
     aggs, specs = [], []
     for c in fact.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
@@ -88,27 +90,18 @@ def quality_report(star: Star) -> DataFrame:
         specs.append((c, "range", f"range__{c}"))
     aggs.append(F.count_if(_outside("ipm_score", 0, 15)).alias("range__ipm_score"))
     specs.append(("ipm_score", "range", "range__ipm_score"))
-    for key in FACT_FOREIGN_KEYS:
+    for key in fixed_keys:
         aggs.append(F.count_if(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()).alias(f"orphan__{key}"))
         specs.append((key, "orphan", f"orphan__{key}"))
-    fact_summary = _with_repeats(fact_checked.agg(*aggs, *_table_counts(fact)))
-    parts.append(_long(fact_summary, "fact_caracteristicas",
-                       specs + _table_specs("fact_caracteristicas", fact.columns[0])))
+    parts += [_long(fact_checked.agg(*aggs), "fact_caracteristicas", specs), _person_orphans(star)]
 
     persona = star.persona
     p_aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in persona.columns]
     p_specs = [(c, "null", f"null__{c}") for c in persona.columns]
     p_aggs.append(F.count_if(_outside("edad", 0, 120)).alias("range__edad"))
     p_specs.append(("edad", "range", "range__edad"))
-    persona_summary = _with_repeats(persona.agg(*p_aggs, *_table_counts(persona)))
-    parts.append(_long(persona_summary, "dim_persona", p_specs + _table_specs("dim_persona", persona.columns[0])))
-
-    for table, attr in SIX_TABLES.items():
-        if attr in ("fact", "persona"):
-            continue
-        df = getattr(star, attr)
-        summary = _with_repeats(df.agg(*_table_counts(df)))
-        parts.append(_long(summary, table, _table_specs(table, df.columns[0])))
+    parts.append(_long(persona.agg(*p_aggs), "dim_persona", p_specs))
+    parts += [_repeats(getattr(star, attr), table) for table, attr in SIX_TABLES.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,7 +6,9 @@ path the page's text length and punctuation are divided by its number of
 blocks. Both ratios are smoothed along the path, so a short heading or
 list gains from the article around it, then fused into one score; paths that
 reach a share of the best score are content. Elements that announce
-what they are (navigation, forms, adverts, comments) never compete.
+what they are (navigation, forms, adverts, comments) do not compete, unless the page's
+article or most of its text is inside: names such as ``content-sidebar-wrap`` and
+forms around a whole page say little about the text in them.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ from pyspark.sql import functions as F
 CONTENT_SHARE = 0.1
 #: What each step up the path adds to a smoothed ratio.
 STEP_WEIGHT = 0.5
-#: Weight of text outside the element that the page marks as its article.
+#: Weight of text outside the element that the page marks as its article, and of text in named furniture.
 OUTSIDE_WEIGHT = 0.05
 
 ARTICLE_TAGS = frozenset("article main".split())
 #: Elements without readable article text.
 SKIPPED_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object "
+    "aside button canvas datalist dialog footer head header iframe menu nav noscript object "
     "script select style svg template textarea".split())
 #: Words of a class, id or role that mark page furniture.
 SKIPPED_WORDS = frozenset(
@@ -38,6 +40,10 @@ SKIPPED_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo promoted promotion related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that add nothing to a name of furniture, and those after which a name tells what an element has.
+STRUCTURE_WORDS = frozenset("area body box container item list section wrap wrapper".split())
+STATE_WORDS = frozenset("has no with without".split())
+_FURNITURE_NAMES = SKIPPED_WORDS | STRUCTURE_WORDS
 #: Tags inside a line of text; they neither end a block nor count in a path.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -56,25 +62,39 @@ _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TAGS}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture(tag: str, attributes: str) -> str:
+    """``always`` or ``named`` furniture, ``maybe`` (a form, or one word of a longer name), or nothing."""
     if tag in SKIPPED_TAGS:
-        return True
-    names = " ".join("".join(found) for found in _NAMING.findall(attributes)) if attributes else ""
-    return any(word in SKIPPED_WORDS for word in re.findall(r"[a-z]+", names.lower()))
+        return "always"
+    found = "maybe" if tag == "form" else ""
+    for name in " ".join("".join(x) for x in _NAMING.findall(attributes)).lower().split() if attributes else ():
+        words = re.findall(r"[a-z]+", name)
+        if SKIPPED_WORDS.isdisjoint(words) or words[0] in STATE_WORDS:
+            continue
+        if _FURNITURE_NAMES.issuperset(words):
+            return "named"
+        found = "maybe"
+    return found
+
 
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[int, int], ...]]]:
+    """Blocks in page order: tag path, text on one line, and the possible furniture around it.
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Every readable block in page order: its tag path and its text on one line."""
+    Furniture is given as the place of its tag in the page and its depth in the path. Named
+    furniture has a path of its own (``div*``).
+    """
     path: list[str] = []
-    skipping: list[bool] = []  # for each open element: inside furniture
+    labels: list[str] = []
+    skipping: list[bool] = []  # for each open element: inside what is always furniture
+    around: list[tuple[tuple[int, int], ...]] = []
     parts: list[str] = []
     at, hidden = 0, None  # hidden: an inline element that is furniture itself
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[int, int], ...]]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(path), text
+            yield tuple(labels), text, around[-1] if around else ()
 
     while found := _TAG.search(html, at):
         skipped = hidden is not None or skipping and skipping[-1]
@@ -85,7 +105,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         tag = found[2].lower()
         if tag in INLINE_TAGS:
-            if hidden is None and not found[1] and not skipped and _is_furniture(tag, found[3]):
+            if hidden is None and not found[1] and not skipped and _furniture(tag, found[3]):
                 hidden = tag
             elif found[1] and tag == hidden:
                 hidden = None
@@ -98,7 +118,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if found[1]:
             if tag in path:
                 keep = len(path) - 1 - path[::-1].index(tag)
-                del path[keep:], skipping[keep:]
+                del path[keep:], labels[keep:], skipping[keep:], around[keep:]
             continue
         if tag in RAW_TAGS:
             end = _RAW_END[tag].search(html, at)
@@ -108,19 +128,38 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         ends = ENDS_OPEN.get(tag, {"p"})
         while path and path[-1] in ends:
-            path.pop()
-            skipping.pop()
-        furniture = _is_furniture(tag, found[3]) and tag not in ("html", "body")
-        skipping.append(bool(skipping and skipping[-1]) or furniture)
+            for opened in (path, labels, skipping, around):
+                opened.pop()
+        furniture = "" if tag in ("html", "body") else _furniture(tag, found[3])
+        skipping.append(bool(skipping and skipping[-1]) or furniture == "always")
+        outer = around[-1] if around else ()
+        around.append((*outer, (found.start(), len(path))) if furniture in ("named", "maybe") else outer)
         path.append(tag)
+        labels.append(f"{tag}*" if furniture == "named" else tag)
     if hidden is None and not (skipping and skipping[-1]):
         parts.append(html[at:])
     yield from block()
 
 
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+    """Every block that may be content, in page order: its tag path and its text on one line."""
+    blocks = list(_all_blocks(html))
+    held: dict[int, int] = defaultdict(int)
+    spared = set()
+    for path, text, around in blocks:
+        article = max((depth for depth, tag in enumerate(path) if tag in ARTICLE_TAGS), default=-1)
+        for element, depth in around:
+            held[element] += len(text)
+            if depth <= article:
+                spared.add(element)
+    total = sum(len(text) for _, text, _ in blocks)
+    spared.update(element for element, length in held.items() if 2 * length > total)
+    return [(path, text) for path, text, around in blocks if all(element in spared for element, _ in around)]
+
+
 def main_text(html: str) -> str:
     """The page's content blocks, joined by an empty line."""
-    blocks = list(text_blocks(html))
+    blocks = text_blocks(html)
     chars: dict[tuple, int] = defaultdict(int)
     marks: dict[tuple, int] = defaultdict(int)
     nodes: dict[tuple, int] = defaultdict(int)
@@ -145,6 +184,8 @@ def main_text(html: str) -> str:
             length, points = chars[path] / nodes[path], marks[path] / nodes[path]
         inside = not has_article or any(tag in ARTICLE_TAGS for tag in path)
         scores[path] = (length * (1 + points)) ** 0.5 * (1 if inside else OUTSIDE_WEIGHT)
+        if any(tag.endswith("*") for tag in path):
+            scores[path] *= OUTSIDE_WEIGHT
     least = CONTENT_SHARE * max(scores.values(), default=0)
     return "\n\n".join(text for path, text in blocks if scores[path] >= least)
 
@@ -152,7 +193,7 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (the main text) of every row of ``pages``.
 
-    A page that is null, empty or holds nothing but furniture has an empty
+    A page that is null, empty or holds nothing but navigation and the like has an empty
     text. Other columns are not read; repeated rows stay.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

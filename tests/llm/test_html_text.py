@@ -22,6 +22,23 @@ def test_pages_without_an_article_element():
     assert main_text("just < text & more") == "just < text & more"
 
 
+def test_an_article_inside_what_is_named_like_furniture_stays():
+    text = "<p>A long paragraph, with stops. And more of it, and more.</p>" * 3
+    want = "\n\n".join(["A long paragraph, with stops. And more of it, and more."] * 3)
+    side = "<div class='sidebar'><p>Other news, of today.</p></div>"
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='post has-comments'>", "</div>"),
+                       ("<form id='aspnetForm'>", "</form>"), ("<div class='widget'><article>", "</article></div>")):
+        assert main_text(f"<body>{start}{text}{side}{end}</body>") == want
+    short = "<article><p>Brief, but the article.</p></article>"
+    assert main_text(f"<body><div class='page-header-wrap'>{short}</div>{side * 3}</body>") == "Brief, but the article."
+
+
+def test_long_comments_do_not_join_a_short_text():
+    talk = "<div class='comment-body'><p>I think so too, it is true, and well said.</p></div>" * 9
+    page = f"<body><div><p>A short text, with stops. And a second sentence.</p></div><div id='comments'>{talk}</div>"
+    assert main_text(page) == "A short text, with stops. And a second sentence."
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<nav>x</nav>"), (3, "u", "<p>" * 3000 + "deep"),
             (4, "u", "<p>a</p>"), (4, "u", "<p>a</p>"), (5, "u", "<!-- open <p>x</p>"), (6, "u", "<div" * 50)]

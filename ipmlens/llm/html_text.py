@@ -173,15 +173,14 @@ def main_text(html: str) -> str:
     scores = {}
     for path in {path for path, _ in blocks}:
         weight, length, points = 1.0, 0.0, 0.0
-        for depth in range(len(path), 0, -1):
-            if path[depth - 1] in ("html", "body"):
-                break
+        for depth in range(len(path), -1, -1):
             around = path[:depth]
+            # The whole page counts only for blocks directly in it.
+            if (not around or around[-1] in ("html", "body")) and depth < len(path) - 1:
+                break
             length = max(length, weight * chars[around] / nodes[around])
             points = max(points, weight * marks[around] / nodes[around])
             weight *= STEP_WEIGHT
-        if not length:  # text directly in the body
-            length, points = chars[path] / nodes[path], marks[path] / nodes[path]
         inside = not has_article or any(tag in ARTICLE_TAGS for tag in path)
         scores[path] = (length * (1 + points)) ** 0.5 * (1 if inside else OUTSIDE_WEIGHT)
         if any(tag.endswith("*") for tag in path):

@@ -39,6 +39,12 @@ def test_long_comments_do_not_join_a_short_text():
     assert main_text(page) == "A short text, with stops. And a second sentence."
 
 
+def test_short_headings_directly_in_the_body_stay():
+    part = "<h2>Costs</h2><p>" + "Some words, then more of them, and so on to the end of the line. " * 6 + "</p>"
+    for page in (f"<html><body>{part * 4}</body></html>", part * 4):
+        assert main_text(page).split("\n\n")[::2] == ["Costs"] * 4
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<nav>x</nav>"), (3, "u", "<p>" * 3000 + "deep"),
             (4, "u", "<p>a</p>"), (4, "u", "<p>a</p>"), (5, "u", "<!-- open <p>x</p>"), (6, "u", "<div" * 50)]

@@ -1,11 +1,12 @@
 """Personal data in texts: direct identifiers, and the words that give them away.
 
 Emails, IP addresses, card numbers and phone numbers are found by their form.
-Removing them is not enough when the words around still say what stood there. How much a word discloses is
-estimated from the whole corpus: the pointwise mutual information between the word and a
-kind of identifier next to it, as a share of the information that the kind itself
-carries. One means the word never occurs without it. Words above the
-thresholds are generalised, or removed when they disclose nearly everything.
+Removing them is not enough when other words of the text still say what stood there. How much a
+word discloses is estimated from the whole corpus: the pointwise mutual information between the
+word and an identifier (or any identifier of a kind) in one document, as a share of the
+information that the identifier itself carries. One means the word never occurs without it.
+Words above the thresholds are generalised, or removed when they disclose nearly
+everything, wherever they occur.
 
 Everything runs as SQL expressions; no text leaves the JVM.
 """
@@ -15,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of a kind's information from which a word beside it is generalised, and from which it is removed.
+#: Share of an identifier's information from which a word is generalised, and from which it is removed.
 GENERALISE_AT = 0.9
 REMOVE_AT = 0.98
-#: Different identifiers that a word must stand beside; copies of one text count once.
-MIN_VALUES = 5
+#: Different texts in which a word must meet an identifier or a kind; copies of one text count once.
+MIN_TEXTS = 5
 #: Words sent to every task for counting; more are counted by a shuffle.
 BROADCAST_WORDS = 100_000
 
@@ -32,14 +33,14 @@ _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PATTERNS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
 _ANY = "|".join((_EMAIL, _PHONE, _CARD, _IP))
+_MAY_HOLD = "[0-9]|@"
 
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
 #: What replaces an identifier, and a word that hints at one.
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[DETAIL]", "removed": ""}
 
-_WORD = r"\p{L}{3,}+"
+_WORD = r"\p{L}++"
 _FOUND = "array<struct<kind:string,start:int,end:int>>"
-_BESIDE = "array<struct<kind:string,value:string,word:string,start:int,end:int>>"
 
 
 def _digits(value: Column) -> Column:
@@ -64,7 +65,7 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _pieces(text: Column, pattern: str) -> Column:
+def _pieces(text: Column, pattern: str | Column) -> Column:
     """The text as pairs of a gap and the match after it; the last match is null."""
     return F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
@@ -97,85 +98,99 @@ def identifier_spans(text: Column) -> Column:
                       for k in PATTERNS))
 
 
-def _words_beside(text: Column) -> Column:
-    """The nearest word on either side of every identifier, on the same line, with its place."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kind"), F.lit("").alias("value"),
-                     F.array().cast(_BESIDE).alias("found"))
-    after, before = r"^[^\p{L}\n]{0,8}(" + _WORD + ")", "(" + _WORD + r")[^\p{L}\n]{0,8}$"
-
-    def step(state: Column, piece: Column) -> Column:
-        gap, hit = piece["gap"], F.coalesce(piece["hit"], F.lit(""))
-        end = state["at"] + F.length(gap)
-        kind = F.when(hit == "", "").when(F.contains(hit, F.lit("@")), "email")
-        for name, test in (("phone", hit.startswith("+")), ("ip", hit.rlike(r"^[0-9]+(?:\.[0-9]+){3}$")),
-                           ("card", F.lit(True))):
-            kind = kind.when(test, F.when(_valid(name, hit), name).otherwise(""))
-        # What remains of the gap once the word is cut off tells where the word stands.
-        head = F.regexp_extract(gap, after, 1)
-        head_end = state["at"] + F.length(F.regexp_extract(gap, after, 0))
-        tail = F.regexp_extract(gap, before, 1)
-        tail_start = end - F.length(F.regexp_extract(gap, before, 0))
-        beside = F.array(
-            F.struct(state["kind"].alias("kind"), state["value"].alias("value"), head.alias("word"),
-                     (head_end - F.length(head)).alias("start"), head_end.alias("end")),
-            F.struct(kind.alias("kind"), hit.alias("value"), tail.alias("word"), tail_start.alias("start"),
-                     (tail_start + F.length(tail)).alias("end")))
-        return F.struct((end + F.length(hit)).alias("at"), kind.alias("kind"), hit.alias("value"), F.concat(
-            state["found"], F.filter(beside, lambda x: (x["kind"] != "") & (x["word"] != ""))).alias("found"))
-
-    return F.aggregate(_pieces(text, _ANY), start, step, lambda state: state["found"])
+def _words(text: Column) -> Column:
+    """The different words of a text outside its identifiers, as written."""
+    outside = F.when(text.rlike(_MAY_HOLD), F.regexp_replace(text, _ANY, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(outside, F.lit(_WORD), F.lit(0)))
+
+
+def _lower_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(_words(text), F.lower))
+
+
+def _joined_with(words: DataFrame, few: DataFrame, size: int) -> DataFrame:
+    return words.join(F.broadcast(few) if size <= BROADCAST_WORDS else few, "word")
+
+
+def telling_words(docs: DataFrame) -> DataFrame:
+    """Words that disclose an identifier or a kind of identifier: ``word`` (lower case) and ``share``."""
+    texts = docs.select("text").where("text is not null")
+    found = texts.where(F.col("text").rlike(_MAY_HOLD)).withColumn("spans", identifier_spans(F.col("text"))).where(
+        F.size("spans") > 0)
+    values = F.transform("spans", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
+    held = found.select(
+        F.xxhash64("text").alias("text_key"), _lower_words(F.col("text")).alias("words"),
+        F.array_distinct(F.concat(F.transform("spans", lambda s: s["kind"]), values)).alias("secrets")).groupBy(
+        "text_key").agg(F.count("*").alias("copies"), F.first("words").alias("words"),
+                        F.first("secrets").alias("secrets")).checkpoint()
+    # Secrets that stand in the same texts meet the same words equally often, so one of them is enough.
+    places = held.select("text_key", "copies", F.explode("secrets").alias("secret"))
+    sets = places.groupBy("secret").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("held"), F.bit_xor("text_key").alias("a"),
+        F.bit_xor(F.xxhash64("text_key")).alias("b")).where(F.col("texts") >= MIN_TEXTS).groupBy(
+        "texts", "held", "a", "b").agg(F.min("secret").alias("secret")).select("secret", "held")
+    pairs = places.select("text_key", "secret").join(sets, "secret").join(
+        held.select("text_key", "copies", "words"), "text_key").select(
+        "secret", "held", "copies", F.explode("words").alias("word")).groupBy("secret", "held", "word").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("together")).where(
+        F.col("texts") >= MIN_TEXTS).checkpoint()
+    asked = pairs.select("word").distinct()
+    size = asked.count()
+    counts = _joined_with(texts.select(F.explode(_lower_words(F.col("text"))).alias("word")), asked, size).groupBy(
+        "word").agg(F.count("*").alias("times"))
+    # ln p(secret | word) / p(secret), as a share of -ln p(secret).
+    information = F.log(F.lit(float(max(texts.count(), 1))) / F.col("held"))
+    share = 1 + F.try_divide(F.log(F.col("together") / F.col("times")), information)
+    # So many meetings must not be expected by chance for any of the words asked about.
+    return pairs.join(counts, "word").where(F.col("texts") * information > F.log(F.lit(float(size + 1)))).groupBy(
+        "word").agg(F.max(share).alias("share")).where(F.col("share") >= GENERALISE_AT)
 
 
 def disclosing_words(docs: DataFrame) -> DataFrame:
-    """Places of words that disclose an identifier beside them: ``doc_id``, ``text_key``, ``terms``.
+    """The telling words of every text that has some: ``doc_id``, ``text_key``, ``levels``.
 
-    ``terms`` holds spans of kind ``term`` (to generalise) or ``removed``. The
-    counts cover every row of ``docs``; only texts with such words are returned.
+    ``levels`` maps each word, as written, to ``term`` (to generalise) or ``removed``.
     """
-    texts = docs.select("doc_id", "text").where("text is not null")
-    beside = texts.where(F.col("text").rlike("[0-9]|@")).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.inline(_words_beside(F.col("text")))).withColumn(
-        "word", F.lower("word")).checkpoint()
-    pairs = beside.groupBy("kind", "word").agg(
-        F.count("*").alias("together"), F.approx_count_distinct("value").alias("values"))
-    pairs = pairs.where(F.col("values") >= MIN_VALUES).checkpoint()
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("word"))
-    asked = pairs.select(F.col("word").alias("asked")).distinct()
-    if asked.count() <= BROADCAST_WORDS:
-        counts = words.join(F.broadcast(asked), F.col("word") == F.col("asked"), "left").groupBy("asked").agg(
-            F.count("*").alias("times"))
-    else:
-        counts = words.groupBy("word").agg(F.count("*").alias("times")).join(
-            asked, F.col("word") == F.col("asked"), "left").groupBy("asked").agg(F.sum("times").alias("times"))
-    counts = counts.checkpoint()
-    total = counts.agg(F.sum("times")).first()[0] or 1
-    kinds = beside.groupBy("kind").agg(F.greatest(F.count("*") / 2, F.lit(1)).alias("identifiers"))
-    # ln p(kind | word) / p(kind), as a share of -ln p(kind).
-    share = 1 + F.log(F.least(F.col("together") / F.col("times"), F.lit(1.0))) / F.log(
-        F.greatest(F.lit(float(total)) / F.col("identifiers"), F.lit(2.0)))
-    telling = pairs.join(counts, F.col("word") == F.col("asked")).join(kinds, "kind").withColumn(
-        "share", share).where(F.col("share") >= GENERALISE_AT).select("kind", "word", "share")
+    telling = telling_words(docs).checkpoint()
+    forms = docs.where("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.explode(_words(F.col("text"))).alias("form")).withColumn(
+        "word", F.lower("form"))
     level = F.when(F.col("share") >= REMOVE_AT, "removed").otherwise("term")
-    return beside.join(telling, ["kind", "word"]).groupBy("doc_id", "text_key", "start", "end").agg(
-        F.min(level).alias("kind")).groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms")).withColumn(
-        "terms", F.transform("terms", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"),
-                                                         x["end"].alias("end"))))
+    return _joined_with(forms, telling, telling.count()).groupBy("doc_id", "text_key").agg(
+        F.map_from_entries(F.collect_set(F.struct("form", level))).alias("levels"))
+
+
+def _term_spans(text: Column, levels: Column) -> Column:
+    """Spans of the words that are keys of ``levels``, each with its value as kind."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(levels), "|"), F.lit(r")(?!\p{L})"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+
+    def step(state: Column, piece: Column) -> Column:
+        begin = state["at"] + F.length(piece["gap"])
+        end = begin + F.length(F.coalesce(piece["hit"], F.lit("")))
+        span = F.struct(F.element_at(levels, piece["hit"]).alias("kind"), begin.alias("start"), end.alias("end"))
+        return F.struct(end.alias("at"), F.when(piece["hit"].isNotNull(), F.concat(
+            state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(_pieces(text, pattern), start, step, lambda state: state["found"])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with ``found``, its identifiers, and ``terms``, the words that disclose one.
 
     All columns stay; ``found`` and ``terms`` replace columns of those names. Null and empty
-    texts have neither, and a row without an id has no ``terms``. Repeated rows each get
-    their own.
+    texts have neither. ``terms`` has every place of a telling word outside the identifiers.
+    Repeated rows each get their own.
     """
-    terms = disclosing_words(docs).withColumnRenamed("doc_id", "term_doc")
-    same = (F.col("doc_id") == F.col("term_doc")) & (F.xxhash64("text") == F.col("text_key"))
+    words = disclosing_words(docs).withColumnRenamed("doc_id", "term_doc")
+    same = F.col("doc_id").eqNullSafe(F.col("term_doc")) & (F.xxhash64("text") == F.col("text_key"))
     kept = [c for c in docs.columns if c not in ("found", "terms")]
-    return docs.select(*kept).join(terms, same, "left").select(
+    none = F.array().cast(_FOUND)
+    spans = docs.select(*kept).join(words, same, "left").select(
         *kept, identifier_spans(F.col("text")).alias("found"),
-        F.coalesce("terms", F.array().cast(_FOUND)).alias("terms"))
+        F.when(F.col("levels").isNull(), none).otherwise(_term_spans(F.col("text"), F.col("levels"))).alias("terms"))
+    return spans.withColumn("terms", F.filter("terms", lambda t: ~F.exists(
+        "found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
 
 
 def span_text(spans: Column) -> Column:

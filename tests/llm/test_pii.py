@@ -57,6 +57,17 @@ def test_copies_do_not_make_a_word_telling_and_odd_rows(spark):
     assert len(got) == 53 and not any(r.terms for r in got)
 
 
+def test_a_name_that_gives_one_person_away_is_masked_everywhere(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"note {'abcdefgh'[i]}x: contact Zorbel at z@example.org today") for i in range(8)]
+    rows += [(10 + i, f"contact us at the desk today, note {'abcdefgh'[i % 8]}x {i}") for i in range(80)]
+    rows += [(100, "ZORBEL was here; Zorbels were not"), (None, "ask Zorbel")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert clean[0] == "note ax: contact [DETAIL] at [EMAIL] today" and clean[10] == rows[8][1]
+    assert clean[100] == "[DETAIL] was here; Zorbels were not" and clean[None] == "ask [DETAIL]"
+
+
 def test_overlapping_spans_share_a_label(spark):
     spans = "array(named_struct('kind','ip','start',6,'end',9), named_struct('kind','email','start',2,'end',7))"
     row = spark.range(1).select(redacted(F.lit("ab12345678cd"), F.expr(spans)).alias("t")).first()

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipmlens.llm.words import PUNCTUATION, span_hashes, split_words, text_slices
@@ -75,16 +75,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _fit_link(form: np.ndarray, doc: np.ndarray, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray,
-              forms: int, steps: int = 120) -> tuple[np.ndarray, np.ndarray, float]:
-    """Logistic regression on the documents ``rows`` marks, with a small penalty on the weights."""
+              weight: np.ndarray, forms: int, steps: int = 120) -> tuple[np.ndarray, np.ndarray, float]:
+    """Logistic regression on the documents ``rows`` marks, each with its weight; large coefficients cost a little."""
     inside = rows[doc]
     form, doc = form[inside], doc[inside]
     n, m = len(truth), earlier.shape[1]
     state = np.zeros(forms + m + 1)
     drift, scale = np.zeros_like(state), np.zeros_like(state)
+    part = np.where(rows, weight, 0) / weight[rows].sum()
     for t in range(1, steps + 1):
         lean = np.bincount(doc, state[form], n) + earlier @ state[forms: forms + m] + state[-1]
-        miss = np.where(rows, truth - _sigmoid(lean), 0) / rows.sum()
+        miss = part * (truth - _sigmoid(lean))
         slope = np.concatenate((np.bincount(form, miss[doc], forms), miss @ earlier, [miss.sum()]))
         slope[:-1] -= 1e-4 * state[:-1]
         drift = 0.9 * drift + 0.1 * slope
@@ -104,12 +105,15 @@ def _telling_forms(slots: np.ndarray, doc: np.ndarray, truth: np.ndarray) -> np.
     return common[best[gain[best] > 10]]
 
 
-def fit_chain(slots: np.ndarray, first: np.ndarray, truth: np.ndarray, categories: Sequence[str]) -> Chain:
+def fit_chain(slots: np.ndarray, first: np.ndarray, truth: np.ndarray, categories: Sequence[str],
+              weight: np.ndarray | None = None) -> Chain:
     """Fit the chain to documents (``text_forms``) and their 0/1 categories, one column each.
 
     A document may lack a category (NaN); it then only takes part in the others. A category
-    without examples gets no weights and one half.
+    without examples gets no weights and one half. ``weight`` says how many documents each one
+    stands for, one by default.
     """
+    weight = np.ones(len(truth)) if weight is None else weight
     doc = np.repeat(np.arange(len(truth)), np.diff(first))
     forms = np.zeros(0, np.int64)
     for column in truth.T:
@@ -126,12 +130,12 @@ def fit_chain(slots: np.ndarray, first: np.ndarray, truth: np.ndarray, categorie
             links.append(Link(name, np.zeros(len(forms)), np.zeros(earlier.shape[1]), 0.0))
             earlier = np.column_stack((earlier, np.full(len(truth), 0.5)))
             continue
-        links.append(Link(name, *_fit_link(form, doc, earlier, value, known, len(forms))))
+        links.append(Link(name, *_fit_link(form, doc, earlier, value, known, weight, len(forms))))
         unseen = np.zeros(len(truth))
         for k in range(FOLDS):
             rows = known & (fold != k)
             if rows.any():
-                words, before, bias = _fit_link(form, doc, earlier, value, rows, len(forms))
+                words, before, bias = _fit_link(form, doc, earlier, value, rows, weight, len(forms))
                 lean = np.bincount(doc, words[form], len(truth)) + earlier @ before + bias
                 unseen = np.where(fold == k, _sigmoid(lean), unseen)
         earlier = np.column_stack((earlier, unseen))
@@ -162,19 +166,24 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Mapping[str, Col
     """Fit a chain on labelled documents, ``max_docs`` at most for each value of the last category.
 
     ``categories`` names each category in prediction order, with its 0/1 column over
-    ``labels``. Documents are chosen by a hash of their id. Null labels and labels
-    without a document are ignored.
+    ``labels``. Documents are chosen by a hash of their id and weighted by how many labels they
+    stand for, so the share of each value does not depend on ``max_docs``. Null labels
+    and labels without a document are ignored.
     """
     truth = F.array(*(c.cast("double") for c in categories.values()))
     chosen = labels.select("doc_id", truth.alias("truth")).withColumn("last", F.element_at("truth", -1))
-    order = Window.partitionBy("last").orderBy(F.xxhash64("doc_id"), "truth")
-    chosen = chosen.where("last in (0, 1)").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
+    counts = {row["last"]: row["count"] for row in chosen.where("last in (0, 1)").groupBy("last").count().collect()}
+    first_of = [chosen.where(F.col("last") == value).orderBy(F.xxhash64("doc_id"), "truth").limit(max_docs)
+                for value in (0, 1)]
+    chosen = first_of[0].union(first_of[1])
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "truth").mapInArrow(
         _form_rows, "forms binary, truth array<double>").toArrow()
     slots = [np.frombuffer(x, "<u4") for x in rows.column(0).to_pylist()]
     first = np.concatenate(([0], np.cumsum([len(x) for x in slots]))).astype(np.int64)
     truth = np.array(rows.column(1).to_pylist(), dtype=np.float64).reshape(len(slots), len(categories))
-    return fit_chain(np.concatenate([np.zeros(0, np.int64), *slots]).astype(np.int64), first, truth, list(categories))
+    weight = np.array([max(1, counts[last] / max_docs) for last in truth[:, -1]])
+    return fit_chain(np.concatenate([np.zeros(0, np.int64), *slots]).astype(np.int64), first, truth, list(categories),
+                     weight)
 
 
 def toxicity(text: Column, chain: Chain) -> Column:

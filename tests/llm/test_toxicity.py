@@ -42,3 +42,13 @@ def test_odd_rows_and_no_labels(spark):
     got = score_toxicity(docs, chain).collect()
     assert len(got) == 4 and all(r.p_toxic == 0.5 for r in got)
     assert score_toxicity(docs.limit(0), chain).collect() == []
+
+
+def test_the_share_of_toxic_documents_does_not_depend_on_the_sample(spark):
+    # Texts without any telling word: only the balance of the labels counts.
+    docs = spark.range(900).selectExpr("id as doc_id", "'plain words' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 9 = 0) as toxic")
+    for most in (50, 1000):
+        chain = learn_chain(docs, labels, {"toxic": F.col("toxic")}, max_docs=most)
+        chance = score_toxicity(docs.limit(1), chain).first().p_toxic
+        assert abs(chance - 1 / 9) < 0.03

@@ -35,12 +35,16 @@ _BEGINNINGS = (3, 4, 5, 6, 7, 8)
 
 
 class Link(NamedTuple):
-    """One category's model: weights of the kept forms, of the earlier probabilities, and a bias."""
+    """One category's model: weights of the kept forms, of the earlier probabilities, and a bias.
+
+    It is not ``fitted`` when the category had no labels; its one half then says nothing.
+    """
 
     category: str
     words: np.ndarray
     earlier: np.ndarray
     bias: float
+    fitted: bool = True
 
 
 class Chain(NamedTuple):
@@ -127,7 +131,7 @@ def fit_chain(slots: np.ndarray, first: np.ndarray, truth: np.ndarray, categorie
     for name, column in zip(categories, truth.T):
         known, value = np.isfinite(column), np.nan_to_num(column)
         if not known.any():
-            links.append(Link(name, np.zeros(len(forms)), np.zeros(earlier.shape[1]), 0.0))
+            links.append(Link(name, np.zeros(len(forms)), np.zeros(earlier.shape[1]), 0.0, False))
             earlier = np.column_stack((earlier, np.full(len(truth), 0.5)))
             continue
         links.append(Link(name, *_fit_link(form, doc, earlier, value, known, weight, len(forms))))
@@ -198,18 +202,23 @@ def toxicity(text: Column, chain: Chain) -> Column:
     return F.arrow_udf(score, ", ".join(f"{name} double" for name in names))(text)
 
 
+def _is_toxic(chance: Column, chain: Chain, threshold: float) -> Column:
+    return chance >= threshold if chain.links[-1].fitted else F.lit(False)
+
+
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, a probability per category and ``is_toxic`` for every row of ``docs``.
 
-    ``is_toxic`` says whether the last category reaches ``threshold``. Null texts are
+    ``is_toxic`` says whether the last category reaches ``threshold``; without labels for it no
+    document is toxic. Null texts are
     empty and score by the bias alone; ids are passed on as they are.
     """
     chances = docs.select("doc_id", toxicity(F.col("text"), chain).alias("p"))
     names = [link.category for link in chain.links]
     return chances.select("doc_id", *(F.col(f"p.{name}").alias(f"p_{name}") for name in names),
-                          (F.col(f"p.{names[-1]}") >= threshold).alias("is_toxic"))
+                          _is_toxic(F.col(f"p.{names[-1]}"), chain, threshold).alias("is_toxic"))
 
 
 def without_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the documents whose last category reaches ``threshold``."""
-    return docs.where(toxicity(F.col("text"), chain)[chain.links[-1].category] < threshold)
+    """``docs`` without the documents whose last category reaches ``threshold``; all of them without labels for it."""
+    return docs.where(~_is_toxic(toxicity(F.col("text"), chain)[chain.links[-1].category], chain, threshold))

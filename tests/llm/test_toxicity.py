@@ -52,3 +52,11 @@ def test_the_share_of_toxic_documents_does_not_depend_on_the_sample(spark):
         chain = learn_chain(docs, labels, {"toxic": F.col("toxic")}, max_docs=most)
         chance = score_toxicity(docs.limit(1), chain).first().p_toxic
         assert abs(chance - 1 / 9) < 0.03
+
+
+def test_without_labels_every_document_stays(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for rows in ([], [(1, None, None)]):
+        chain = learn_chain(docs, spark.createDataFrame(rows, "doc_id long, junk int, toxic int"), categories())
+        assert without_toxic(docs, chain).count() == 2
+        assert not any(r.is_toxic for r in score_toxicity(docs, chain).collect())

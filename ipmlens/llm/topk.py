@@ -76,11 +76,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     Both tables have an id and a vector. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; ties go to the smaller id, and a query with
     fewer candidates gets them all. Rows without an id, and vectors that are null or hold
-    a null or non-finite component, take no part.
+    a null or non-finite component, take no part. A query id that occurs more than once is
+    asked once, with the smallest of its vectors.
     """
     pick = [F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")]
     vectors = vectors.select(*pick).where("vec_id is not null")
-    queries = queries.select(*pick).where("vec_id is not null")
+    finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
+    queries = queries.select(*pick).where(F.col("vec_id").isNotNull() & finite).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // query_block))
     number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     found = None

@@ -25,3 +25,11 @@ def test_few_candidates_and_empty_tables(spark):
     got = top_k(table, table.where("vec_id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 2, 256 * 128), (0, 2, 1, -256 * 256)]
     assert top_k(table, table.limit(0)).collect() == [] and top_k(table.limit(0), table).collect() == []
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    table = spark.createDataFrame([(i, [float(i)]) for i in range(1, 9)], "vec_id long, embedding array<double>")
+    again = spark.createDataFrame([(1, [1.0]), (1, [1.0]), (1, [2.0]), (1, None), (1, [None])], table.schema)
+    for block in (1000, 1):
+        got = sorted(top_k(table, again, query_block=block).collect())
+        assert [(r.rank, r.vec_id, r.score) for r in got] == [(n, 9 - n, (9 - n) * 256 * 256) for n in range(1, 6)]

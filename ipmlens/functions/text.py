@@ -28,6 +28,20 @@ def nfc(c: Column | str) -> Column:
     return _nfc(col_of(c))
 
 
+@pandas_udf(StringType())
+def _unaccented(values: pd.Series) -> pd.Series:
+    def plain(s):
+        if not isinstance(s, str):
+            return None
+        return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+    return values.map(plain)
+
+
+def unaccented(c: Column | str) -> Column:
+    """Text without accents and other marks on its letters: 'Á' becomes 'A' and 'Ñ' becomes 'N'."""
+    return _unaccented(col_of(c))
+
+
 def normalised_answer(c: Column | str) -> Column:
     """Trimmed, composed and upper-cased answer, so 'Sí', 'SÍ' and a decomposed 'Sí' agree."""
     return F.upper(nfc(F.trim(col_of(c))))

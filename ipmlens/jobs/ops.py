@@ -170,7 +170,7 @@ def _clean_extract(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     book_rows = book.count()
     current = extract.current_extract(raw)
     valid, bad = extract.split_valid_ids(current)
-    return extract.clean_and_decode(valid, book, book_rows), bad
+    return extract.clean_and_decode(valid, book, book_rows, extract.place_names(raw)), bad
 
 
 def extract_clean_decode(spark: SparkSession, base_dir: str) -> DataFrame:

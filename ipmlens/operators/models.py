@@ -154,13 +154,16 @@ def fit_forest(train: DataFrame, cols: Sequence[str] = INDICATORS, trees: int =
     Tree training reads its input several times (metadata, binning, bagging),
     so the narrow (features, label) frame is persisted for the fit and
     released after it; a lost executor only makes Spark recompute its part.
+
+    The result is a copy without the training summary. That summary holds on to
+    the session, which cannot be sent to executors once it has observed a query.
     """
     feats = indicator_features(train, cols).select(
         "features", F.col(POOR_FLAG).cast("double").alias(POOR_FLAG)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol=POOR_FLAG,
                                     featuresCol="features", predictionCol="prediction")
-        return rf.fit(feats)
+        return rf.fit(feats).copy()
     finally:
         feats.unpersist()
 

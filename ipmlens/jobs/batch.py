@@ -6,7 +6,9 @@ returns a lazy ``DataFrame``; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ipmlens.functions.columns import age_band, capitalized, pct_half_up
@@ -163,8 +165,8 @@ BUNDLE_REPORTS: dict[str, tuple[str, ...]] = {
 }
 
 
-def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
-    """The seven standard reports as one long table (report, key1, key2, measures).
+def report_groups(records: DataFrame, measures: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Every group of the seven standard reports (report, key1, key2) with its ``measures``, per value of ``by``.
 
     All seven groupings are computed by a single aggregation with grouping
     sets: the wide records are read once, expanded per grouping set inside
@@ -173,9 +175,8 @@ def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
     names = list(BUNDLE_REPORTS)
     keys = sorted({c for cols in BUNDLE_REPORTS.values() for c in cols})
     rec = records.withColumn("anio", F.col("anio").cast("string"))
-    sets = [[F.col(c) for c in BUNDLE_REPORTS[n]] for n in names]
-    agg = rec.groupingSets(sets, *keys).agg(
-        F.grouping_id(*keys).alias("_gid"), *profiles.poverty_measures())
+    sets = [[F.col(c) for c in (*by, *BUNDLE_REPORTS[n])] for n in names]
+    agg = rec.groupingSets(sets, *by, *keys).agg(F.grouping_id(*by, *keys).alias("_gid"), *measures)
     # Which grouping set produced a row: the columns not grouped have their bit set.
     label = None
     for n in names:
@@ -191,22 +192,31 @@ def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
         k2 = F.col(cols[1]).cast("string") if len(cols) > 1 else F.lit(None).cast("string")
         key1 = F.when(cond, k1) if key1 is None else key1.when(cond, k1)
         key2 = F.when(cond, k2) if key2 is None else key2.when(cond, k2)
-    flat = tagged.select("report", key1.alias("key1"), key2.alias("key2"), "people", "poor", "avg_score", "rate")
-    # Only the top groups of the municipality report are kept; the window runs
-    # over that report's groups (one row per municipality and department).
-    w = Window.partitionBy("report").orderBy(
+    others = [c for c in agg.columns if c not in (*by, *keys, "_gid")]
+    return tagged.select(*by, "report", key1.alias("key1"), key2.alias("key2"), *others)
+
+
+def top_groups_only(groups: DataFrame, top_k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """``groups`` with only the best ``top_k`` places by ``avg_score`` in the municipality report."""
+    # The window runs over that report's groups (one row per municipality and department).
+    w = Window.partitionBy(*by, "report").orderBy(
         F.col("avg_score").desc_nulls_last(), F.col("key1").asc_nulls_last(), F.col("key2").asc_nulls_last())
-    ranked = flat.withColumn("_rank", F.when(F.col("report") == "top_municipalities", F.row_number().over(w)))
-    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= top_k)).select(*BUNDLE_COLUMNS)
+    ranked = groups.withColumn("_rank", F.when(F.col("report") == "top_municipalities", F.row_number().over(w)))
+    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= top_k)).drop("_rank")
+
+
+def report_bundle(records: DataFrame, top_k: int = 10) -> DataFrame:
+    """The seven standard reports as one long table (report, key1, key2, measures)."""
+    return top_groups_only(report_groups(records, profiles.poverty_measures()), top_k).select(*BUNDLE_COLUMNS)
 
 
-def bundle_records(star: Star) -> DataFrame:
-    """Current records with every attribute that the bundle's reports group by."""
+def bundle_records(star: Star, records: DataFrame | None = None) -> DataFrame:
+    """Current (or the given) records with every attribute that the bundle's reports group by."""
     return star.left_records(
         ["municipio", "persona", "clasificacion", "zona", "tiempo"],
         {"municipio": ["nom_municipio", "nom_departamento"],
          "persona": ["nivel_educativo", "actividad_economica", "cotiza_pension"],
-         "clasificacion": ["grupo_desc", "clasificacion_desc"], "zona": ["zona_desc"], "tiempo": ["anio"]})
+         "clasificacion": ["grupo_desc", "clasificacion_desc"], "zona": ["zona_desc"], "tiempo": ["anio"]}, records)
 
 
 def batch_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ import argparse
 import inspect
 import sys
 
-from ipmlens.jobs import batch, dated_reports, insights, models, ops, scoring, web
+from ipmlens.jobs import (
+    batch, by_load, charts, dated_reports, insights, model_checks, models, ops, places, refresh, scoring, web,
+)
 
-_MODULES = (batch, web, ops, models, insights, dated_reports, scoring)
+_MODULES = (batch, web, charts, ops, models, model_checks, insights, places, by_load, refresh, dated_reports, scoring)
 
 
 def available_jobs() -> dict:

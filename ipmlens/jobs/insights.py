@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ipmlens.functions.columns import pct_half_up
 from ipmlens.jobs.models import usable_patterns
 from ipmlens.operators.combinations import frequent_combinations
-from ipmlens.operators.cube import measure_cube
+from ipmlens.operators.cube import boxplot_cube, measure_cube, score_summaries
+from ipmlens.operators.packages import best_packages
+from ipmlens.operators.prepare import usable_records
+from ipmlens.operators.selection import as_bits
 from ipmlens.operators.transitions import move_shares, poverty_moves
 from ipmlens.plans.star import load_star
 from ipmlens.session import result_dir
@@ -30,6 +34,26 @@ def poverty_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(cube.schema).parquet(path).select(*cube.columns)
 
 
+def score_boxplot_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box plots of the score for every dashboard filter by zone, group, segment and municipality.
+
+    Publishes the summaries of the finest cells (``summaries``), from which ``boxplot_cube`` draws any slice.
+    """
+    star = load_star(spark, base_dir)
+    records = star.left_records(["clasificacion", "zona"], {"clasificacion": ["grupo_desc"], "zona": ["zona_desc"]})
+    summaries = score_summaries(records, CUBE_DIMENSIONS)
+    path = publish(spark, result_dir(spark, "score_summaries", base_dir), summaries.write.parquet)
+    return boxplot_cube(spark.read.schema(summaries.schema).parquet(path), CUBE_DIMENSIONS)
+
+
+def intervention_packages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per municipality, the three deprivations whose joint removal lifts most people out of poverty."""
+    star = load_star(spark, base_dir)
+    usable = usable_records(star.records()).join(star.join_side("municipio", ["nom_municipio"]), "municipio_sk")
+    best = best_packages(usable.withColumn("bits", as_bits()), ["municipio_sk", "nom_municipio"])
+    return best.withColumn("lifted_pct", pct_half_up("lifted", "poor", 2))
+
+
 def poverty_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How people move into and out of poverty between one survey and their next, by survey years."""
     return move_shares(poverty_moves(load_star(spark, base_dir).records()))

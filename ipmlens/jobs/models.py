@@ -20,7 +20,8 @@ from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY, SCORE
 ZCOLS = [f"z_{c}" for c in INDICATORS]
 
 
-def _usable(spark: SparkSession, base_dir: str) -> DataFrame:
+def usable_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current records whose fifteen flags are all 0 or 1."""
     return usable_records(current_records(read_table(spark, base_dir, "fact_caracteristicas")))
 
 
@@ -31,13 +32,13 @@ def _scaled(usable: DataFrame) -> tuple[DataFrame, dict]:
 
 def feature_standardization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Z-scores of the fifteen flags per usable record (sample standard deviation)."""
-    scaled, _ = _scaled(_usable(spark, base_dir))
+    scaled, _ = _scaled(usable_fact(spark, base_dir))
     return scaled.select(RECORD_KEY, *ZCOLS)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key-hash 80/20 split of usable records, independent of partitioning."""
-    return _usable(spark, base_dir).select(RECORD_KEY, models.is_train().alias("is_train"))
+    return usable_fact(spark, base_dir).select(RECORD_KEY, models.is_train().alias("is_train"))
 
 
 def _patterns(spark: SparkSession, usable: DataFrame) -> DataFrame:
@@ -53,11 +54,12 @@ def _patterns(spark: SparkSession, usable: DataFrame) -> DataFrame:
 
 def usable_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag patterns of the usable records with their weights."""
-    return _patterns(spark, _usable(spark, base_dir))
+    return _patterns(spark, usable_fact(spark, base_dir))
 
 
-def _segmentation(spark: SparkSession, base_dir: str, k: int = 4):
-    usable = _usable(spark, base_dir)
+def segmentation(spark: SparkSession, base_dir: str, k: int = 4):
+    """Usable records, and their flag patterns with the K-Means segment (``cluster``) that each belongs to."""
+    usable = usable_fact(spark, base_dir)
     patterns = _patterns(spark, usable)
     # Weighted pattern statistics equal the statistics over all usable records.
     stats = models.fit_standardizer(patterns, weight="weight")
@@ -73,7 +75,7 @@ def kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     same objective as fitting every record); the pattern -> segment map
     (at most 2**15 rows) is broadcast back to the records.
     """
-    usable, labelled = _segmentation(spark, base_dir)
+    usable, labelled = segmentation(spark, base_dir)
     cost = labelled.agg(F.sum(F.col("weight") * F.col("dist2")).alias("cost"))
     mapping = labelled.select("pattern", "cluster")
     out = usable.select(RECORD_KEY, indicator_pattern().alias("pattern")).join(
@@ -89,7 +91,7 @@ def _attach_total(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def weighted_kmeans_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment of each indicator pattern from K-Means on pattern counts."""
-    _, labelled = _segmentation(spark, base_dir)
+    _, labelled = segmentation(spark, base_dir)
     return labelled.select("pattern", "cluster")
 
 
@@ -103,7 +105,7 @@ def kmeans_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """First two principal components of the z-scored flags, with explained variance shares."""
-    scaled, _ = _scaled(_usable(spark, base_dir))
+    scaled, _ = _scaled(usable_fact(spark, base_dir))
     points = scaled.select(RECORD_KEY, *ZCOLS)
     model, signs, explained = models.pca_fit(points, ZCOLS)
     return models.pca_project(model, signs, explained, points, ZCOLS)
@@ -111,7 +113,7 @@ def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted_forest(spark: SparkSession, base_dir: str):
     """The poverty forest fitted on the training records, and the test records."""
-    data = _usable(spark, base_dir).where(F.col(POOR_FLAG).isNotNull()).withColumn(
+    data = usable_fact(spark, base_dir).where(F.col(POOR_FLAG).isNotNull()).withColumn(
         "_train", models.is_train())
     model = models.fit_forest(data.where("_train"))
     return model, data.where(~F.col("_train"))
@@ -136,7 +138,7 @@ def top_feature_share(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
 
 
 def _fixed_poverty_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    usable = _usable(spark, base_dir).where(F.col(POOR_FLAG).isNotNull())
+    usable = usable_fact(spark, base_dir).where(F.col(POOR_FLAG).isNotNull())
     flags = sum((F.col(c) for c in INDICATORS), F.lit(0))
     return usable.select(F.col(POOR_FLAG).alias("label"),
                          F.when(flags >= 5, 1).otherwise(0).alias("prediction"))
@@ -155,13 +157,13 @@ def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE, R squared and MAE of the fixed prediction 'number of flags equal to 1'."""
-    usable = _usable(spark, base_dir).where(F.col(SCORE).isNotNull())
+    usable = usable_fact(spark, base_dir).where(F.col(SCORE).isNotNull())
     flags = sum((F.col(c) for c in INDICATORS), F.lit(0))
     return models.regression_metrics(usable.select(SCORE, flags.cast("double").alias("_pred")), SCORE, "_pred")
 
 
 def _ridge(spark: SparkSession, base_dir: str):
-    scaled, _ = _scaled(_usable(spark, base_dir))
+    scaled, _ = _scaled(usable_fact(spark, base_dir))
     data = scaled.where(F.col(SCORE).isNotNull()).withColumn("_train", models.is_train())
     model = models.fit_ridge(data.where("_train"), ZCOLS)
     return model, data.where(~F.col("_train"))
@@ -184,7 +186,7 @@ MODEL_RESULT_SCHEMA = "model string, metric string, item string, value double"
 
 def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flat rows (model, metric, item, value) of the three fitted models."""
-    usable, labelled = _segmentation(spark, base_dir)
+    usable, labelled = segmentation(spark, base_dir)
     km = labelled.groupBy("cluster").agg(F.sum("weight").alias("size"),
                                          F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("mean_score"))
     km_rows = km.select(F.lit("kmeans").alias("model"), F.lit("size").alias("metric"),

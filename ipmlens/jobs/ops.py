@@ -164,7 +164,8 @@ def person_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_and_read(spark, hist, f"{work_dir(spark, 'person_history')}/history")
 
 
-def _clean_extract(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def cleaned_extract(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(clean and decoded current rows of the raw extract, current rows without a valid record id)."""
     raw = read_table(spark, base_dir, "registro_plano")
     book = read_table(spark, base_dir, "diccionario_codigos")
     book_rows = book.count()
@@ -175,7 +176,7 @@ def _clean_extract(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 def extract_clean_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean and decode the raw extract; quarantine bad record ids; write the clean table."""
-    clean, bad = _clean_extract(spark, base_dir)
+    clean, bad = cleaned_extract(spark, base_dir)
     root = work_dir(spark, "extract_clean_decode")
     bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
     return _write_and_read(spark, clean, f"{root}/clean")
@@ -188,7 +189,7 @@ def star_build_from_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     dimensions are written first and their row counts decide which of them
     the fact's key lookups may broadcast.
     """
-    clean, _ = _clean_extract(spark, base_dir)
+    clean, _ = cleaned_extract(spark, base_dir)
     root = work_dir(spark, "star_build")
     clean_path = f"{root}/_clean"
     clean.write.mode("errorifexists").parquet(clean_path)

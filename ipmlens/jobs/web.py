@@ -58,26 +58,33 @@ def poverty_by_year_matched(spark: SparkSession, base_dir: str) -> DataFrame:
                                     columns=("people", "poor", "rate", "avg_score"))
 
 
-def headline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def headline_stats(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """One row of headline figures and the label of the commonest deprivation.
 
-    A single aggregate over the records gives the figures and the fifteen
-    indicator totals; that one row is unpivoted to fifteen, labelled from the
-    catalogue, and folded back to one row, so the records are read once.
+    The records are summed once, per municipality name and segment; everything
+    else comes from those few cells. The fifteen indicator totals are then unpivoted,
+    labelled from the catalogue, and folded back to one row.
     """
-    star = load_star(spark, base_dir, with_catalogue=True)
+    star = load_star(spark, base_dir, with_catalogue=True, current_fact=current_fact)
     m = _matched(star, municipio=["nom_municipio"])
-    figures = ["records", "poor", "not_poor", "pct_poor", "mean_score", "municipalities", "segments"]
-    main = m.agg(
+    cells = m.groupBy("nom_municipio", "cluster_kmeans").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("es_pobre_ipm") == 1).alias("poor"),
         F.count_if(F.col("es_pobre_ipm") == 0).alias("not_poor"),
-        pct_half_up(F.sum("es_pobre_ipm"), F.count("es_pobre_ipm"), 1).alias("pct_poor"),
-        mean_half_up("ipm_score", 2).alias("mean_score"),
-        F.count_distinct("nom_municipio").alias("municipalities"),
-        F.count_distinct("cluster_kmeans").alias("segments"),
+        F.sum("es_pobre_ipm").alias("flags"), F.count("es_pobre_ipm").alias("flagged"),
+        F.sum("ipm_score").alias("score"), F.count("ipm_score").alias("scored"),
         *[F.count_if(F.col(c) == 1).alias(c) for c in INDICATORS],
     )
+    figures = ["records", "poor", "not_poor", "pct_poor", "mean_score", "municipalities", "segments"]
+    summed = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("records", "poor", "not_poor", *INDICATORS)}
+    main = cells.agg(
+        summed["records"], summed["poor"], summed["not_poor"],
+        pct_half_up(F.sum("flags"), F.sum("flagged"), 1).alias("pct_poor"),
+        F.round(F.try_divide(F.sum("score"), F.sum("scored")), 2).alias("mean_score"),
+        F.size(F.collect_set("nom_municipio")).cast("long").alias("municipalities"),
+        F.size(F.collect_set("cluster_kmeans")).cast("long").alias("segments"),
+        *[summed[c] for c in INDICATORS],
+    )
     totals = main.unpivot(figures, list(INDICATORS), "codigo", "total")
     cat = star.catalogue_side().select("codigo", "etiqueta", "orden")
     labelled = totals.join(cat, "codigo", "left")
@@ -99,37 +106,37 @@ def dataset_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return crosstabs.combine_single_rows(main, ind)
 
 
-def group_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def group_distribution(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """People per official group in the dimension's order; null for an empty group."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     counts = _matched(star, clasificacion=["grupo_desc"]).groupBy("grupo_desc").agg(
         F.count(F.lit(1)).alias("people"))
     domain = crosstabs.domain_positions(star.clasificacion, "grupo_desc", "grupo_cod")
     return domain.join(counts, "grupo_desc", "left").select("position", "grupo_desc", "people")
 
 
-def indicator_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def indicator_totals(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Deprived records per catalogue indicator with its label, ranked."""
-    star = load_star(spark, base_dir, with_catalogue=True)
+    star = load_star(spark, base_dir, with_catalogue=True, current_fact=current_fact)
     return indicators.indicator_totals(_matched(star), star.catalogue_side())
 
 
-def literacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def literacy_counts(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Records per literacy answer, spelling variants merged, nulls dropped.
 
     Records are first counted per stored spelling, so the Unicode
     normalisation runs once per distinct spelling rather than per record.
     """
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     raw = _matched(star, ["alfabetismo"]).where(F.col("alfabetismo").isNotNull()).groupBy(
         "alfabetismo").agg(F.count(F.lit(1)).alias("people"))
     return raw.groupBy(normalised_answer("alfabetismo").alias("alfabetismo")).agg(
         F.sum("people").cast("long").alias("people"))
 
 
-def score_boxplot(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_boxplot(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Box-plot statistics of the score per official group."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     return stats.boxplot_stats(_matched(star, clasificacion=["grupo_desc"]), "grupo_desc", "ipm_score")
 
 
@@ -148,9 +155,9 @@ def score_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.fence_outliers(m, "grupo_desc", "ipm_score", "persona_fact_sk", max_groups)
 
 
-def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+def indicator_correlation(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Pearson correlation of all 225 ordered indicator pairs, with labels."""
-    star = load_star(spark, base_dir, with_catalogue=True)
+    star = load_star(spark, base_dir, with_catalogue=True, current_fact=current_fact)
     corr = indicators.indicator_correlation(_matched(star))
     return indicators.label_pairs(corr, star.catalogue_side())
 
@@ -162,16 +169,16 @@ def correlation_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators.indicator_correlation(m, group_col="tipo", include_mirror=False)
 
 
-def cluster_indicator_means(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_indicator_means(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Mean of each indicator within each stored segment (3 dp)."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     out = indicators.segment_indicator_means(_matched(star), "cluster_kmeans")
     return out.withColumnRenamed("cluster_kmeans", "cluster")
 
 
-def cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_stats(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Size, mean score and share poor of each stored segment."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star).where(F.col("cluster_kmeans").isNotNull())
     return m.groupBy(F.col("cluster_kmeans").alias("cluster")).agg(
         F.count(F.lit(1)).alias("people"),
@@ -180,9 +187,9 @@ def cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def cluster_group_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_group_crosstab(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Records per stored segment and official group present, zero-filled."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star, clasificacion=["grupo_desc"]).where(F.col("cluster_kmeans").isNotNull())
     m = m.withColumnRenamed("cluster_kmeans", "cluster")
     # Pivot on the dimension's labels (no extra pass to find them), then keep
@@ -217,17 +224,17 @@ def _group_labels(star: Star) -> list[str]:
     return sorted({r["grupo_desc"] for r in rows if r["grupo_desc"] is not None})
 
 
-def sex_group_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def sex_group_crosstab(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Records per sex (variants merged) and each official group, zero-filled."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star, ["sexo"], clasificacion=["grupo_desc"]).withColumn("sexo", capitalized("sexo"))
     m = m.where(F.col("sexo").isNotNull())
     return crosstabs.zero_filled_grid(m, "sexo", "grupo_desc", _group_labels(star))
 
 
-def zone_group_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def zone_group_crosstab(spark: SparkSession, base_dir: str, current_fact: str | None = None) -> DataFrame:
     """Records per zone and each official group, zero-filled."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star, clasificacion=["grupo_desc"], zona=["zona_desc"])
     return crosstabs.zero_filled_grid(m, "zona_desc", "grupo_desc", _group_labels(star))
 
@@ -244,9 +251,10 @@ def top_municipalities_coded(spark: SparkSession, base_dir: str, k: int = 10) ->
         "rank", "nom_municipio", "nom_departamento", "people", "poor", "avg_score", "rate")
 
 
-def top_municipality_scores(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+def top_municipality_scores(spark: SparkSession, base_dir: str, k: int = 15,
+                            current_fact: str | None = None) -> DataFrame:
     """The fifteen names with the highest unrounded mean score (equal names merge)."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star, municipio=["nom_municipio"])
     prof = m.groupBy("nom_municipio").agg(F.avg("ipm_score").alias("_mean"))
     order = [F.col("_mean").desc_nulls_last(), F.col("nom_municipio").asc_nulls_last()]
@@ -254,9 +262,10 @@ def top_municipality_scores(spark: SparkSession, base_dir: str, k: int = 15) ->
         "rank", "nom_municipio", F.round("_mean", 2).alias("avg_score"))
 
 
-def top_activities_by_poor(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+def top_activities_by_poor(spark: SparkSession, base_dir: str, k: int = 8,
+                           current_fact: str | None = None) -> DataFrame:
     """The eight activities with most poor records, with poor and not-poor counts."""
-    star = load_star(spark, base_dir)
+    star = load_star(spark, base_dir, current_fact=current_fact)
     m = _matched(star, ["actividad_economica"]).where(F.col("actividad_economica").isNotNull())
     counts = m.groupBy("actividad_economica").agg(
         F.count_if(F.col("es_pobre_ipm") == 1).alias("poor"),

@@ -41,7 +41,7 @@ def test_split_is_a_pure_function_of_the_key(spark):
 
 def test_standardisation_matches_numpy(spark, sf0001):
     z = jobs.feature_standardization(spark, sf0001).toPandas().sort_values("persona_fact_sk")
-    usable = jobs._usable(spark, sf0001).toPandas().sort_values("persona_fact_sk")
+    usable = jobs.usable_fact(spark, sf0001).toPandas().sort_values("persona_fact_sk")
     x = usable[list(INDICATORS)].to_numpy(float)
     sd = x.std(axis=0, ddof=1)
     expect = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
@@ -49,7 +49,7 @@ def test_standardisation_matches_numpy(spark, sf0001):
 
 
 def test_kmeans_is_a_converged_assignment(spark, sf0001):
-    usable = jobs._usable(spark, sf0001)
+    usable = jobs.usable_fact(spark, sf0001)
     stats = models.fit_standardizer(usable)
     out = jobs.kmeans_clusters(spark, sf0001).toPandas()
     z = jobs.feature_standardization(spark, sf0001).toPandas()
@@ -83,7 +83,7 @@ def test_pca_matches_numpy(spark, sf0001):
 
 def test_ridge_solves_the_scaled_normal_equations(spark, sf0001):
     coefs = {r.term: r.coef for r in jobs.ridge_coefficients(spark, sf0001).collect()}
-    scaled, _ = jobs._scaled(jobs._usable(spark, sf0001))
+    scaled, _ = jobs._scaled(jobs.usable_fact(spark, sf0001))
     train = scaled.where(F.col("ipm_score").isNotNull()).where(models.is_train()).toPandas()
     x = train[[f"z_{c}" for c in INDICATORS]].to_numpy()
     y = train["ipm_score"].to_numpy()
@@ -97,7 +97,7 @@ def test_ridge_solves_the_scaled_normal_equations(spark, sf0001):
 
 def test_forest_beats_the_majority_class(spark, sf0001):
     pred = jobs.poverty_forest(spark, sf0001)
-    usable = jobs._usable(spark, sf0001).where(F.col("es_pobre_ipm").isNotNull())
+    usable = jobs.usable_fact(spark, sf0001).where(F.col("es_pobre_ipm").isNotNull())
     test = usable.where(~models.is_train()).select("persona_fact_sk", "es_pobre_ipm")
     joined = pred.join(test, "persona_fact_sk").toPandas()
     train = usable.where(models.is_train()).toPandas()

@@ -158,7 +158,7 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
 
 
 def test_star_build_keys_resolve(spark, sf001):
-    clean, _ = ops._clean_extract(spark, sf001)
+    clean, _ = ops.cleaned_extract(spark, sf001)
     tables = extract.build_star(clean)
     fact = tables["fact"]
     for key, dim in (("municipio_sk", "municipio"), ("clasificacion_sk", "clasificacion"),

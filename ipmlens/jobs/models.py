@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,9 +186,15 @@ def ridge_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 MODEL_RESULT_SCHEMA = "model string, metric string, item string, value double"
 
 
-def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat rows (model, metric, item, value) of the three fitted models."""
+def model_results(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, float]]:
+    """Flat rows (model, metric, item, value) of the three fitted models, and the seconds that each fit took."""
+    seconds, started = {}, time.monotonic()
     usable, labelled = segmentation(spark, base_dir)
+    seconds["kmeans"], started = time.monotonic() - started, time.monotonic()
+    forest, test = fitted_forest(spark, base_dir)
+    seconds["forest"], started = time.monotonic() - started, time.monotonic()
+    ridge, rtest = _ridge(spark, base_dir)
+    seconds["ridge"] = time.monotonic() - started
     km = labelled.groupBy("cluster").agg(F.sum("weight").alias("size"),
                                          F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("mean_score"))
     km_rows = km.select(F.lit("kmeans").alias("model"), F.lit("size").alias("metric"),
@@ -202,22 +210,29 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
     # (row-checked) class dimension.
     star = load_star(spark, base_dir)
     mapping = bounded_broadcast(labelled.select("pattern", "cluster"), models.MAX_PATTERNS, models.MAX_PATTERNS)
-    segmented = usable.select("clasificacion_sk", indicator_pattern().alias("pattern")).join(mapping, "pattern")
+    segmented = usable.withColumn("pattern", indicator_pattern()).join(mapping, "pattern")
+    profile = profiles.segment_profile(segmented, "cluster").drop("n", "mean_score")
+    figures = [c for c in profile.columns if c != "cluster"]
+    profile_rows = profile.withColumns({c: F.col(c).cast("double") for c in figures}).unpivot(
+        ["cluster"], figures, "metric", "value").select(
+        F.lit("kmeans").alias("model"), "metric", F.col("cluster").cast("string").alias("item"), "value")
     groups = segmented.join(star.join_side("clasificacion", ["grupo_desc"]), "clasificacion_sk", "left")
     group_rows = profiles.segment_group_counts(groups, "cluster").withColumn(
         "value", F.col("n").cast("double")).select(
         F.lit("kmeans").alias("model"), F.lit("group_count").alias("metric"),
         F.concat_ws("|", F.col("cluster").cast("string"), F.coalesce("grupo_desc", F.lit(""))).alias("item"),
         "value")
-    forest, test = fitted_forest(spark, base_dir)
     pred = models.forest_predictions(forest, test).join(test.select(RECORD_KEY, POOR_FLAG), RECORD_KEY)
-    cm = models.classification_metrics(pred.select(F.col(POOR_FLAG).alias("label"), "prediction"))
+    pred = pred.select(F.col(POOR_FLAG).alias("label"), "prediction")
+    confusion = pred.groupBy("label", "prediction").agg(F.count("*").cast("double").alias("value")).select(
+        F.lit("forest").alias("model"), F.lit("confusion").alias("metric"),
+        F.concat_ws("|", "label", "prediction").alias("item"), "value")
+    cm = models.classification_metrics(pred)
     cm_rows = cm.unpivot([], ["accuracy", "precision", "recall", "f1"], "metric", "value").select(
         F.lit("forest").alias("model"), "metric", F.lit(None).cast("string").alias("item"), "value")
     imp = models.importances_frame(spark, forest).select(
         F.lit("forest").alias("model"), F.lit("importance").alias("metric"), F.col("codigo").alias("item"),
         F.col("importance").alias("value"))
-    ridge, rtest = _ridge(spark, base_dir)
     rpred = models.ridge_predictions(ridge, rtest, ZCOLS).join(rtest.select(RECORD_KEY, SCORE), RECORD_KEY)
     rm = models.regression_metrics(rpred, SCORE, "prediction").unpivot([], ["rmse", "r2", "mae"], "metric", "value")
     rm_rows = rm.select(F.lit("ridge").alias("model"), "metric", F.lit(None).cast("string").alias("item"), "value")
@@ -225,15 +240,24 @@ def model_results(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("ridge").alias("model"), F.lit("coefficient").alias("metric"), F.col("term").alias("item"),
         F.col("coef").alias("value"))
     out = km_rows
-    for part in (cost, group_rows, cm_rows, imp, rm_rows, coef):
+    for part in (cost, profile_rows, group_rows, confusion, cm_rows, imp, rm_rows, coef):
         out = out.unionByName(part)
-    return out
+    return out, seconds
 
 
 def model_results_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the three models and publish their results as a JSON bundle; return the saved rows."""
-    rows = model_results(spark, base_dir).coalesce(1)
-    publish(spark, result_dir(spark, "model_results", base_dir), lambda path: json_report_sink(rows, path))
+    """Fit the three models and publish their results as a JSON bundle; return the saved rows.
+
+    The fit times differ from run to run, so they are saved beside the results, in ``fit_times``.
+    """
+    rows, seconds = model_results(spark, base_dir)
+
+    def write(path: str) -> None:
+        json_report_sink(rows.coalesce(1), f"{path}/results")
+        json_report_sink(spark.createDataFrame(list(seconds.items()), "model string, seconds double").coalesce(1),
+                         f"{path}/fit_times")
+
+    publish(spark, result_dir(spark, "model_bundle", base_dir), write)
     return saved_results_readback(spark, base_dir)
 
 
@@ -242,5 +266,5 @@ def saved_results_readback(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Fits nothing; ``FileNotFoundError`` when no results have been published.
     """
-    path = current_version(spark, result_dir(spark, "model_results", base_dir))
-    return json_report_scan(spark, path, schema=spark.createDataFrame([], MODEL_RESULT_SCHEMA).schema)
+    path = current_version(spark, result_dir(spark, "model_bundle", base_dir))
+    return json_report_scan(spark, f"{path}/results", schema=spark.createDataFrame([], MODEL_RESULT_SCHEMA).schema)

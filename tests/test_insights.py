@@ -5,13 +5,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ipmlens.jobs import dated_reports, scoring
+from ipmlens.jobs import dated_reports, insights, scoring
 from ipmlens.operators.combinations import frequent_combinations
 from ipmlens.operators.transitions import poverty_moves
+from ipmlens.plans.star import load_star
 
 
 def test_moves_link_the_months_of_one_person(spark):
-    at = lambda *day: dt.datetime(*day, tzinfo=dt.timezone.utc)
+    def at(*day):
+        return dt.datetime(*day, tzinfo=dt.timezone.utc)
+
     rows = [(1, 1, at(2022, 12, 31, 23), 1), (1, 2, at(2023, 1, 1, 1), 0), (1, 3, at(2023, 1, 1, 1), 1),
             (1, 4, at(2023, 1, 9), 1), (1, 5, at(2024, 6, 1), 0), (1, 6, at(2024, 6, 2), None), (2, 7, at(2024, 1, 1), 1)]
     records = spark.createDataFrame(
@@ -62,3 +65,25 @@ def test_scores_depend_on_the_flags_alone(spark, sf0001):
         F.count_distinct("probability").alias("n"))
     assert per_flags.where("n > 1").count() == 0
     assert scores.count() + scoring.unscored_records(spark, sf0001).count() == latest.count()
+
+
+def test_stored_summaries_give_any_slice_within_one_percent_in_rank(spark, sf001):
+    box = insights.score_boxplot_cube(spark, sf001)
+    records = load_star(spark, sf001).records().where("ipm_score is not null")
+    scores = {}
+    for place, score in records.select("municipio_sk", "ipm_score").collect():
+        scores.setdefault(place, []).append(score)
+    scores[None] = [s for group in scores.values() for s in group]
+    rows = box.where("level in ('municipality', 'total')").collect()
+    assert {r.municipio_sk for r in rows} == set(scores)
+    for r in rows:
+        values = scores[r.municipio_sk]
+        n = len(values)
+        assert r.n == n and abs(r["mean"] - sum(values) / n) < 1e-9
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert q in values
+            assert sum(v < q for v in values) <= (p + 0.01) * n and sum(v <= q for v in values) >= (p - 0.01) * n
+        assert r.whisker_low == max(min(values), r.q1 - 1.5 * (r.q3 - r.q1))
+        assert r.whisker_high == min(max(values), r.q3 + 1.5 * (r.q3 - r.q1))
+    totals = {r[0]: r[1] for r in box.groupBy("level").sum("n").collect()}
+    assert len(totals) == 16 and set(totals.values()) == {len(scores[None])}

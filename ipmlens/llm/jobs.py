@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipmlens.llm import (
-    bpe, decontamination, html_text, near_duplicates, pii, quality, substring_dedup, topk, toxicity, warc,
+    bpe, collocations, decontamination, html_text, near_duplicates, pii, quality, substring_dedup, topk, toxicity, warc,
 )
 
 #: From this score on a text counts as good.
@@ -93,3 +93,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document an earlier one has, with a digest of the words left."""
     return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language of the documents."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipmlens.llm import (
-    bpe, collocations, decontamination, html_text, near_duplicates, pii, quality, substring_dedup, topk, toxicity, warc,
+    bpe, chat_trees, collocations, conversation_repair, decontamination, html_text, near_duplicates, pii, quality,
+    substring_dedup, topk, toxicity, warc,
 )
+from ipmlens.llm.digests import joined_digest
+from ipmlens.session import work_dir
 
 #: From this score on a text counts as good.
 GOOD_FROM = 0.3
@@ -98,3 +103,40 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of two and three words in every language of the documents."""
     return collocations.mine_phrases(_table(spark, folder, "documents"))
+
+
+def conversation_digests(turns: DataFrame, part_chars: int = chat_trees.PART_CHARS) -> DataFrame:
+    """Format conversations as prefix trees, then say what can be read back from the sequences.
+
+    Per conversation: its turns and the text under its loss mask, each as count and SHA-256, and its formatted length.
+    """
+    spark = turns.sparkSession
+    folder = f"{work_dir(spark, 'chat-trees')}/sequences"
+    chat_trees.format_conversations(turns, part_chars=part_chars).write.parquet(folder)
+    sequences = spark.read.parquet(folder)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+
+    def read(rows: DataFrame) -> DataFrame:
+        return chat_trees.read_conversations(rows).select(
+            "conv_id", "part", "parts", F.size("turns").cast("long").alias("n_turns"), said.alias("said"), "learnt",
+            "formatted_chars")
+
+    whole = read(sequences).where("parts = 1").select(
+        "conv_id", "n_turns", F.sha2("said", 256).alias("turns_sha256"), F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
+    # The texts of conversations in several parts are digested part by part.
+    parted = read(sequences.where(F.exists("conversations", lambda c: c["parts"] > 1))).where("parts > 1")
+    sums = parted.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.sum("formatted_chars").alias("formatted_chars"))
+    texts = joined_digest(parted, "conv_id", "part", "said").select("conv_id", F.col("sha256").alias("turns_sha256"))
+    learnt = joined_digest(parted, "conv_id", "part", "learnt").select(
+        "conv_id", F.col("chars").alias("loss_chars"), F.col("sha256").alias("loss_sha256"))
+    return whole.unionByName(sums.join(texts, "conv_id").join(learnt, "conv_id"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the mended turns."""
+    reports, mended = conversation_repair.repair_conversations(turns)
+    lines = mended.withColumn("line", F.concat(
+        F.when(F.col("place") > 0, "\n").otherwise(""), F.col("role"), F.lit(":"), F.col("text")))
+    digests = joined_digest(lines, "conv_id", "place", "line").select("conv_id", F.col("sha256").alias("repaired_sha256"))
+    return reports.join(digests, "conv_id", "left").fillna({"repaired_sha256": hashlib.sha256().hexdigest()})

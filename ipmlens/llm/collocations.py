@@ -31,6 +31,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
 #: Bits of the frequent-phrase bitmap (8 MB), whatever the size of the corpus.
 FILTER_BITS = 1 << 26
+#: Bytes of a relation handled at a time, 8 for each word.
+RELATION_BYTES = 8 << 20
 #: Rows of counts handed to Spark at a time.
 ROWS_OUT = 1 << 17
 
@@ -135,6 +137,13 @@ def _first_relation(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> It
                 names=["lang", "n_words", "words"])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Relation rows in parts of about ``RELATION_BYTES``, which bounds the arrays made from them."""
+    for batch in batches:
+        for begin, words in text_slices(batch.column("words"), RELATION_BYTES):
+            yield batch.slice(begin, len(words))
+
+
 def _joined(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """All words of a relation batch, its phrases one word longer than ``length``, and where they start.
 
@@ -154,7 +163,7 @@ def _joined(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, list[np.nda
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """How often each joined phrase occurs in a batch of the relation."""
-    for batch in batches:
+    for batch in _slices(batches):
         _, parts, at = _joined(batch, length)
         if len(at) == 0:
             continue
@@ -170,7 +179,7 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 def _next_relation(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The relation with marks where a frequent phrase of ``length + 1`` words starts."""
-    for batch in batches:
+    for batch in _slices(batches):
         words, parts, at = _joined(batch, length)
         marks = np.zeros(len(words), np.bool_)
         marks[at[_passes(bitmap, parts)]] = True

@@ -5,7 +5,8 @@ part in a page: paragraphs of an article share one path, menu items another. For
 path the page's text length and punctuation are divided by its number of
 blocks. Both ratios are smoothed along the path, so a short heading or
 list gains from the article around it, then fused into one score; paths that
-reach a share of the best score are content. Elements that announce
+reach a share of the best score are content, and with them all that the same ``article`` or ``main`` element
+holds. Elements that announce
 what they are (navigation, forms, adverts, comments) do not compete, unless the page's
 article or most of its text is inside: names such as ``content-sidebar-wrap`` and
 forms around a whole page say little about the text in them.
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 #: A path is content when its score reaches this share of the page's best.
 CONTENT_SHARE = 0.1
-#: What each step up the path adds to a smoothed ratio.
+#: What each step up the path adds to a smoothed ratio, and the least that steps out of lists and tables leave.
 STEP_WEIGHT = 0.5
+NESTED_WEIGHT = 0.25
 #: Weight of text outside the element that the page marks as its article, and of text in named furniture.
 OUTSIDE_WEIGHT = 0.05
 
@@ -34,6 +36,8 @@ ARTICLE_TAGS = frozenset("article main".split())
 SKIPPED_TAGS = frozenset(
     "aside button canvas datalist dialog footer head header iframe menu nav noscript object "
     "script select style svg template textarea".split())
+#: Tags that arrange text; however deep they are nested, it belongs to what is around them.
+NESTING_TAGS = frozenset("blockquote dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 #: Words of a class, id or role that mark page furniture.
 SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -88,7 +92,7 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[i
     skipping: list[bool] = []  # for each open element: inside what is always furniture
     around: list[tuple[tuple[int, int], ...]] = []
     parts: list[str] = []
-    at, hidden = 0, None  # hidden: an inline element that is furniture itself
+    at, hidden, nested = 0, None, 0  # hidden: an inline element that is furniture; nested: those like it inside
 
     def block() -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[int, int], ...]]]:
         text = " ".join(unescape("".join(parts)).split())
@@ -105,10 +109,12 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[i
             continue
         tag = found[2].lower()
         if tag in INLINE_TAGS:
-            if hidden is None and not found[1] and not skipped and _furniture(tag, found[3]):
-                hidden = tag
-            elif found[1] and tag == hidden:
-                hidden = None
+            if hidden is None and not found[1] and not skipped and _furniture(tag, found[3]) == "named":
+                hidden, nested = tag, 0
+            elif tag == hidden:
+                nested += -1 if found[1] else 1
+                if nested < 0:
+                    hidden = None
             continue
         if tag == "br":
             parts.append(" ")
@@ -131,6 +137,8 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[tuple[i
             for opened in (path, labels, skipping, around):
                 opened.pop()
         furniture = "" if tag in ("html", "body") else _furniture(tag, found[3])
+        if tag == "header" and not ARTICLE_TAGS.isdisjoint(path):
+            furniture = ""  # it has the article's title
         skipping.append(bool(skipping and skipping[-1]) or furniture == "always")
         outer = around[-1] if around else ()
         around.append((*outer, (found.start(), len(path))) if furniture in ("named", "maybe") else outer)
@@ -157,6 +165,13 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return [(path, text) for path, text, around in blocks if all(element in spared for element, _ in around)]
 
 
+def _article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article that holds a block; empty outside and in named furniture."""
+    if any(tag.endswith("*") for tag in path):
+        return ()
+    return next((path[:depth + 1] for depth, tag in enumerate(path) if tag in ARTICLE_TAGS), ())
+
+
 def main_text(html: str) -> str:
     """The page's content blocks, joined by an empty line."""
     blocks = text_blocks(html)
@@ -180,13 +195,15 @@ def main_text(html: str) -> str:
                 break
             length = max(length, weight * chars[around] / nodes[around])
             points = max(points, weight * marks[around] / nodes[around])
-            weight *= STEP_WEIGHT
+            nested = depth and path[depth - 1] in NESTING_TAGS
+            weight = max(weight * STEP_WEIGHT, NESTED_WEIGHT if nested and weight >= NESTED_WEIGHT else 0)
         inside = not has_article or any(tag in ARTICLE_TAGS for tag in path)
         scores[path] = (length * (1 + points)) ** 0.5 * (1 if inside else OUTSIDE_WEIGHT)
         if any(tag.endswith("*") for tag in path):
             scores[path] *= OUTSIDE_WEIGHT
     least = CONTENT_SHARE * max(scores.values(), default=0)
-    return "\n\n".join(text for path, text in blocks if scores[path] >= least)
+    chosen = {_article(path) for path, score in scores.items() if score >= least} - {()}
+    return "\n\n".join(text for path, text in blocks if scores[path] >= least or _article(path) in chosen)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

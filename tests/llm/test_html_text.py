@@ -52,3 +52,32 @@ def test_odd_rows(spark):
     got = sorted((r.page_id or 0, r.text) for r in extract_main_text(pages).collect())
     assert got[:7] == [(0, ""), (1, ""), (2, ""), (3, "deep"), (4, "a"), (4, "a"), (5, "")]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+TEXT = "The town spent more than planned, as the report says. It will save next year, if it can. " * 2
+
+
+def _words(html):
+    return " ".join(main_text(html).split())
+
+
+def test_an_article_keeps_links_tables_lists_and_quotes():
+    body = (f"<p>{TEXT}</p><p>It paid <a class='related-link'>forty dollars</a> a <span class='share-price'>share</span>.</p>"
+            "<table><tr><th>Year</th><td>2020</td></tr></table><ul><li>one<ul><li>two<ul><li>three</li></ul></li></ul></li></ul>"
+            "<blockquote><p>He said</p><blockquote><p>so</p></blockquote></blockquote>")
+    want = f"{TEXT}It paid forty dollars a share. Year 2020 one two three He said so"
+    nav = "<nav><a>Home</a></nav><header><h1>The Daily</h1></header><footer>All rights reserved.</footer>"
+    for page in (f"<body>{nav}<article>{body}</article></body>", f"<body>{nav}<main><div><section>{body}</section></div></main></body>",
+                 f"<body>{nav}<div id='wrap'><article class='post'><div>{body}</div></article><aside>More, and more.</aside></div></body>",
+                 f"<body>{nav}<div class='text'>{body}</div></body>"):
+        assert _words(page) == want
+
+
+def test_the_header_of_an_article_has_its_title():
+    page = f"<header><h1>The Daily</h1></header><article><header><h1>Costs</h1></header><p>{TEXT}</p></article>"
+    assert _words(page) == f"Costs {TEXT}".strip()
+
+
+def test_an_advert_with_nested_tags_goes_whole():
+    page = f"<article><p>{TEXT}<span class='ad'><span>BUY</span> CHEAP</span>End.</p></article>"
+    assert _words(page) == f"{TEXT}End."

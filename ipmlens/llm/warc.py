@@ -159,10 +159,11 @@ def _storage(uri: str) -> tuple[FileSystem, str]:
 
 
 def _repeats(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload a smaller page id has."""
-    digests = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1("html").alias("digest"))
+    """``page_id``, ``digest`` and ``refers_to`` of payloads that a smaller page id has."""
+    digests = pages.where(F.octet_length("html") >= min_bytes).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").where("page_id > refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -172,13 +173,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     payloads of at least ``min_bytes``, the one with the smallest id is a
     response and the others revisit it. A null payload is empty, a null url is
     left out, and a page without an id is always a response. Rows that repeat
-    the smallest id are all responses.
+    the smallest id are all responses. Rows that share an id keep their own payloads.
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1("html"))
     repeats = _repeats(pages, min_bytes).checkpoint()
     if repeats.count() <= BROADCAST_REVISITS:
         repeats = F.broadcast(repeats)
-    rows = pages.join(repeats, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    rows = pages.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = _storage(folder)

@@ -25,6 +25,14 @@ def test_pages_come_back_with_revisits(spark):
     assert read_archives(write_archives(pages.limit(0), archive_folder(pages))).collect() == []
 
 
+def test_rows_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(1, "u", "<p>a</p>"), (2, "u", "<p>a</p>"), (2, "u", "<p>own</p>"), (3, "u", "<p>own</p>"), (3, "u", "<p>a</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((r.page_id, r.refers_to or 0, bytes(r.payload).decode())
+                 for r in read_archives(write_archives(pages, archive_folder(pages))).collect())
+    assert got == [(1, 0, "<p>a</p>"), (2, 0, "<p>own</p>"), (2, 1, ""), (3, 1, ""), (3, 2, "")]
+
+
 @pytest.mark.parametrize("damage", [lambda b: b.replace(b"hello", b"hellO"), lambda b: b[:-9], lambda b: b + b"more"])
 def test_damaged_records_are_refused(damage):
     record = page_record(1, "u", b"hello" * 10, None)

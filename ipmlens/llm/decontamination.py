@@ -4,7 +4,8 @@ Documents and items are joined on shared seeds, runs of ``MIN_MATCH`` tokens wit
 equal Karp-Rabin hashes. Each pair is then tiled greedily: the longest run
 of equal tokens is marked on both sides, then the longest run left, and so on, so no token counts
 twice and the order of the passages does not matter. A document holds an item
-when the tiles cover ``MIN_COVERAGE`` of the item's tokens.
+when the tiles cover ``MIN_COVERAGE`` of the item's tokens. An item shorter than a seed is found
+where all its tokens stand in a row.
 
 Tokens are lower-cased and free of punctuation, so layout does not hide a match.
 """
@@ -18,10 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.llm.words import PUNCTUATION, split_words, text_slices, window_hashes, window_starts
+from ipmlens.llm.words import PUNCTUATION, Words, split_words, text_slices, window_hashes, window_starts
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.7
@@ -36,6 +38,7 @@ class Seeds(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     size: np.ndarray  # tokens of each item
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: whole items shorter than a seed, as hash and item
 
 
 def _tokens(texts: pa.Array):
@@ -47,7 +50,14 @@ def item_seeds(items: pa.Array, min_match: int = MIN_MATCH) -> Seeds:
     at, item = window_starts(words.first, min_match)
     hashes = window_hashes(words.hashes, min_match)[at] if len(at) else np.zeros(0, np.uint64)
     order = np.argsort(hashes, kind="stable")
-    return Seeds(hashes[order], item[order], (at - words.first[item])[order], np.diff(words.first))
+    size, short = np.diff(words.first), {}
+    for width in range(1, min_match):
+        items_so_long = np.flatnonzero(size == width)
+        if len(items_so_long):
+            whole = window_hashes(words.hashes, width)[words.first[items_so_long]]
+            ranked = np.argsort(whole, kind="stable")
+            short[width] = whole[ranked], items_so_long[ranked]
+    return Seeds(hashes[order], item[order], (at - words.first[item])[order], size, short)
 
 
 def tiled_tokens(left: np.ndarray, right: np.ndarray, min_match: int = MIN_MATCH) -> int:
@@ -81,19 +91,33 @@ def tiled_tokens(left: np.ndarray, right: np.ndarray, min_match: int = MIN_MATCH
     return len(used_left)
 
 
+def _equal(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of an entry of ``hashes`` and an equal one of the sorted ``known``."""
+    low = np.searchsorted(known, hashes)
+    hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes)
+    low = low[hit]
+    count = np.searchsorted(known, hashes[hit], side="right") - low
+    return np.repeat(hit, count), np.arange(int(count.sum())) + np.repeat(low - (np.cumsum(count) - count), count)
+
+
 def _match(texts: pa.Array, seeds: Seeds, min_match: int, min_coverage: float) -> list[tuple[int, int, float]]:
     """Text, item and coverage of every pair that reaches ``min_coverage``."""
     words = _tokens(texts)
+    whole = set()
+    for width, (known, items) in seeds.short.items():
+        at, doc = window_starts(words.first, width)
+        if len(at):
+            hit, item = _equal(window_hashes(words.hashes, width)[at], known)
+            whole.update(zip(doc[hit].tolist(), items[item].tolist()))
+    return [(text, item, 1.0) for text, item in sorted(whole)] + _tiled(words, seeds, min_match, min_coverage)
+
+
+def _tiled(words: Words, seeds: Seeds, min_match: int, min_coverage: float) -> list[tuple[int, int, float]]:
+    """The pairs whose shared seeds, tiled, reach ``min_coverage``."""
     at, doc = window_starts(words.first, min_match)
     if len(at) == 0 or len(seeds.hashes) == 0:
         return []
-    hashes = window_hashes(words.hashes, min_match)[at]
-    low = np.searchsorted(seeds.hashes, hashes)
-    hit = np.flatnonzero(seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == hashes)
-    low = low[hit]
-    count = np.searchsorted(seeds.hashes, hashes[hit], side="right") - low
-    seed = np.arange(int(count.sum())) + np.repeat(low - (np.cumsum(count) - count), count)
-    hit = np.repeat(hit, count)
+    hit, seed = _equal(window_hashes(words.hashes, min_match)[at], seeds.hashes)
     item, left = seeds.item[seed], seeds.place[seed]
     text, right = doc[hit], at[hit] - words.first[doc[hit]]
     order = np.lexsort((item, text))
@@ -117,20 +141,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = M
     """Pairs ``doc_id``, ``item_id``, ``coverage`` of documents and the benchmark items they hold.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. Null and empty texts match nothing, nor do items of fewer than ``min_match``
-    tokens. Repeated rows give repeated pairs. A large benchmark is searched in blocks, each in one pass
+    ``text``. Null and empty texts match nothing. Repeated rows give repeated pairs. A large benchmark is searched in blocks, each in one pass
     over the documents.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    blocks = max(1, -(-items.count() // item_block))
-    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = None
-    for b in range(blocks):
-        table = items.where(number == b).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (table.column(0).to_pylist(), item_seeds(table.column(1).combine_chunks(), min_match)))
-
+    for shared in _item_blocks(benchmark, min_match, item_block):
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names, seeds = shared.value
             for batch in batches:
@@ -147,7 +163,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = M
     return found
 
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id are kept."""
-    leaked = find_contamination(docs.where("doc_id is not null"), benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+def _item_blocks(benchmark: DataFrame, min_match: int, item_block: int) -> Iterator[Broadcast]:
+    """The benchmark's item ids and seeds, in blocks of about ``item_block`` items that every task gets."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    blocks = max(1, -(-items.count() // item_block))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for b in range(blocks):
+        table = items.where(number == b).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            (table.column(0).to_pylist(), item_seeds(table.column(1).combine_chunks(), min_match)))
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
+                          min_coverage: float = MIN_COVERAGE, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Every row is judged by its own text while it is read, so nothing is shuffled and
+    rows without an id, or with one that others share, are treated like any other.
+    """
+    for shared in _item_blocks(benchmark, min_match, item_block):
+        def drop(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for begin, texts in text_slices(batch.column("text")):
+                    clean[[begin + t for t, _, _ in _match(texts, shared.value[1], min_match, min_coverage)]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(drop, docs.schema)
+    return docs

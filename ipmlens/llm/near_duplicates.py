@@ -140,8 +140,19 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` with one document left of each near-duplicate group, the one with the smallest id.
 
     All columns stay. Rows without an id are kept, since nothing can name
-    them as the copy to drop.
+    them as the copy to drop. Rows that share an id but not their text are judged one by one.
     """
     groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    is_copy = F.col("doc_id") != F.col("component_id")
+    ids = groups.groupBy("doc_id").agg(F.bool_or(is_copy).alias("copy"), F.bool_and(is_copy).alias("all_copies")).where(
+        "copy").select(F.col("doc_id").alias(id_col), "all_copies")
+    mixed = ids.where("not all_copies").select(id_col).checkpoint()
+    kept = docs.join(ids.select(id_col), id_col, "left_anti").select(*docs.columns)
+    if mixed.isEmpty():
+        return kept
+    # Ids with a copy and a first text: the rows' own fingerprints tell which is which.
+    shared = docs.join(mixed, id_col, "left_semi").select(*docs.columns).withColumn("_key", F.xxhash64(text_col))
+    prints = fingerprints(shared, "_key", text_col, shingle_words).distinct().select(
+        F.col("doc_id").alias("_key"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("_fingerprint"))
+    first = groups.where(~is_copy).select(F.col("doc_id").alias(id_col), F.col("fingerprint").alias("_fingerprint")).distinct()
+    return kept.unionByName(shared.join(prints, "_key").join(first, [id_col, "_fingerprint"], "left_semi").select(*docs.columns))

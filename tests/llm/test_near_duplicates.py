@@ -73,3 +73,10 @@ def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(5, 5), (None, 3), (900, 901)], "a long, b long")
     got = dict(map(tuple, connected_components(chain).collect()))
     assert {got[i] for i in range(1, 301)} == {0} and got[901] == 900
+
+
+def test_a_text_of_its_own_stays_when_its_id_is_shared(spark):
+    copy, own = "one two three four five six seven", "nothing like the others in any way at all"
+    rows = [(1, copy, "a"), (5, copy, "b"), (5, own, "c"), (6, copy, "d"), (None, copy, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
+    assert sorted(r.fingerprint for r in one_per_group(docs).collect()) == ["a", "c", "e"]

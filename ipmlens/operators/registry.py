@@ -17,10 +17,13 @@ from ipmlens.spec import CHANGE_INSERT, CHANGE_UPDATE
 PERSON_ATTRS = ("sexo", "edad", "alfabetismo", "nivel_educativo", "cotiza_pension", "actividad_economica")
 
 
+def _normalised_type(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("tipo_novedad", F.upper(F.trim("tipo_novedad")))
+
+
 def normalised_feed(feed: DataFrame) -> DataFrame:
     """One row per ``novedad_id`` with ``tipo_novedad`` trimmed and upper-cased."""
-    return feed.dropDuplicates(["novedad_id"]).withColumn(
-        "tipo_novedad", F.upper(F.trim("tipo_novedad")))
+    return _normalised_type(feed.dropDuplicates(["novedad_id"]))
 
 
 def last_change_per_person(feed: DataFrame) -> DataFrame:
@@ -28,10 +31,11 @@ def last_change_per_person(feed: DataFrame) -> DataFrame:
 
     Written as a max over a struct whose first fields are the order: an
     aggregate that combines partial maxima on each map task, so a person with
-    very many changes costs one partial row per task.
+    very many changes costs one partial row per task. Repeated deliveries are
+    identical and cannot change a maximum, so they need not be dropped first.
     """
     order = F.struct("fecha_novedad", "novedad_id", "tipo_novedad", *PERSON_ATTRS)
-    last = normalised_feed(feed).groupBy("persona_sk").agg(F.max(order).alias("_c"))
+    last = _normalised_type(feed).groupBy("persona_sk").agg(F.max(order).alias("_c"))
     return last.select("persona_sk", *[F.col(f"_c.{c}").alias(c) for c in
                                        ("fecha_novedad", "novedad_id", "tipo_novedad", *PERSON_ATTRS)])
 

@@ -84,8 +84,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, kind)) for kind in pii.PATTERNS]
     counts = [(F.size("found") - n).cast("long").alias(f"n_{kind}") for kind, n in zip(pii.PATTERNS, counts)]
-    terms = F.concat(*[F.filter("terms", lambda s, kind=kind: s["kind"] == kind) for kind in ("term", "removed")])
-    return found.select("doc_id", "found", terms.alias("terms")).select(
+    return found.select("doc_id", "found", pii.terms_by_kind(F.col("terms")).alias("terms")).select(
         "doc_id", *counts, F.sha2(pii.span_text(F.col("found")), 256).alias("base_sha256"),
         pii.span_text(F.concat("found", "terms")).alias("spans"))
 

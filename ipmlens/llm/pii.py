@@ -193,6 +193,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
         "found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
 
 
+def terms_by_kind(terms: Column) -> Column:
+    """Spans of words to generalise, then those of words to remove, each in the order given."""
+    return F.concat(F.filter(terms, lambda s: s["kind"] == "term"), F.filter(terms, lambda s: s["kind"] == "removed"))
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -2,7 +2,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from ipmlens.llm.pii import identifier_spans, personal_data, redacted, span_text, without_personal_data
+from ipmlens.llm.pii import (
+    identifier_spans, personal_data, redacted, span_text, terms_by_kind, without_personal_data,
+)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -72,3 +74,10 @@ def test_overlapping_spans_share_a_label(spark):
     spans = "array(named_struct('kind','ip','start',6,'end',9), named_struct('kind','email','start',2,'end',7))"
     row = spark.range(1).select(redacted(F.lit("ab12345678cd"), F.expr(spans)).alias("t")).first()
     assert row.t == "ab[EMAIL]8cd"[:9] + "8cd"
+
+
+def test_spans_of_words_are_listed_by_kind(spark):
+    spans = [("removed", 1, 2), ("term", 3, 4), ("removed", 5, 6), ("term", 7, 8)]
+    table = spark.createDataFrame([(spans,), ([],)], "terms array<struct<kind:string,start:int,end:int>>")
+    got = [r[0] for r in table.select(span_text(terms_by_kind(F.col("terms")))).collect()]
+    assert got == ["term:3:4,term:7:8,removed:1:2,removed:5:6", ""]

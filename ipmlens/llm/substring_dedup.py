@@ -38,6 +38,9 @@ COVER = (0, 1, 3)
 #: An aligned anchor starts at most PERIOD - 1 words into a window and must end inside it.
 ANCHOR = WINDOW - PERIOD + 1
 
+#: Bytes of text whose keys share a bucket. More text makes more buckets, not larger ones.
+BUCKET_BYTES = 64 << 20
+
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 
 _PACKED = "bucket int, settled boolean, keys binary, docs binary, places binary"
@@ -218,6 +221,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Buckets for a table with a column ``text``: one per ``BUCKET_BYTES``, and at least one per shuffle partition."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              buckets: int | None = None) -> DataFrame:
     """Each document without the passages that a document with a smaller id has.
@@ -230,9 +239,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     and removes none elsewhere. Rows that share an id are one document: their
     equal passages stay, and a place removed in one is removed in all.
     """
-    spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    buckets = buckets or bucket_count(texts)
     known = texts.where(F.col("doc_id").isNotNull())
     shared = _exchange(known.mapInArrow(partial(_anchors, buckets=buckets), _PACKED), buckets, keep_first=False)
     # Both joins keep every document, so Spark shuffles the texts once and uses that twice.

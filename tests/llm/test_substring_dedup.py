@@ -1,7 +1,8 @@
 import random
 import re
 
-from ipmlens.llm.substring_dedup import WINDOW, remove_repeated_passages
+from ipmlens.llm import substring_dedup
+from ipmlens.llm.substring_dedup import WINDOW, bucket_count, remove_repeated_passages
 
 
 def expected(rows):
@@ -36,3 +37,15 @@ def test_repeated_rows_missing_ids_and_extra_columns(spark):
     got = sorted(((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()))
     assert got == [(0, 20, 0), (1, 20, 0), (1, 20, 0), (2, 20, 20)]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_more_text_makes_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 1000)
+    rng = random.Random(4)
+    shared = " ".join(f"s{k}" for k in range(20))
+    rows = [(i, " ".join([*(f"u{rng.randrange(10**6)}" for _ in range(30)), shared])) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    small = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bucket_count(docs.limit(0)) == small
+    assert bucket_count(docs) == -(-sum(len(t) for _, t in rows) // 1000) > small
+    assert sorted(map(tuple, remove_repeated_passages(docs).collect())) == expected(rows)

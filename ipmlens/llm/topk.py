@@ -7,8 +7,10 @@ query's current k-th score. The essential terms' postings are traversed in full;
 still competitive is then probed term by term in the tail, and dropped as soon as
 it cannot catch up. Results are exact, ties included.
 
-Queries go to the shards in blocks of bounded size; each task keeps k results
-a query over all its shards, and Spark merges those.
+Queries go to the shards in blocks of bounded size, one block after another; each task
+keeps k results a query over all its shards, and Spark merges those. A block's results
+are written before the next block is read, so neither the driver nor an executor
+ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ipmlens.session import work_dir
+
 #: Queries sent to the tasks at once.
 QUERY_BLOCK = 16_384
 #: Vectors searched together; the term bounds hold within such a shard.
@@ -84,25 +89,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     queries = queries.select(*pick).where(F.col("vec_id").isNotNull() & finite).groupBy("vec_id").agg(
         F.min("vector").alias("vector"))
+    spark = vectors.sparkSession
+    folder = f"{work_dir(spark, 'top-k')}/found"
+    queries = queries.checkpoint()
     blocks = max(1, -(-queries.count() // query_block))
     number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    found = None
-    for b in range(blocks):
-        part = _search_block(vectors, queries.where(number == b), k)
-        found = part if found is None else found.union(part)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    for b in range(blocks):
+        block = _query_block(queries.where(number == b))
+        _search_block(vectors, block, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score").write.mode("append").parquet(folder)
+        block.destroy()
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(folder)
 
 
-def _search_block(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Per task, the ``k`` best rows for each query of one block."""
+def _query_block(queries: DataFrame) -> Broadcast:
+    """Ids and integer vectors of one block of queries, for every task."""
     table = queries.toArrow()
-    column = table.column(1).combine_chunks()
-    usable, terms = integer_matrix(column)
-    block = vectors.sparkSession.sparkContext.broadcast(
+    usable, terms = integer_matrix(table.column(1).combine_chunks())
+    return queries.sparkSession.sparkContext.broadcast(
         (np.asarray(table.column(0), dtype=np.int64)[usable], np.ascontiguousarray(terms.T)))
 
+
+def _search_block(vectors: DataFrame, block: Broadcast, k: int) -> DataFrame:
+    """Per task, the ``k`` best rows for each query of one block."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, weights = block.value
         best = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)

@@ -3,7 +3,8 @@
 Each step re-hangs every node under the smallest neighbour it can see, first
 for larger neighbours, then for smaller ones, so long chains shrink by a
 large factor each time. Links never leave the cluster, and each step is cut from its
-history by a checkpoint in the shared folder.
+history by a checkpoint in the shared folder. Most nodes of a large component end up
+linked to one hub; joins on such a node deal its rows over several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,19 @@ from pyspark.sql import functions as F
 
 from ipmlens.session import checkpoint_root
 
+#: Parts that the rows of one key are dealt into when values of that key are joined to them.
+HUB_PARTS = 8
+
+
+def join_split(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` inner-joined with ``values`` (one row per ``key``), no task getting all rows of a frequent key.
+
+    Each key's rows are dealt into ``HUB_PARTS`` parts by their content, and its value goes to every part.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(HUB_PARTS)).cast("int")
+    parts = F.explode(F.array(*(F.lit(i) for i in range(HUB_PARTS))))
+    return rows.withColumn("_part", part).join(values.withColumn("_part", parts), [key, "_part"]).drop("_part")
+
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -32,9 +46,9 @@ def connected_components(links: DataFrame, max_steps: int = 100) -> DataFrame:
     for _ in range(max_steps):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        up = join_split(both, low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = up.groupBy("a").agg(F.min("b").alias("low"))
-        down = up.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        down = join_split(up, low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = down.union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint()
         before, state = state, _state(links)
         if state == before:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.llm.components import connected_components
+from ipmlens.llm.components import connected_components, join_split
 from ipmlens.llm.fingerprints import SHINGLE_WORDS, fingerprints
 
 BYTES = 8
@@ -127,10 +127,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(classes.select("bits"), max_bits))
-    rooted = classes.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("bits", "component_id")
+    members = roots.union(roots.select("root", "root").distinct()).toDF("bits", "root")
+    rooted = classes.join(members, "bits", "left").select("bits", "first_id", "root")
+    linked = rooted.where("root is not null")
+    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    alone = rooted.where("root is null").select("bits", F.col("first_id").alias("component_id"))
+    groups = alone.union(join_split(linked, lowest, "root").select("bits", "component_id"))
     return marked.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

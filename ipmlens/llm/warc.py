@@ -21,6 +21,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ipmlens.llm.components import join_split
 from ipmlens.session import checkpoint_root
 
 #: Revisits up to this many are sent to every task; more are joined by a shuffle.
@@ -162,7 +163,7 @@ def _repeats(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id``, ``digest`` and ``refers_to`` of payloads that a smaller page id has."""
     digests = pages.where(F.octet_length("html") >= min_bytes).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(first, "digest").where("page_id > refers_to").select(
+    return join_split(digests, first, "digest").where("page_id > refers_to").select(
         "page_id", "digest", "refers_to").distinct()
 
 

@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from ipmlens.llm.components import connected_components
+from ipmlens.llm.components import HUB_PARTS, connected_components, join_split
 from ipmlens.llm.near_duplicates import fingerprint_links, index_positions, near_duplicate_groups, one_per_group
 
 
@@ -80,3 +81,28 @@ def test_a_text_of_its_own_stays_when_its_id_is_shared(spark):
     rows = [(1, copy, "a"), (5, copy, "b"), (5, own, "c"), (6, copy, "d"), (None, copy, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
     assert sorted(r.fingerprint for r in one_per_group(docs).collect()) == ["a", "c", "e"]
+
+
+def test_a_hub_is_joined_in_several_tasks(spark):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    rows = spark.range(8000).selectExpr("id AS a", "if(id % 4 = 0, id, 1L) AS hub")
+    values = rows.groupBy("hub").agg(F.count("*").alias("n"))
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        joined = join_split(rows, values, "hub")
+        assert joined.exceptAll(rows.join(values, "hub")).isEmpty() and joined.count() == 8000
+        largest = joined.where("hub = 1").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert HUB_PARTS > 4 and largest < 6000 * 0.6
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_a_star_of_near_copies_is_one_group(spark):
+    centre = 0x0123456789ABCDEF
+    star = [centre, *(centre ^ (1 << a) ^ (1 << b) for a, b in combinations(range(62), 2))]
+    links = fingerprint_links(spark.createDataFrame([(b,) for b in star], "bits long"))
+    roots = {r.root for r in connected_components(links).collect()}
+    assert roots == {min(star)}

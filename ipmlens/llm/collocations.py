@@ -60,12 +60,15 @@ def _keyed_words(texts: pa.Array, seeds: np.ndarray):
 
 
 def _seeds(langs: pa.Array) -> np.ndarray:
-    """A number for every row's language."""
+    """A number for every row's language.
+
+    It is mixed once more than a word's hash: keys add the two, and "en" in German is not "de" in English.
+    """
     codes = langs.dictionary_encode()
     names = split_words(codes.dictionary.cast(pa.string()), np.zeros(256, bool))
     # An empty name has no word; it gets a seed of its own.
     values = np.full(len(codes.dictionary), 7, np.uint64)
-    values[np.diff(names.first) > 0] = names.hashes
+    values[np.diff(names.first) > 0] = mix(names.hashes)
     return values[np.asarray(codes.indices)]
 
 

@@ -45,6 +45,12 @@ def test_equals_brute_force(spark):
     assert any(r[2] == "new york city" for r in expected(rows, 3, 4, 2000))
 
 
+def test_words_that_name_a_language_are_counted_in_their_own(spark):
+    rows = [("en", "go de here " * 6), ("de", "los en da " * 5), ("de", "und so " * 5), (None, "de so " * 7)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, mine_phrases(docs, min_count=4).collect())) == expected(rows, 3, 4, 2000)
+
+
 def test_no_words_give_no_phrases(spark):
     docs = spark.createDataFrame([("en", None), (None, ",")], "lang string, text string")
     assert mine_phrases(docs).collect() == []

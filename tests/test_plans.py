@@ -2,12 +2,14 @@
 and only the needed fact columns read from Parquet."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
 from ipmlens.jobs import batch, web
+from ipmlens.sources.tables import SCHEMAS, table_path
 
 REPORTS = {
     "poverty_by_zone": batch.poverty_by_zone,
@@ -62,3 +64,28 @@ def test_fixed_dimensions_are_broadcast_and_person_is_not(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert text.count("BroadcastExchange") >= 3
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+
+
+#: Reports that join the records with the person dimension.
+PERSON_REPORTS = {
+    "cluster_agreement": web.cluster_agreement,
+}
+
+
+@pytest.fixture(scope="module")
+def one_row_tables(spark, tmp_path_factory) -> str:
+    """Star tables of one made-up row each, so small that the planner would broadcast any of them."""
+    folder = str(tmp_path_factory.mktemp("star"))
+    values = {"int": 1, "bigint": 1, "double": 1.0, "string": "x", "timestamp": dt.datetime(2023, 1, 1)}
+    for table, schema in SCHEMAS.items():
+        row = tuple(values[f.dataType.simpleString()] for f in schema.fields)
+        spark.createDataFrame([row], schema).write.parquet(table_path(folder, table))
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(PERSON_REPORTS))
+def test_person_dimension_is_never_broadcast(spark, one_row_tables, name):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        PERSON_REPORTS[name](spark, one_row_tables).explain()
+    assert re.findall(r"(\w+Join) \[persona_sk", out.getvalue()) == ["SortMergeJoin"]

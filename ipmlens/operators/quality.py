@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipmlens.plans.star import Star, bounded_broadcast
+from ipmlens.plans.star import Star, bounded_broadcast, shuffled
 from ipmlens.spec import INDICATORS
 
 FACT_FOREIGN_KEYS = ("municipio_sk", "persona_sk", "clasificacion_sk", "zona_sk", "tiempo_sk")
@@ -34,7 +34,9 @@ def _with_key_presence(df: DataFrame, star: Star, keys: Sequence[str]) -> DataFr
     for key in keys:
         dim = KEY_DIMENSION[key]
         present = star.dim(dim).select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-        if dim != "persona":
+        if dim == "persona":
+            present = shuffled(present)
+        else:
             present = bounded_broadcast(present, star.fixed_dimension_rows()[dim])
         df = df.join(present, key, "left")
     return df
@@ -66,7 +68,7 @@ def _repeats(df: DataFrame, table: str) -> DataFrame:
 def _person_orphans(star: Star) -> DataFrame:
     """Records whose person is missing from the dimension, counted per person before the join."""
     people = star.fact.where(F.col("persona_sk").isNotNull()).groupBy("persona_sk").agg(F.count("*").alias("_n"))
-    lost = people.join(star.persona.select("persona_sk"), "persona_sk", "left_anti")
+    lost = people.join(shuffled(star.persona.select("persona_sk")), "persona_sk", "left_anti")
     return _long(lost.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan")), "fact_caracteristicas",
                  [("persona_sk", "orphan", "orphan")])
 

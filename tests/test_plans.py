@@ -9,6 +9,8 @@ import re
 import pytest
 
 from ipmlens.jobs import batch, web
+from ipmlens.operators.quality import checked_fact
+from ipmlens.plans.star import load_star
 from ipmlens.sources.tables import SCHEMAS, table_path
 
 REPORTS = {
@@ -76,6 +78,7 @@ PERSON_REPORTS = {
     "deprivation_by_subclass": web.deprivation_by_subclass,
     "explorer_page_select": web.explorer_page_select,
     "explorer_sort_orders": web.explorer_sort_orders,
+    "fact_validation_quarantine": lambda spark, folder: checked_fact(load_star(spark, folder)),
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ipmlens.jobs import models as jobs
 from ipmlens.operators import models
-from ipmlens.spec import INDICATORS
+from ipmlens.spec import INDICATORS, POOR_FLAG, RECORD_KEY
 
 
 def test_classification_metrics_known_answer(spark):
@@ -126,3 +126,21 @@ def test_equal_published_importances_rank_by_indicator(spark):
 
     rows = models.importances_frame(spark, Fitted, ["I1", "I2", "I3"]).orderBy("rank").collect()
     assert [(r.codigo, r.importance) for r in rows] == [("I3", 80.0), ("I1", 10.0), ("I2", 10.0)]
+
+
+def test_forest_counts_every_record_but_reads_few_rows(spark):
+    # 3,000 made-up records with two patterns: poor people lack everything, the others nothing.
+    rows = spark.range(3000).select(
+        F.col("id").alias(RECORD_KEY), *[(F.col("id") % 3 == 0).cast("int").alias(c) for c in INDICATORS],
+        (F.col("id") % 3 == 0).cast("int").alias(POOR_FLAG))
+    shares = models.record_shares(rows)
+    assert shares.count() <= 2 * models.SHARES
+    assert dict(map(tuple, shares.groupBy(POOR_FLAG).agg(F.sum("weight")).collect())) == {0: 2000, 1: 1000}
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_input(spark):
+    rows = spark.range(2000).select(
+        F.col("id").alias(RECORD_KEY), *[(F.hash("id", F.lit(c)) % 3 == 0).cast("int").alias(c) for c in INDICATORS],
+        (F.hash("id", F.lit("I1")) % 6 == 0).cast("int").alias(POOR_FLAG))
+    one, many = (models.fit_forest(rows.repartition(n), trees=5, depth=3).featureImportances for n in (1, 7))
+    assert one == many

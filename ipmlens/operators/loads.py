@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ipmlens.functions.columns import utc_day
-from ipmlens.plans.star import latest_per_key
+from ipmlens.plans.star import latest_per_key, spread
 from ipmlens.spec import LOAD_TS, RECORD_KEY
 
 _LOG_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("batch", T.LongType()),
@@ -69,7 +69,7 @@ def apply_load_days(spark: SparkSession, deliveries: DataFrame, target: str,
         days = [d for m, d in pending if m in set(batch_months)]
         part = staged.where(F.col("load_day").isin(days))
         # Within one day a record may be delivered twice; keep that day's latest.
-        part = latest_per_key(part, [RECORD_KEY, "load_day"], LOAD_TS)
+        part = latest_per_key(spread(part), [RECORD_KEY, "load_day"], LOAD_TS)
         batch_no += 1
         path = f"{target}/data/b{batch_no:08d}-{uuid.uuid4().hex[:8]}"
         part.drop("load_month").write.parquet(path)
@@ -118,7 +118,7 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     if not folders:
         return spark.createDataFrame([], _target_schema(schema)).select(*cols)
     data = spark.read.schema(_target_schema(schema)).parquet(*folders)
-    return latest_per_key(data, RECORD_KEY, LOAD_TS).select(*cols)
+    return latest_per_key(spread(data), RECORD_KEY, LOAD_TS).select(*cols)
 
 
 def compact_target(spark: SparkSession, target: str, schema: T.StructType) -> str:

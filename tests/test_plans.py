@@ -10,6 +10,7 @@ import pytest
 
 from ipmlens.jobs import batch, web
 from ipmlens.operators.quality import checked_fact
+from ipmlens.plans import star as star_plans
 from ipmlens.plans.star import load_star
 from ipmlens.sources.tables import SCHEMAS, table_path
 
@@ -114,3 +115,12 @@ def test_person_dimension_is_never_broadcast(spark, one_row_tables, name):
     with contextlib.redirect_stdout(out):
         PERSON_REPORTS[name](spark, one_row_tables).explain()
     assert re.findall(r"(\w+Join) \[persona_sk", out.getvalue()) == ["SortMergeJoin"]
+
+
+def test_more_deliveries_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(star_plans, "ROWS_PER_TASK", 100)
+    for n, tasks in ((1000, 10), (4000, 40)):
+        rows = spark.range(n).selectExpr("id div 2 as persona_fact_sk", "id as fecha_carga")
+        latest = star_plans.latest_per_key(star_plans.spread(rows), "persona_fact_sk", "fecha_carga")
+        assert latest.rdd.getNumPartitions() == tasks
+        assert sorted(r.fecha_carga for r in latest.collect()) == list(range(1, n, 2))

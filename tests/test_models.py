@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from ipmlens.jobs import models as jobs
@@ -138,9 +139,18 @@ def test_forest_counts_every_record_but_reads_few_rows(spark):
     assert dict(map(tuple, shares.groupBy(POOR_FLAG).agg(F.sum("weight")).collect())) == {0: 2000, 1: 1000}
 
 
-def test_forest_does_not_depend_on_the_layout_of_its_input(spark):
+def test_forest_of_many_records_does_not_depend_on_the_layout_of_its_input(spark, monkeypatch):
+    monkeypatch.setattr(models, "SINGLE_RECORDS", 0)
     rows = spark.range(2000).select(
         F.col("id").alias(RECORD_KEY), *[(F.hash("id", F.lit(c)) % 3 == 0).cast("int").alias(c) for c in INDICATORS],
         (F.hash("id", F.lit("I1")) % 6 == 0).cast("int").alias(POOR_FLAG))
     one, many = (models.fit_forest(rows.repartition(n), trees=5, depth=3).featureImportances for n in (1, 7))
     assert one == many
+
+
+def test_forest_of_few_records_draws_single_records(spark):
+    rows = spark.range(0, 2000, 1, 3).select(
+        F.col("id").alias(RECORD_KEY), *[(F.hash("id", F.lit(c)) % 3 == 0).cast("int").alias(c) for c in INDICATORS],
+        (F.hash("id", F.lit("I1")) % 6 == 0).cast("double").alias(POOR_FLAG))
+    plain = RandomForestClassifier(numTrees=5, maxDepth=3, seed=42, labelCol=POOR_FLAG).fit(models.indicator_features(rows))
+    assert models.fit_forest(rows, trees=5, depth=3).featureImportances == plain.featureImportances

@@ -154,3 +154,22 @@ def test_forest_of_few_records_draws_single_records(spark):
         (F.hash("id", F.lit("I1")) % 6 == 0).cast("double").alias(POOR_FLAG))
     plain = RandomForestClassifier(numTrees=5, maxDepth=3, seed=42, labelCol=POOR_FLAG).fit(models.indicator_features(rows))
     assert models.fit_forest(rows, trees=5, depth=3).featureImportances == plain.featureImportances
+
+
+def test_trees_run_once_per_pattern_not_per_record(spark):
+    rows = spark.range(2000).select(
+        F.col("id").alias(RECORD_KEY), *[(F.hash("id", F.lit(c)) % 3 == 0).cast("int").alias(c) for c in INDICATORS],
+        (F.hash("id", F.lit("I1")) % 6 == 0).cast("int").alias(POOR_FLAG))
+    forest = models.fit_forest(rows, trees=5, depth=3)
+    seen = []
+
+    class Watched:
+        @staticmethod
+        def transform(patterns):
+            seen.append(patterns.count())
+            return forest.transform(patterns)
+
+    scored = {r[RECORD_KEY]: (r.prediction, r.score) for r in models.forest_scores(Watched, rows.unionAll(rows)).collect()}
+    plain = forest.transform(models.indicator_features(rows)).collect()
+    assert scored == {r[RECORD_KEY]: (int(r.prediction), r.probability[1]) for r in plain}
+    assert seen == [models.MAX_PATTERNS]

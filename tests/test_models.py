@@ -172,4 +172,5 @@ def test_trees_run_once_per_pattern_not_per_record(spark):
     scored = {r[RECORD_KEY]: (r.prediction, r.score) for r in models.forest_scores(Watched, rows.unionAll(rows)).collect()}
     plain = forest.transform(models.indicator_features(rows)).collect()
     assert scored == {r[RECORD_KEY]: (int(r.prediction), r.probability[1]) for r in plain}
-    assert seen == [models.MAX_PATTERNS]
+    assert models.forest_predictions(Watched, rows.unionAll(rows)).count() == 4000
+    assert seen == [models.MAX_PATTERNS] * 2

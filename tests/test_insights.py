@@ -3,12 +3,16 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from ipmlens.jobs import dated_reports, insights, scoring
 from ipmlens.operators.combinations import frequent_combinations
+from ipmlens.operators.models import MAX_PATTERNS
 from ipmlens.operators.transitions import poverty_moves
 from ipmlens.plans.star import load_star
+from ipmlens.sources.tables import SCHEMAS, table_path
+from ipmlens.spec import INDICATORS, POOR_FLAG
 
 
 def test_moves_link_the_months_of_one_person(spark):
@@ -67,6 +71,25 @@ def test_scores_depend_on_the_flags_alone(spark, sf0001):
     assert scores.count() + scoring.unscored_records(spark, sf0001).count() == latest.count()
 
 
+def test_trees_run_once_per_pattern_not_per_extract_row(spark, tmp_path, monkeypatch):
+    # 60 made-up records: poor people lack everything, the others nothing.
+    values = {c: F.col("id") % 3 == 0 for c in (*INDICATORS, POOR_FLAG)}
+    for table in ("fact_caracteristicas", "registro_plano"):
+        spark.range(60).select(*[
+            values.get(f.name, F.col("id")).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields
+        ]).write.parquet(table_path(str(tmp_path), table))
+    seen, transform = [], RandomForestClassificationModel.transform
+
+    def watched(model, rows):
+        seen.append(rows.count())
+        return transform(model, rows)
+
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", watched)
+    scores = scoring.extract_poverty_scoring(spark, str(tmp_path))
+    assert scores.groupBy("prediction").count().orderBy("prediction").collect() == [(0, 40), (1, 20)]
+    assert seen == [MAX_PATTERNS]
+
+
 def test_stored_summaries_give_any_slice_within_one_percent_in_rank(spark, sf001):
     box = insights.score_boxplot_cube(spark, sf001)
     records = load_star(spark, sf001).records().where("ipm_score is not null")
